@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from feedspark.functions import sql as S
 from feedspark.functions import text as T
 from feedspark.operators import records as R
+from feedspark.session import fresh_path
+from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import feed_lines
 
 
@@ -105,3 +107,36 @@ def wac_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     pct = F.percentile_approx("WACUnitPrice", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = q.agg(F.count(F.lit(1)).cast("bigint").alias("n"), pct.alias("p"))
     return agg.select("n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99"))
+
+
+def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Q01/R01 records split into (quarantined, clean) by their price field.
+
+    A price slice that is blank after stripping, or holds anything but ASCII
+    digits, is quarantined with its reason; all-zero prices are clean.
+    """
+    recs = R.record_lines(lines).where(F.col("code").isin("Q01", "R01"))
+    raw = T.cut(F.col("value"), 27, 40)
+    s = T.strip(raw)
+    reason = F.when(s == F.lit(""), F.lit("blank")).when(~T.all_digits(s), F.lit("not_numeric"))
+    tagged = recs.select("file_path", "line_no", "NDC", "code", raw.alias("price_text"), reason.alias("reason"), "value")
+    bad = tagged.where(F.col("reason").isNotNull()).drop("value")
+    good = tagged.where(F.col("reason").isNull()).drop("reason", "price_text")
+    return bad, good
+
+
+def price_line_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Price records with a blank or non-numeric price, written apart from the clean records."""
+    out_dir = out_dir or fresh_path(spark, "price_quarantine")
+    bad, good = quarantine_split(feed_lines(spark, root))
+    write_parquet(bad, f"{out_dir}/quarantine")
+    write_parquet(R.stacked(good.select("file_path", "line_no", F.col("value").alias("line"))), f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+PRICE_LINE_QUARANTINE_SQL = f"""
+SELECT file_path, line_no, NDC, code, {S.cut('value', 27, 40)} AS price_text,
+       CASE WHEN {S.text('value', 27, 40)} = '' THEN 'blank' ELSE 'not_numeric' END AS reason
+FROM ({S.records_sql(where=" AND code IN ('Q01','R01')")})
+WHERE NOT regexp_full_match({S.text('value', 27, 40)}, '[0-9]+')
+"""
