@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators.numbering import dense_ids
-from feedspark.session import broadcast_if_small, fresh_path
+from feedspark.session import broadcast_if_small, fresh_path, materialize
 from feedspark.sinks.files import column_json
 from feedspark.sources.tables import feed_files, feed_lines, table
 
@@ -104,15 +104,15 @@ def export_column_documents(products: DataFrame, out_dir: str, block_rows: int =
     starts, _ = broadcast_if_small(starts, MAX_BROADCAST_FILES)
     rows = numbered.join(starts, "file_path").withColumn("_row", F.col("_gid") - F.col("_start"))
     docs = column_json(rows, "_row", WIDE, block_rows=block_rows, group=["file_path"])
-    (docs.select("file_path", "_block", "document").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").json(out_dir))
+    (docs.select("file_path", "document").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").text(out_dir))
 
 
 def arrival_file_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each announced feed file, minus its first line, as an A1-anchored product table,
     also written as one column-oriented JSON document per file."""
     out_dir = out_dir or fresh_path(spark, "arrival_export")
-    products = arrival_products(table(spark, root, "arrival_events"), feed_lines(spark, root))
+    products = materialize(arrival_products(table(spark, root, "arrival_events"), feed_lines(spark, root)))
     export_column_documents(products, out_dir)
     return products
 

@@ -127,9 +127,10 @@ WIDE_PRODUCTS_SQL = S.wide_join(S.records_sql())
 def export_wide_table(wide: DataFrame, out_dir: str) -> DataFrame:
     """Write the wide table as JSON Lines (explicit nulls) and as Parquet (replacing
     earlier output); return the table as stored."""
-    write_json_lines(wide, f"{out_dir}/json")
     write_parquet(wide, f"{out_dir}/parquet")
-    return wide.sparkSession.read.parquet(f"{out_dir}/parquet")
+    stored = wide.sparkSession.read.parquet(f"{out_dir}/parquet")
+    write_json_lines(stored, f"{out_dir}/json")
+    return stored
 
 
 def feed_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
