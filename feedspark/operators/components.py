@@ -31,14 +31,14 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         vlab = edges.join(label, node).groupBy(value).agg(F.min("label").alias("vl"))
         nlab = edges.join(vlab, value).groupBy(node).agg(F.min("vl").alias("nl"))
         step = (label.join(nlab, node, "left")
-                .select(node, F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
+                .select(node, F.col("label").alias("_old"),
+                        F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
         hop = step.select(F.col(node).alias("_l"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step["label"] == hop["_l"], "left")
-                  .select(node, F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")))
+        jumped = step.join(hop, step["label"] == hop["_l"], "left").select(
+            node, "_old", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
         jumped = materialize(jumped)
-        changed = (jumped.join(label.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        label = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        label = jumped.drop("_old")
         if changed == 0:
             return label
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
