@@ -11,7 +11,10 @@ order buckets of about ``bucket_rows`` rows each:
    value into later buckets;
 4. the carried value fills rows whose own bucket had nothing earlier.
 
-Bucket bounds come from one tiny aggregate (min, max, count of ``order``).
+Bucket bounds come from one tiny aggregate (min, max, count of ``order``). A caller
+that runs several carries over the same timeline computes the bucket column once
+with ``order_buckets`` on the narrowest table that holds every ``order`` value
+(for instance the raw log) and passes it as ``buckets``.
 """
 
 from __future__ import annotations
@@ -44,9 +47,15 @@ def order_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_R
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Add ``out`` = last non-null ``value`` of an earlier row with the same ``keys``."""
-    b = df.withColumn("_bucket", order_buckets(df, order, bucket_rows))
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS, buckets: Column | None = None) -> DataFrame:
+    """Add ``out`` = last non-null ``value`` of an earlier row with the same ``keys``.
+
+    ``buckets``, when given, is a column from ``order_buckets`` over a table whose
+    ``order`` range covers ``df``'s; otherwise it is computed from ``df``.
+    """
+    if buckets is None:
+        buckets = order_buckets(df, order, bucket_rows)
+    b = df.withColumn("_bucket", buckets)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_in", F.last(value, ignorenulls=True).over(inside))
     summary = b.groupBy(*keys, "_bucket").agg(

@@ -8,11 +8,11 @@ DataFrame; none loops over keys or requests on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.operators import keyed as K
-from feedspark.operators.asof import carry_forward
+from feedspark.operators.asof import carry_forward, order_buckets
 from feedspark.session import broadcast_if_small, fresh_path
 from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import table
@@ -111,7 +111,13 @@ def request_routing(spark: SparkSession, root: str) -> DataFrame:
                     F.to_json("_update_value").alias("update_value"), "body_ok")
 
 
-def _existence_before(classified: DataFrame, base: DataFrame) -> DataFrame:
+def _seq_buckets(spark: SparkSession, root: str) -> Column:
+    """Timeline buckets sized on the request log's own ``seq`` column (one narrow scan)."""
+    log = requests(spark, root).select(F.col("seq").cast("bigint").alias("seq"))
+    return order_buckets(log, "seq")
+
+
+def _existence_before(classified: DataFrame, base: DataFrame, buckets: Column | None = None) -> DataFrame:
     """For each get with an id: did the item exist just before its seq?"""
     ch = K.changes(classified)
     events = (base.select(KEY, F.lit(K.BEFORE_ALL).cast("bigint").alias("seq"), F.lit(True).alias("exists"))
@@ -120,13 +126,13 @@ def _existence_before(classified: DataFrame, base: DataFrame) -> DataFrame:
     gets = (classified.where((F.col("route") == "get") & F.col(KEY).isNotNull())
             .select(KEY, F.col("seq").cast("bigint"), F.lit(None).cast("boolean").alias("exists"),
                     F.lit(True).alias("_q")))
-    timeline = carry_forward(events.unionByName(gets), [KEY], "seq", "exists", "_before")
+    timeline = carry_forward(events.unionByName(gets), [KEY], "seq", "exists", "_before", buckets=buckets)
     return timeline.where("_q").select("seq", F.coalesce(F.col("_before"), F.lit(False)).alias("found"))
 
 
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
     c = K.classify(requests(spark, root))
-    found = _existence_before(c, store(spark, root))
+    found = _existence_before(c, store(spark, root), _seq_buckets(spark, root))
     j = c.join(found, "seq", "left")
     status = (F.when(F.col("route") == "not_found", 404)
               .when(F.col("route").isin("health", "scan"), 200)
@@ -170,8 +176,9 @@ def product_change_feed(spark: SparkSession, root: str) -> DataFrame:
     base = K.base_changes(store(spark, root))
     events = base.withColumn("_base", F.lit(True)).unionByName(ch.withColumn("_base", F.lit(False)))
 
+    buckets = _seq_buckets(spark, root)
     exists = events.select(KEY, "seq", "_base", (F.col("op") != "delete").alias("ex"))
-    exists = carry_forward(exists, [KEY], "seq", "ex", "ex_before").where(~F.col("_base")).select(
+    exists = carry_forward(exists, [KEY], "seq", "ex", "ex_before", buckets=buckets).where(~F.col("_base")).select(
         "seq", F.coalesce("ex_before", F.lit(False)).alias("existed"))
 
     names = (events.select(KEY, F.explode(F.map_keys(F.coalesce("attrs", K.empty_attrs()))).alias("attribute"))
@@ -187,7 +194,7 @@ def product_change_feed(spark: SparkSession, root: str) -> DataFrame:
            .when(F.col("op") == "delete", F.struct(F.lit(False).alias("present"), F.lit(None).cast("variant").alias("v")))
            .when(F.col("pkey") == a, F.struct(F.lit(True).alias("present"), F.col("pvalue").alias("v"))))
     pairs = pairs.select(KEY, "attribute", "seq", "op", "_base", eff.alias("eff"))
-    pairs = carry_forward(pairs, [KEY, "attribute"], "seq", "eff", "prev")
+    pairs = carry_forward(pairs, [KEY, "attribute"], "seq", "eff", "prev", buckets=buckets)
     pairs = pairs.where(~F.col("_base"))
 
     def entry(e):
