@@ -16,10 +16,10 @@ from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators import records as R
 from feedspark.operators.components import min_label_components
-from feedspark.plans.snapshots import LANDING_PREFIX, landing_file_listing
+from feedspark.plans.snapshots import LANDING_PREFIX, landing_file_listing, landing_listing
 from feedspark.session import broadcast_if_small, fresh_path
 from feedspark.sinks.files import write_parquet
-from feedspark.sources.tables import feed_lines
+from feedspark.sources.tables import feed_files, feed_lines
 
 WIDE = M25.wide_names()
 MAX_BROADCAST_FILES = 1_000_000
@@ -89,11 +89,10 @@ def catalog_history_scd2(spark: SparkSession, root: str, out_dir: str | None = N
 
 
 def catalog_upsert_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Per key, the joined rows from the last landed file that holds a record of it."""
-    recs, _ = _landing_records(spark, root)
-    last = recs.groupBy("NDC").agg(F.max("r").alias("r"))
-    chosen = recs.join(last, ["NDC", "r"], "left_semi")
-    merged = A.assemble(chosen, ["file_path", "NDC"]).select("file_path", *WIDE)
+    """Per key, the joined rows from the last landed file that holds a record of it:
+    all landed files merged at once into an empty catalog (see ``upsert_files``)."""
+    files = landed_files(feed_files(spark, root))
+    merged = upsert_files(None, feed_lines(spark, root), files).select("file_path", *WIDE)
     out_dir = out_dir or fresh_path(spark, "catalog")
     write_parquet(merged, out_dir)
     return spark.read.parquet(out_dir)
@@ -113,3 +112,52 @@ def generic_equivalence_groups(spark: SparkSession, root: str) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("NDC"), F.col("label").alias("group_id"),
                                               "group_size")
+
+
+# ---------------------------------------------------------------- incremental upsert
+
+CATALOG_COLUMNS = ["file_path", "modified_at", *WIDE]
+
+
+def _landing_order(prefix: str = "") -> F.Column:
+    """Sort key that grows with landing order: later modification first, then the smaller
+    path (equal times go to the smaller path), for ``min_by``."""
+    return F.struct((-F.unix_micros(F.col(f"{prefix}modified_at"))).alias("t"), F.col(f"{prefix}file_path").alias("p"))
+
+
+def upsert_files(catalog: DataFrame | None, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Merge newly landed feed files into a catalog of ``file_path, modified_at, *WIDE`` rows.
+
+    ``lines`` holds the lines of the new files and ``files`` their listing rows
+    (``file_path, modified_at``; lines of files missing from it are ignored). For
+    each key with a record in a new file, the newest such file in landing order
+    (modification time, equal times to the smaller path) competes with the file
+    the key's catalog rows came from; when it lands later, the key's rows are
+    replaced by the file's joined rows. Files may arrive in any order: an older
+    file arriving late never replaces newer rows, so merging files one by one
+    in any order ends in the catalog built from all of them at once.
+    """
+    listed, _ = broadcast_if_small(files.select("file_path", "modified_at"), MAX_BROADCAST_FILES)
+    recs = R.record_lines(lines).join(listed, "file_path")
+    newest = recs.groupBy("NDC").agg(F.min_by(F.struct("file_path", "modified_at"), _landing_order()).alias("n"))
+    newest = newest.select("NDC", "n.file_path", "n.modified_at")
+    if catalog is None:
+        winners = newest
+    else:
+        current = catalog.groupBy("NDC").agg(
+            F.min_by(F.struct("file_path", "modified_at"), _landing_order()).alias("o"))
+        cand = newest.join(current, "NDC", "left")
+        later = (F.col("o").isNull() | (F.col("modified_at") > F.col("o.modified_at"))
+                 | ((F.col("modified_at") == F.col("o.modified_at")) & (F.col("file_path") < F.col("o.file_path"))))
+        winners = cand.where(later).select("NDC", "file_path", "modified_at")
+    chosen = recs.join(winners.select("NDC", "file_path"), ["NDC", "file_path"], "left_semi")
+    fresh = A.assemble(chosen, ["file_path", "NDC"]).join(listed, "file_path").select(*CATALOG_COLUMNS)
+    if catalog is None:
+        return fresh
+    kept = catalog.join(winners.select("NDC"), "NDC", "left_anti").select(*CATALOG_COLUMNS)
+    return kept.unionByName(fresh)
+
+
+def landed_files(listing: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
+    """Non-empty objects under the landing prefix: the files the catalog merges."""
+    return landing_listing(listing, prefix).where(F.col("size_bytes") > 0)

@@ -11,7 +11,10 @@ and writes idempotently, so a restart neither loses nor repeats a file:
   the output partitions of the files in the batch, so a retried batch replaces
   its own output;
 - ``latest_snapshot_stream`` keeps the newest qualifying file in a one-row state
-  table per batch and writes each run's snapshot into its own stamped folder.
+  table per batch and writes each run's snapshot into its own stamped folder;
+- ``catalog_upsert_stream`` merges each batch of files into the keyed catalog and
+  writes the result as a new version, committed by a one-row marker once whole,
+  so a retried batch rewrites only its own version.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators import records as R
+from feedspark.plans import history as H
 from feedspark.plans import snapshots as SN
 
 LINE_SCHEMA = "file_path string, line_no int, line string"
@@ -117,3 +121,42 @@ def latest_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     typed = spark.read.parquet(f"{out_dir}/typed")
     last = typed.agg(F.max("batch")).first()[0]
     return typed.where(F.col("batch") == last).select(*SN.SNAPSHOT_COLUMNS)
+
+
+def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame, out_dir: str, checkpoint: str,
+                          prefix: str = SN.LANDING_PREFIX, files_per_batch: int = 1) -> None:
+    """Merge each batch of arriving landing files into the keyed catalog.
+
+    ``listing`` gives each file's modification time (and size; empty files are
+    skipped); it is read again for every batch, so it may grow while the stream
+    runs. Files may arrive out of landing order: a key's rows are only replaced
+    by a file that landed later than the one they came from. Each batch writes
+    the whole merged catalog as version ``batch_id`` and then its commit marker;
+    readers take the newest committed version.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        previous = catalog_version(spark, out_dir, before=batch_id)
+        merged = H.upsert_files(previous, batch, H.landed_files(listing, prefix))
+        merged.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id}")
+        (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("v")).write.mode("overwrite")
+         .parquet(f"{out_dir}/_committed/batch={batch_id}"))
+
+    q = (_lines_stream(spark, source, prefix, files_per_batch).writeStream
+         .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def catalog_version(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed catalog version (older than ``before`` when given), or None."""
+    try:
+        log = spark.read.parquet(f"{out_dir}/_committed")
+    except Exception:
+        return None
+    if before is not None:
+        log = log.where(F.col("v") < F.lit(before))
+    last = log.agg(F.max("v")).first()[0]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{out_dir}/version={last}").select(*H.CATALOG_COLUMNS)

@@ -99,3 +99,22 @@ def test_hourly_counts_stream(spark, sf001, tmp_out):
         F.count(F.lit(1)).alias("requests"))
     ok, msg = same_rows(spark_rows(RS.latest_counts(spark, out)), spark_rows(expected))
     assert ok, msg
+
+
+def test_catalog_upsert_stream_out_of_order(spark, sf001, tmp_out):
+    from feedspark.plans import history as H
+    src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
+    lines = feed_lines(spark, sf001)
+    newest_first = [r[0] for r in H.landed_files(feed_files(spark, sf001))
+                    .orderBy(F.col("modified_at").desc(), "file_path").collect()]
+    others = [r[0] for r in lines.select("file_path").distinct().collect() if r[0] not in newest_first]
+    arrivals = newest_first + others
+    for i, p in enumerate(arrivals):
+        arrive(lines.where(F.col("file_path") == p), src, i)
+        if i in (0, len(arrivals) - 1):
+            FS.catalog_upsert_stream(spark, f"{src}/*", feed_files(spark, sf001), out, ckpt)
+    FS.catalog_upsert_stream(spark, f"{src}/*", feed_files(spark, sf001), out, ckpt)
+    got = FS.catalog_version(spark, out).select("file_path", *M25.wide_names())
+    expected = H.catalog_upsert_merge(spark, sf001, out_dir=f"{tmp_out}/batch")
+    ok, msg = same_rows(spark_rows(got), spark_rows(expected))
+    assert ok, msg
