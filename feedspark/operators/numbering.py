@@ -34,6 +34,7 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFra
     counts = ranked.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per partition of the sorted table: bounded by the partition count, not the rows.
     return (ranked.withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
             .join(F.broadcast(offsets), "_part")
             .select(*cols, (F.col("_off") + local).cast("bigint").alias(id_col)))
