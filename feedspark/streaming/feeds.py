@@ -10,6 +10,8 @@ and writes idempotently, so a restart neither loses nor repeats a file:
 - ``feed_file_stream`` assembles each file in ``foreachBatch`` and overwrites only
   the output partitions of the files in the batch, so a retried batch replaces
   its own output;
+- ``text_feed_file_stream`` does the same for raw text files, reading each
+  batch's files with exact line numbers;
 - ``latest_snapshot_stream`` keeps the newest qualifying file in a one-row state
   table per batch and writes each run's snapshot into its own stamped folder;
 - ``catalog_upsert_stream`` merges each batch of files into the keyed catalog and
@@ -29,6 +31,7 @@ from feedspark.operators import assemble as A
 from feedspark.operators import records as R
 from feedspark.plans import history as H
 from feedspark.plans import snapshots as SN
+from feedspark.sources.text import read_text_lines
 
 LINE_SCHEMA = "file_path string, line_no int, line string"
 LISTING_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint, etag string"
@@ -56,10 +59,7 @@ def feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     anchored on A1, and write that file's rows to its own output partition."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        body = batch.where(F.col("line_no") != 1)
-        products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
-        (products.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_path").parquet(out_dir))
+        export_file_products(batch, out_dir)
 
     q = (_lines_stream(spark, source, prefix, files_per_batch).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -67,6 +67,41 @@ def feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     q.awaitTermination()
 
 
+def export_file_products(lines: DataFrame, out_dir: str) -> None:
+    """Drop each file's line 1, join records by key within the file anchored on A1,
+    and overwrite only the output partitions of these files."""
+    body = lines.where(F.col("line_no") != 1)
+    products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
+    (products.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_path").parquet(out_dir))
+
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def text_feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                          files_per_batch: int = 1) -> None:
+    """``feed_file_stream`` over raw feed text files landing under ``source`` (a path or glob).
+
+    The stream only notices which files arrived: it selects their path, so file
+    contents are not read by the stream itself. Each batch then reads its files
+    with the exact line-numbering text reader (a CR before the LF stays in the
+    line) and exports them. Only the batch's paths reach the driver, at most
+    ``files_per_batch`` of them.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = [r[0] for r in batch.where(F.col("length") > 0).select("path").collect()]
+        if paths:
+            export_file_products(read_text_lines(spark, paths), out_dir)
+
+    src = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+           .option("maxFilesPerTrigger", files_per_batch).load(source).select("path", "length"))
+    q = (src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
 def read_partitioned_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select("file_path", *WIDE)
 

@@ -118,3 +118,32 @@ def test_catalog_upsert_stream_out_of_order(spark, sf001, tmp_out):
     expected = H.catalog_upsert_merge(spark, sf001, out_dir=f"{tmp_out}/batch")
     ok, msg = same_rows(spark_rows(got), spark_rows(expected))
     assert ok, msg
+
+
+def test_text_feed_file_stream(spark, sf001, tmp_out):
+    import duckdb
+    land, out, ckpt, stage = (f"{tmp_out}/{n}" for n in ("land", "out", "ckpt", "stage"))
+    os.makedirs(land)
+    os.makedirs(stage)
+    rows = duckdb.sql(f"SELECT file_path, line FROM '{sf001}/feed_lines.parquet' "
+                      f"WHERE starts_with(file_path, '{SN.LANDING_PREFIX}') ORDER BY file_path, line_no").fetchall()
+    texts = {}
+    for fp, line in rows:
+        texts.setdefault(fp, []).append(line)
+    names = {}
+    for i, (fp, lines) in enumerate(sorted(texts.items())):
+        name = f"feed_{i:03d}.txt"
+        names[name] = fp
+        with open(f"{stage}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines))
+        os.replace(f"{stage}/{name}", f"{land}/{name}")  # a file appears whole
+        if i in (0, len(texts) - 1):
+            FS.text_feed_file_stream(spark, f"{land}/*.txt", out, ckpt)
+    FS.text_feed_file_stream(spark, f"{land}/*.txt", out, ckpt)
+    got = FS.read_partitioned_output(spark, out).collect()
+    renamed = [(names[os.path.basename(r["file_path"])],) + tuple(r)[1:] for r in got]
+    batch = A.wide_table(landing(spark, sf001).where("line_no != 1"), anchor="A1", by_file=True)
+    expected = spark_rows(batch.select("file_path", *M25.wide_names()))
+    ok, msg = same_rows(spark_rows(spark.createDataFrame(renamed, batch.select("file_path", *M25.wide_names()).schema)),
+                        expected)
+    assert ok, msg
