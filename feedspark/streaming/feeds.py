@@ -14,6 +14,8 @@ and writes idempotently, so a restart neither loses nor repeats a file:
   batch's files with exact line numbers;
 - ``latest_snapshot_stream`` keeps the newest qualifying file in a one-row state
   table per batch and writes each run's snapshot into its own stamped folder;
+  batches that write versions commit them with a marker (``versions``) and
+  readers take the newest committed one;
 - ``catalog_upsert_stream`` merges each batch of files into the keyed catalog and
   writes the result as a new version, committed by a one-row marker once whole,
   so a retried batch rewrites only its own version.
@@ -32,6 +34,7 @@ from feedspark.operators import records as R
 from feedspark.plans import history as H
 from feedspark.plans import snapshots as SN
 from feedspark.sources.text import read_text_lines
+from feedspark.streaming import versions as V
 
 LINE_SCHEMA = "file_path string, line_no int, line string"
 LISTING_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint, etag string"
@@ -116,22 +119,22 @@ def latest_snapshot_stream(spark: SparkSession, listing_source: str, lines: Data
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = SN.landing_listing(batch, prefix)
         state_root = f"{out_dir}/state"
-        previous = _previous_state(spark, state_root, batch_id)
+        previous = _previous_state(spark, out_dir, batch_id)
         known = arrived if previous is None else arrived.unionByName(previous)
         newest = SN.newest(known).join(known.select("file_path", "modified_at", "size_bytes"),
                                        ["file_path", "modified_at"])
         newest = newest.select("file_path", "modified_at", "size_bytes").limit(1)
         newest.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id}")
         stored = spark.read.parquet(f"{state_root}/batch={batch_id}")
-        if stored.isEmpty():
-            return
-        snaps = f"{out_dir}/snapshots"
-        run_folder = f"{snaps}/batch={batch_id}"
-        path = stored.first()["file_path"]
-        snap = SN.numbered_snapshot(lines.where(F.col("file_path") == F.lit(path)), run_ts)
-        SN.write_csv(SN.as_csv_text(snap), SN.snapshot_folder(run_folder, run_ts), mode="overwrite")
-        snap.write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}")
-        SN.register_snapshots(spark, snaps, table_name)
+        if not stored.isEmpty():
+            snaps = f"{out_dir}/snapshots"
+            run_folder = f"{snaps}/batch={batch_id}"
+            path = stored.first()["file_path"]
+            snap = SN.numbered_snapshot(lines.where(F.col("file_path") == F.lit(path)), run_ts)
+            SN.write_csv(SN.as_csv_text(snap), SN.snapshot_folder(run_folder, run_ts), mode="overwrite")
+            snap.write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}")
+            SN.register_snapshots(spark, snaps, table_name)
+        V.commit(spark, out_dir, batch_id)
 
     src = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(listing_source)
     q = (src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -139,23 +142,20 @@ def latest_snapshot_stream(spark: SparkSession, listing_source: str, lines: Data
     q.awaitTermination()
 
 
-def _previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    try:
-        st = spark.read.parquet(state_root)
-    except Exception:
-        return None
-    prev = st.where(F.col("batch") < batch_id)
-    last = prev.agg(F.max("batch")).first()[0]
+def _previous_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    last = V.last_committed(spark, out_dir, before=batch_id)
     if last is None:
         return None
-    return prev.where(F.col("batch") == last).select("file_path", "modified_at", "size_bytes")
+    return spark.read.parquet(f"{out_dir}/state/batch={last}").select("file_path", "modified_at", "size_bytes")
 
 
 def latest_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed rows of the most recent run's snapshot."""
-    typed = spark.read.parquet(f"{out_dir}/typed")
-    last = typed.agg(F.max("batch")).first()[0]
-    return typed.where(F.col("batch") == last).select(*SN.SNAPSHOT_COLUMNS)
+    """The typed rows of the most recent run's snapshot. The remembered newest file only
+    ever moves forward, so the newest committed batch wrote one if any batch did."""
+    last = V.last_committed(spark, out_dir)
+    if last is None:
+        raise ValueError(f"no batch has been committed under {out_dir}")
+    return spark.read.parquet(f"{out_dir}/typed/batch={last}").select(*SN.SNAPSHOT_COLUMNS)
 
 
 def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame, out_dir: str, checkpoint: str,
@@ -174,8 +174,7 @@ def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame,
         previous = catalog_version(spark, out_dir, before=batch_id)
         merged = H.upsert_files(previous, batch, H.landed_files(listing, prefix))
         merged.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id}")
-        (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("v")).write.mode("overwrite")
-         .parquet(f"{out_dir}/_committed/batch={batch_id}"))
+        V.commit(spark, out_dir, batch_id)
 
     q = (_lines_stream(spark, source, prefix, files_per_batch).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -185,13 +184,7 @@ def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame,
 
 def catalog_version(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest committed catalog version (older than ``before`` when given), or None."""
-    try:
-        log = spark.read.parquet(f"{out_dir}/_committed")
-    except Exception:
-        return None
-    if before is not None:
-        log = log.where(F.col("v") < F.lit(before))
-    last = log.agg(F.max("v")).first()[0]
+    last = V.last_committed(spark, out_dir, before)
     if last is None:
         return None
     return spark.read.parquet(f"{out_dir}/version={last}").select(*H.CATALOG_COLUMNS)

@@ -7,7 +7,8 @@ rows with a larger ``seq``.
   write per key, last patch per key and attribute) and folds each batch into it.
   Because the fold is order-independent, late rows take effect at their own
   ``seq``. Each batch writes its state and store snapshot to new folders named by
-  batch id, never over the folder it reads, so a retried batch is harmless.
+  batch id, never over the folder it reads, then commits the batch, so a retried
+  batch is harmless.
 - ``request_hourly_counts_stream`` is a windowed count by UTC hour and route in
   complete mode, without a watermark, so late rows still update their hour.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.operators import keyed as K
+from feedspark.streaming import versions as V
 
 REQUEST_SCHEMA = ("seq bigint, received_at timestamp, ingested_at timestamp, httpMethod string, path string, "
                   "queryStringParameters map<string,string>, body string")
@@ -29,19 +31,9 @@ def _request_stream(spark: SparkSession, source: str, files_per_batch: int) -> D
     return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    try:
-        df = spark.read.parquet(f"{root}/{STATE_WHOLE}")
-    except Exception:
-        return None
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.agg(F.max("batch")).first()[0]
-
-
 def _read_state(spark: SparkSession, root: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    w = spark.read.parquet(f"{root}/{STATE_WHOLE}").where(F.col("batch") == batch).drop("batch")
-    p = spark.read.parquet(f"{root}/{STATE_PATCH}").where(F.col("batch") == batch).drop("batch")
+    w = spark.read.parquet(f"{root}/{STATE_WHOLE}/batch={batch}")
+    p = spark.read.parquet(f"{root}/{STATE_PATCH}/batch={batch}")
     return w, p
 
 
@@ -51,7 +43,7 @@ def product_change_stream(spark: SparkSession, items: DataFrame, source: str, ou
     state_root = f"{out_dir}/state"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_batch(spark, state_root, before=batch_id)
+        prev = V.last_committed(spark, out_dir, before=batch_id)
         if prev is None:
             state = K.fold(K.base_changes(K.store_from_items(items)))
         else:
@@ -63,6 +55,7 @@ def product_change_stream(spark: SparkSession, items: DataFrame, source: str, ou
         final = K.resolve(stored)
         (final.select(K.KEY, K.item_json(F.col(K.KEY), F.col("attrs")).alias("item"))
          .write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch={batch_id}"))
+        V.commit(spark, out_dir, batch_id)
 
     q = (_request_stream(spark, source, files_per_batch).writeStream.foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -71,9 +64,8 @@ def product_change_stream(spark: SparkSession, items: DataFrame, source: str, ou
 
 def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """Store rows of the newest snapshot the stream wrote."""
-    snaps = spark.read.parquet(f"{out_dir}/snapshot")
-    last = snaps.agg(F.max("batch")).first()[0]
-    return K.store_rows(K.store_from_items(snaps.where(F.col("batch") == last).drop("batch")))
+    last = V.last_committed(spark, out_dir)
+    return K.store_rows(K.store_from_items(spark.read.parquet(f"{out_dir}/snapshot/batch={last}")))
 
 
 def request_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -86,7 +78,8 @@ def request_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("w.start").alias("window_start"), "route", F.col("requests").cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
+        V.commit(spark, out_dir, batch_id)
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -94,6 +87,6 @@ def request_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str,
 
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(out_dir)
-    last = df.agg(F.max("batch")).first()[0]
-    return df.where(F.col("batch") == last).drop("batch")
+    """The counts written by the newest committed batch."""
+    last = V.last_committed(spark, out_dir)
+    return spark.read.parquet(f"{out_dir}/counts/batch={last}")

@@ -147,3 +147,20 @@ def test_text_feed_file_stream(spark, sf001, tmp_out):
     ok, msg = same_rows(spark_rows(spark.createDataFrame(renamed, batch.select("file_path", *M25.wide_names()).schema)),
                         expected)
     assert ok, msg
+
+
+def test_only_committed_versions_are_read(spark, tmp_out):
+    from feedspark.streaming import versions as V
+    root = f"{tmp_out}/v"
+    assert V.last_committed(spark, root) is None
+    for b in (0, 1, 2):
+        spark.range(3).write.parquet(f"{root}/version={b}")
+    V.commit(spark, root, 0)
+    V.commit(spark, root, 1)
+    # Version 2 is written but its batch never committed (a failed batch): it is not read.
+    assert V.last_committed(spark, root) == 1
+    assert V.last_committed(spark, root, before=1) == 0
+    assert V.last_committed(spark, root, before=0) is None
+    V.commit(spark, root, 1)  # a retried batch commits again under the same id
+    V.commit(spark, root, 2)
+    assert V.last_committed(spark, root) == 2
