@@ -251,6 +251,28 @@ WHERE {S.strip('value')} <> '' GROUP BY file_path, value HAVING count(*) > 1
 """
 
 
+def hot_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per file with records: records, distinct keys, the key holding the most records
+    (ties to the smaller key), its record count and its share of the file's records.
+    A large share marks a file whose assembly relies on hot-key splitting."""
+    recs = R.record_lines(_lines(spark, root))
+    per_key = recs.groupBy("file_path", "NDC").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_key.groupBy("file_path").agg(
+        F.sum("n").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("keys"),
+        F.min_by("NDC", F.struct((-F.col("n")).alias("m"), F.col("NDC").alias("k"))).alias("top_key"),
+        F.max("n").cast("bigint").alias("top_key_records"))
+    return per_file.select("file_path", "records", "keys", "top_key", "top_key_records",
+                           (F.col("top_key_records") / F.col("records")).alias("top_key_share"))
+
+
+HOT_KEY_PROFILE_SQL = f"""
+SELECT file_path, sum(n) AS records, count(*) AS keys, first(NDC ORDER BY n DESC, NDC) AS top_key,
+       max(n) AS top_key_records, max(n) / sum(n) AS top_key_share
+FROM (SELECT file_path, NDC, count(*) AS n FROM ({S.records_sql()}) GROUP BY file_path, NDC)
+GROUP BY file_path
+"""
+
+
 def approx_distinct_keys_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Per file: exact record count and a HyperLogLog++ estimate of distinct keys (1% rsd)."""
     recs = R.record_lines(_lines(spark, root))
