@@ -81,16 +81,18 @@ GROUP BY event_id, pos
 """
 
 
-def announced_files(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct object keys named by any record that have lines in the line table."""
-    keys = event_records(events).select(F.col("object_key").alias("file_path")).distinct()
-    with_lines = lines.select("file_path").distinct()
-    return keys.join(with_lines, "file_path")
+def announced_files(events: DataFrame) -> DataFrame:
+    """Distinct object keys named by any record of the notifications."""
+    return event_records(events).select(F.col("object_key").alias("file_path")).distinct()
 
 
 def arrival_products(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per announced file: drop its first line, join records by key within the file, anchored on A1."""
-    files, _ = broadcast_if_small(announced_files(events, lines), MAX_BROADCAST_FILES)
+    """Per announced file: drop its first line, join records by key within the file, anchored on A1.
+
+    Announced keys without lines simply select no lines, so the line table is not
+    scanned separately to find which files have lines; the size check reads only
+    the notifications."""
+    files, _ = broadcast_if_small(announced_files(events), MAX_BROADCAST_FILES)
     body = lines.join(files, "file_path", "left_semi").where(F.col("line_no") != 1)
     return A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
 
