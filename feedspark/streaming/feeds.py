@@ -24,6 +24,7 @@ and writes idempotently, so a restart neither loses nor repeats a file:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,13 +159,16 @@ def latest_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/typed/batch={last}").select(*SN.SNAPSHOT_COLUMNS)
 
 
-def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame, out_dir: str, checkpoint: str,
-                          prefix: str = SN.LANDING_PREFIX, files_per_batch: int = 1) -> None:
+def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame | Callable[[], DataFrame],
+                          out_dir: str, checkpoint: str, prefix: str = SN.LANDING_PREFIX,
+                          files_per_batch: int = 1) -> None:
     """Merge each batch of arriving landing files into the keyed catalog.
 
     ``listing`` gives each file's modification time (and size; empty files are
-    skipped); it is read again for every batch, so it may grow while the stream
-    runs. Files may arrive out of landing order: a key's rows are only replaced
+    skipped). A DataFrame over files keeps the file list it was created with, so
+    when the listing grows while the stream runs, pass a function that returns the
+    current listing; it is called once per batch. Files may arrive out of landing
+    order: a key's rows are only replaced
     by a file that landed later than the one they came from. Each batch writes
     the whole merged catalog as version ``batch_id`` and then its commit marker;
     readers take the newest committed version.
@@ -172,7 +176,8 @@ def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         previous = catalog_version(spark, out_dir, before=batch_id)
-        merged = H.upsert_files(previous, batch, H.landed_files(listing, prefix))
+        current = listing() if callable(listing) else listing
+        merged = H.upsert_files(previous, batch, H.landed_files(current, prefix))
         merged.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id}")
         V.commit(spark, out_dir, batch_id)
 

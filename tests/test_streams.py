@@ -111,8 +111,10 @@ def test_catalog_upsert_stream_out_of_order(spark, sf001, tmp_out):
     arrivals = newest_first + others
     for i, p in enumerate(arrivals):
         arrive(lines.where(F.col("file_path") == p), src, i)
-        if i in (0, len(arrivals) - 1):
+        if i == 0:
             FS.catalog_upsert_stream(spark, f"{src}/*", feed_files(spark, sf001), out, ckpt)
+        elif i == len(arrivals) - 1:
+            FS.catalog_upsert_stream(spark, f"{src}/*", lambda: feed_files(spark, sf001), out, ckpt)
     FS.catalog_upsert_stream(spark, f"{src}/*", feed_files(spark, sf001), out, ckpt)
     got = FS.catalog_version(spark, out).select("file_path", *M25.wide_names())
     expected = H.catalog_upsert_merge(spark, sf001, out_dir=f"{tmp_out}/batch")
