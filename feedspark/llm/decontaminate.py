@@ -37,12 +37,12 @@ def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
+    return np.unpackbits(hashes.astype("<u8").view(np.uint8)).reshape(-1, 64)
 
 
 def simhash(bit_sums: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints from the number of ones per bit among ``size`` words."""
-    return np.packbits(bit_sums > size // 2, axis=1).view("<u8").ravel()
+    return np.packbits((bit_sums > size // 2).ravel()).view("<u8")
 
 
 def window_simhashes(sums: np.ndarray, size: int) -> np.ndarray:
@@ -51,9 +51,15 @@ def window_simhashes(sums: np.ndarray, size: int) -> np.ndarray:
 
 
 def running_bits(hashes: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(hashes) + 1, 64), np.uint8)
-    np.cumsum(_bits(hashes), axis=0, dtype=np.uint8, out=out[1:])
-    return out
+    """Ones per bit among the words before each place, modulo 256: sums of all rows in step, then of the rows before."""
+    width = int(len(hashes) ** 0.5) + 1
+    sums = np.zeros((-(-(len(hashes) + 1) // width) * width, 64), np.uint8)
+    sums[1: len(hashes) + 1] = _bits(hashes)
+    rows = sums.reshape(-1, width, 64)
+    for k in range(1, width):
+        rows[:, k] += rows[:, k - 1]
+    rows[1:] += np.cumsum(rows[:-1, -1], axis=0, dtype=np.uint8)[:, None]
+    return sums[: len(hashes) + 1]
 
 
 def near_values(value: int, distance: int) -> np.ndarray:
@@ -75,6 +81,8 @@ class Items:
         #: size of windows -> (items, fingerprints, block table)
         self.groups: list[tuple[int, list, np.ndarray, np.ndarray]] = []
         self.shingles = np.array(sorted({h for x in found for h in x[3]}), np.uint64)
+        self.low = np.zeros(1 << 16, bool)  # low bits of these hashes, to pass over most others quickly
+        self.low[self.shingles & np.uint64(0xFFFF)] = True
         while found:
             # A long item is found by its first words, as counts are kept modulo 256.
             size = min(found[0][0], longest)
@@ -102,8 +110,9 @@ class Items:
         # A similar window has a shingle of some item: the first and cheapest part of the exact comparison.
         known = np.zeros(len(hashes) + 1, np.int64)
         shingles = T.shingle_hashes(hashes, self.shingle)
-        np.cumsum(np.isin(shingles, self.shingles), out=known[1: len(shingles) + 1])
-        known[len(shingles) + 1:] = known[len(shingles)]
+        maybe = np.flatnonzero(self.low[shingles & np.uint64(0xFFFF)])
+        known[maybe[np.isin(shingles[maybe], self.shingles)] + 1] = 1
+        np.cumsum(known, out=known)
         for size, group, marks, table in self.groups:
             if len(hashes) < size:
                 continue
@@ -134,7 +143,7 @@ def contaminated(docs: DataFrame, items: list[tuple[object, str]], threshold: fl
         for batch in batches:
             data, offsets = T.buffers(batch.column("text"))
             found: list[tuple] = []
-            for a, b in T.slices(offsets):
+            for a, b in T.slices(offsets, T.SLICE_BYTES // 4):
                 part, ends_at = T.LOWER[data[offsets[a]: offsets[b]]], offsets[a: b + 1] - offsets[a]
                 starts, ends, rows = T.word_spans(part, ends_at)
                 hashes = T.word_hashes(part, starts, ends)

@@ -108,18 +108,20 @@ def with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
         run, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), *(f"{f} double" for f in FEATURES)]))
 
 
-def score(docs: DataFrame, labelled: DataFrame, label_rows: int = 20_000, trees: int = 12, depth: int = 3,
+def score(docs: DataFrame, labels: DataFrame, label_rows: int = 20_000, trees: int = 12, depth: int = 3,
           seed: int = 11) -> DataFrame:
-    """``docs(doc_id, text)``, ``labelled(doc_id, text, toxic)`` -> doc_id, score from 0 to 1.
+    """``docs(doc_id, text)``, ``labels(doc_id, toxic)`` -> doc_id, score from 0 to 1.
 
     Rows without a label, or with another value than 0 and 1, are not learned from. If the
     labelled rows hold one class only, every score is that class's share, 0 or 1; without any,
     it is 0.
     """
     half = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2))
-    sample = materialize(labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-                         .orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id").limit(label_rows)
-                         .withColumn("half", half.cast("int")))
+    picked = (labels.where("toxic in (0, 1) and doc_id is not null").dropDuplicates(["doc_id"])
+              .select("doc_id", F.col("toxic").cast("int").alias("toxic"), half.cast("int").alias("half"))
+              .orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id").limit(label_rows))
+    # At most label_rows ids and marks are sent to every task; the texts stay where they are.
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
     kinds = {(r["half"], r["toxic"]) for r in sample.select("half", "toxic").distinct().collect()}
     if len(kinds) < 4:
         share = sample.agg(F.avg("toxic")).first()[0] or 0.0
@@ -144,7 +146,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; labels of one fifth of the ids are held out of training."""
     docs, labels = T.read_table(spark, tables_dir, "documents"), T.read_table(spark, tables_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labelled = (docs.select("doc_id", "text")
-                .join(labels.select("doc_id", "toxic").where(~held_out).dropDuplicates(["doc_id"]), "doc_id"))
-    return score(docs, labelled).select(
+    return score(docs, labels.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
