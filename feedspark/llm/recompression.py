@@ -25,11 +25,16 @@ from feedspark.llm import repeats as R
 from feedspark.llm import text as T
 from feedspark.session import materialize
 
-ROUNDS = 2
 FAR = 1 << 40
+DECIDED = 4  # a pair and the word on either side
 
 
-def recompress(words: np.ndarray, rows: np.ndarray, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def rounds_for(width: int) -> int:
+    """Rounds after which a window of ``width`` words still decides several symbols: one for 13 words, two from 24."""
+    return max(1, int(np.log2(width / 6)))
+
+
+def recompress(words: np.ndarray, rows: np.ndarray, rounds: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per round, the symbols: names, and the range of words [low, high) that decided each."""
     names, row = words, np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     low = np.arange(len(words))
@@ -74,6 +79,8 @@ def _beside(value: np.ndarray, row: np.ndarray, step: int) -> np.ndarray:
 def symbol_regions(width: int):
     """Finds the regions of windows of ``width`` words (see ``repeats.regions``)."""
 
+    rounds = rounds_for(width)
+
     def find(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         starts, ends, rows = T.word_spans(data, offsets)
         none = np.zeros(0, np.int64)
@@ -85,9 +92,9 @@ def symbol_regions(width: int):
         highest = np.uint64(np.iinfo(np.uint64).max)
         # By the number of windows that hold all the words which decided it: the least symbol at each word.
         least = np.full((width, n + 1), highest)
-        for level, (names, low, high) in enumerate(recompress(words, rows)):
+        for level, (names, low, high) in enumerate(recompress(words, rows, rounds)):
             fits = (high - low <= width) & (low >= 0) & (high <= n)
-            rank = (T.mix(names) >> np.uint64(1)) | np.uint64((level < ROUNDS - 1) << 63)
+            rank = (T.mix(names) >> np.uint64(1)) | np.uint64((level < rounds - 1) << 63)
             np.minimum.at(least, (width - (high - low)[fits], low[fits]), (rank[fits] & ~place) | low[fits].astype(np.uint64))
         best = least[width - 1]
         for k in range(width - 2, -1, -1):
@@ -104,7 +111,8 @@ def symbol_regions(width: int):
         end = window[np.append(first[1:], True)[: len(window)]] + width
         at = np.where(alone, begin, (chosen & place).astype(np.int64))
         ctx = T.mix(T.range_hash(sums, begin, end) + (at - begin).astype(np.uint64))
-        key = np.where(alone, ctx, T.mix((chosen & ~place) ^ (words[at] >> np.uint64(1))))
+        # At least DECIDED words decide a symbol; with them in the key, common word pairs do not bring regions together.
+        key = np.where(alone, ctx, T.range_hash(sums, at, np.minimum(at + DECIDED, n)))
         row = np.searchsorted(rows, begin, "right") - 1
         return row, begin - rows[row], end - rows[row], at - begin, key, ctx
 

@@ -84,9 +84,10 @@ def regions(docs: DataFrame, find: Callable, later_only: bool) -> DataFrame:
             if not parts:
                 continue
             row, start, end, at, key, ctx = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((ids[row], ctx, key))
+            order = np.lexsort((ids[row], ctx >> np.uint64(16), key >> np.uint64(16)))
             row = row[order]
-            r = {"key": key[order].view(np.int64), "ctx": ctx[order].view(np.int64), "_id": ids[row], "_th": hashes[row],
+            key, ctx = ((h[order] >> np.uint64(16)).view(np.int64) for h in (key, ctx))  # 48 bits: less to shuffle
+            r = {"key": key, "ctx": ctx, "_id": ids[row], "_th": hashes[row],
                  "start": start[order], "end": end[order], "at": at[order], "many": np.zeros(len(row), bool)}
             covered, stands, r["many"], _ = settle(r, later_only)
             spans = _merged({k: v[covered] for k, v in r.items()})

@@ -36,13 +36,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def row_keys(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
-    """Two join keys that name a row: its id (null: the least long) and a hash of its text.
+    """Two join keys that name a row: its id (null: the least long) and a hash of its text (short where there is an id).
 
     Rows that share both are copies of one row, so results joined back by these keys are
     right for repeated ids, and for rows without an id.
     """
     return [F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("_id"),
-            F.xxhash64(F.col(text)).alias("_th")]
+            F.when(F.col(doc_id).isNull(), F.xxhash64(F.col(text)))
+            .otherwise(F.xxhash64(F.col(text)).bitwiseAND(F.lit(0xFFFFFF))).alias("_th")]
 
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
