@@ -42,14 +42,16 @@ def _round(edges: DataFrame, label: DataFrame, node: str, value: str) -> DataFra
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node", value: str = "value",
-                         max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """``nodes(node)``, ``edges(node, value)`` -> ``node, label`` (least node of its component).
 
-    ``max_rounds`` only guards against a non-terminating loop; reaching it raises.
+    Rounds go on until no label changes. With ``max_rounds``, needing more of them is an error.
     """
+    rounds = 0
     edges = materialize(edges.select(node, value).distinct())
     label = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         nxt = materialize(_round(edges, label, node, value))
         changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
         label = nxt.drop("_old")

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from feedspark.functions.text import drop_cr
 from feedspark.layout import SNAPSHOT_COLUMNS
-from feedspark.session import broadcast_if_small
 
 # Every field is matched together with the comma before it (a comma is put in
 # front of the line), so each match consumes input and empty fields are kept.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-MAX_BROADCAST_FILES = 1_000_000
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def split_fields(line: Column) -> Column:
@@ -44,7 +42,7 @@ def parse_csv_lines(lines: DataFrame, names: list[str] | None = None, check_widt
     count differs from its header's is skipped too.
     """
     names = names or SNAPSHOT_COLUMNS
-    h, _ = broadcast_if_small(headers(lines), MAX_BROADCAST_FILES)
+    h = headers(lines)
     body = (lines.where(F.col("line_no") != 1)
             .select("file_path", "line_no", drop_cr(F.col("line")).alias("v"))
             .where(F.col("v") != F.lit("")))

@@ -34,8 +34,16 @@ def empty_attrs() -> Column:
 
 
 def parse_item(text: Column) -> Column:
-    """JSON object text -> map<string, variant>; null unless it is a JSON object."""
-    return F.from_json(text, ATTRS)
+    """JSON object text -> map<string, variant>; null unless the whole text is one JSON object.
+
+    Inside brackets, text after the object makes the array malformed or longer than one.
+    Of members with equal names the last counts.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ATTRS}>", {"allowSingleQuotes": "false"})
+    item = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    names = F.map_keys(item)
+    last = F.filter(F.map_entries(item), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), item).otherwise(F.map_from_entries(last))
 
 
 def without_key(m: Column) -> Column:

@@ -18,10 +18,6 @@ from feedspark.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def sort_keys(columns: list[str], dtypes: dict[str, str]) -> list[Column]:
-    """Ascending, nulls last, strings in binary order: the snapshot's row order."""
-    return [F.col(c).asc_nulls_last() for c in columns]
-
 
 def dense_ids(df: DataFrame, order: list[Column], id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = 0..n-1 following ``order``; fully equal rows take either order."""

@@ -87,11 +87,3 @@ def stacked(lines: DataFrame, layout: FeedLayout = M25, keep: tuple[str, ...] =
 
 def type_struct(rec: RecordType, value: Column) -> Column:
     return F.struct(*[field_expr(value, f).cast(f.spark_type).alias(f.name) for f in rec.fields])
-
-
-def union_by_name(frames: list[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name, padding missing columns with NULL, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

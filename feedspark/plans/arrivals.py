@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators.numbering import dense_ids
-from feedspark.session import broadcast_if_small, fresh_path, materialize
+from feedspark.session import fresh_path, materialize
 from feedspark.sinks.files import column_json
 from feedspark.sources.tables import feed_files, feed_lines, table
 
 PAYLOAD_SCHEMA = ("struct<Records: array<struct<eventTime: string, eventName: string, "
                   "s3: struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>>>>")
 WIDE = M25.wide_names()
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def event_records(events: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def arrival_products(events: DataFrame, lines: DataFrame) -> DataFrame:
     Announced keys without lines simply select no lines, so the line table is not
     scanned separately to find which files have lines; the size check reads only
     the notifications."""
-    files, _ = broadcast_if_small(announced_files(events), MAX_BROADCAST_FILES)
+    files = announced_files(events)
     body = lines.join(files, "file_path", "left_semi").where(F.col("line_no") != 1)
     return A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
 
@@ -103,7 +102,7 @@ def export_column_documents(products: DataFrame, out_dir: str, block_rows: int =
     order = [F.col(c).asc_nulls_last() for c in ["file_path", *WIDE]]
     numbered = dense_ids(products, order, "_gid")
     starts = numbered.groupBy("file_path").agg(F.min("_gid").alias("_start"))
-    starts, _ = broadcast_if_small(starts, MAX_BROADCAST_FILES)
+    starts = starts
     rows = numbered.join(starts, "file_path").withColumn("_row", F.col("_gid") - F.col("_start"))
     docs = column_json(rows, "_row", WIDE, block_rows=block_rows, group=["file_path"])
     (docs.select("file_path", "document").write.mode("overwrite")

@@ -274,11 +274,11 @@ GROUP BY file_path
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Per file: exact record count and a HyperLogLog++ estimate of distinct keys (1% rsd)."""
+    """Per file: exact record count and an estimate of distinct keys, near exact for few keys."""
     recs = R.record_lines(_lines(spark, root))
     return recs.groupBy("file_path").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.approx_count_distinct("NDC", rsd=0.01).cast("bigint").alias("approx_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("NDC", 14)).cast("bigint").alias("approx_keys"))
 
 
 def gpi_group_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -17,12 +17,11 @@ from feedspark.operators import assemble as A
 from feedspark.operators import records as R
 from feedspark.operators.components import min_label_components
 from feedspark.plans.snapshots import LANDING_PREFIX, landing_file_listing, landing_listing
-from feedspark.session import broadcast_if_small, fresh_path
+from feedspark.session import fresh_path
 from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import feed_files, feed_lines
 
 WIDE = M25.wide_names()
-MAX_BROADCAST_FILES = 1_000_000
 
 
 def ordered_landing_files(spark: SparkSession, root: str, prefix: str = LANDING_PREFIX) -> DataFrame:
@@ -36,7 +35,7 @@ def ordered_landing_files(spark: SparkSession, root: str, prefix: str = LANDING_
 
 def _landing_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     files = ordered_landing_files(spark, root)
-    small, _ = broadcast_if_small(files, MAX_BROADCAST_FILES)
+    small = files
     recs = R.record_lines(feed_lines(spark, root)).join(small, "file_path")
     return recs, files
 
@@ -77,7 +76,7 @@ def catalog_history_scd2(spark: SparkSession, root: str, out_dir: str | None = N
     """One row per version of each key's records; a version opens when content changes."""
     recs, files = _landing_records(spark, root)
     ch = _content_changes(recs).where("changed")
-    small, _ = broadcast_if_small(files, MAX_BROADCAST_FILES)
+    small = files
     ch = ch.join(small, "r")
     w = Window.partitionBy("NDC").orderBy("r")
     hist = ch.select("NDC", "file_path", F.col("modified_at").alias("valid_from"),
@@ -137,7 +136,7 @@ def upsert_files(catalog: DataFrame | None, lines: DataFrame, files: DataFrame)
     file arriving late never replaces newer rows, so merging files one by one
     in any order ends in the catalog built from all of them at once.
     """
-    listed, _ = broadcast_if_small(files.select("file_path", "modified_at"), MAX_BROADCAST_FILES)
+    listed = files.select("file_path", "modified_at")
     recs = R.record_lines(lines).join(listed, "file_path")
     newest = recs.groupBy("NDC").agg(F.min_by(F.struct("file_path", "modified_at"), _landing_order()).alias("n"))
     newest = newest.select("NDC", "n.file_path", "n.modified_at")

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from feedspark.operators import keyed as K
 from feedspark.operators.asof import carry_forward, order_buckets
-from feedspark.session import broadcast_if_small, fresh_path
+from feedspark.session import fresh_path
 from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import table
 
 KEY = K.KEY
-MAX_BROADCAST_ITEMS = 5_000_000
 
 
 def items(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +53,7 @@ def product_attribute_inventory(spark: SparkSession, root: str) -> DataFrame:
 def product_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Batch lookup of every ``GET /product`` id against the stored items: 200 or 404."""
     c = K.classify(requests(spark, root)).where((F.col("route") == "get") & F.col(KEY).isNotNull())
-    stored, _ = broadcast_if_small(items(spark, root).select(KEY, "item"), MAX_BROADCAST_ITEMS)
+    stored = items(spark, root).select(KEY, "item")
     j = c.select("seq", KEY).join(stored, KEY, "left")
     return j.select("seq", KEY, F.when(F.col("item").isNotNull(), 200).otherwise(404).alias("statusCode"), "item")
 

@@ -1,4 +1,4 @@
-"""Session helpers: checkpoint location, fresh output folders and size-checked broadcast.
+"""Session helpers: checkpoint location, and fresh output folders.
 
 Lineage is cut with reliable checkpoints in the shared folder named by the
 session's ``spark.checkpoint.dir``. Only a local-mode session without that
@@ -12,7 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,18 +38,13 @@ def _is_local(spark: SparkSession) -> bool:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
-    root = _conf(spark, CHECKPOINT_CONF)
+    root = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage the executors can reach"
             )
-        existing = None
-        try:
-            existing = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            existing = None
-        root = existing or tempfile.mkdtemp(prefix="feedspark-ckpt-")
+        root = tempfile.mkdtemp(prefix="feedspark-ckpt-")
     try:
         sc = spark.sparkContext
         if sc.getCheckpointDir() is None:
@@ -69,15 +63,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint: later stages read stable data and survive executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Returns the (possibly hinted) DataFrame and whether the hint was applied; a
-    larger side is returned unhinted, so the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False

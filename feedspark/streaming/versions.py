@@ -8,6 +8,7 @@ and finding the newest version reads the small marker log, not every version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ def last_committed(spark: SparkSession, root: str, before: int | None = None) ->
     """The newest committed batch id under ``root`` (older than ``before`` when given)."""
     try:
         log = spark.read.parquet(f"{root}/_committed")
-    except Exception:
-        return None
+    except AnalysisException as e:  # any other failure must not look like an empty log
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if before is not None:
         log = log.where(F.col("v") < F.lit(before))
     return log.agg(F.max("v")).first()[0]
