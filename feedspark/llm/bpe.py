@@ -1,8 +1,8 @@
 """BPE encoding and decoding with reuse of content-defined chunks.
 
 A rolling hash over the last few bytes cuts texts wherever its value hits, so equal passages
-are cut alike in every document. A worker encodes each distinct chunk once, however many of its
-documents share it, and keeps the ids for its later tasks in a table of bounded size. A cut that falls inside a word would change its tokens; such joins are
+are cut alike in every document. A task encodes each distinct chunk once, however many of its
+documents share it, and keeps the ids in a table of bounded size until it ends. A cut that falls inside a word would change its tokens; such joins are
 repaired by encoding the broken word anew, whole, so that the result is exactly what encoding
 the whole text gives. Words between white space are the unit of repair: the tokenizer's
 normalizer and split pattern never look across white space.
@@ -27,22 +27,16 @@ from feedspark.llm import text as T
 CUT_WINDOW = 3  # bytes that the rolling hash sees
 CUT_EVERY = 2  # mean bytes between cuts
 
-_loaded: dict[str, tuple] = {}
-_encoders: dict[str, Encoder] = {}
-
 
 def load(path: str) -> tuple:
     """The tokenizer of a vocabulary file, without truncation or padding, and its token texts."""
-    if path not in _loaded:
-        from tokenizers import Tokenizer
+    from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        size = tokenizer.get_vocab_size(with_added_tokens=True)
-        tokens = [(tokenizer.id_to_token(i) or "").encode() for i in range(size)]
-        _loaded[path] = tokenizer, pa.array(tokens, pa.large_binary())
-    return _loaded[path]
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    return tokenizer, pa.array([(tokenizer.id_to_token(i) or "").encode() for i in range(size)], pa.large_binary())
 
 
 def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +73,7 @@ def _expand(lengths: np.ndarray, begins: np.ndarray, which: np.ndarray) -> np.nd
 class Encoder:
     """Encodes slices of texts; distinct chunks are kept up to ``capacity`` of them, then anew."""
 
-    def __init__(self, path: str, capacity: int = 1_500_000):
+    def __init__(self, path: str, capacity: int = 1_000_000):
         self.tokenizer, self.tokens = load(path)
         self.capacity = capacity
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
@@ -144,13 +138,6 @@ class Encoder:
         return out[:-1].tobytes()
 
 
-def encoder(path: str) -> Encoder:
-    """This worker's encoder, whose chunks later tasks reuse."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
-
-
 def encoded(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", digests: bool = False) -> DataFrame:
     """``docs`` -> doc_id, n_tokens, ids and decoded text; or, with ``digests``, the SHA-256 of both.
 
@@ -159,7 +146,7 @@ def encoded(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(vocabulary)
+        own = Encoder(vocabulary)
         for batch in batches:
             data, offsets = T.buffers(batch.column("text"))
             for a, b in T.slices(offsets):

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
+from feedspark.llm.repeats import packed
 from feedspark.operators.components import min_label_components
 from feedspark.session import materialize
 
@@ -126,12 +127,6 @@ def _verified(shingle: int, percent: int):
     return run
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = T.pack([t.encode() if t else b"" for t in batch.column("text").to_pylist()])
-        yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(texts, pa.binary())], names=["_id", "packed"])
-
-
 def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
     """``members(_id, n, sketch)`` -> distinct pairs (a: a central member, b) of compatible sizes."""
     lists = members.select("_id", "n", "sketch").mapInArrow(_runs, "key long, _id long, n long")
@@ -172,7 +167,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     likely = materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
                          .mapInArrow(_estimates(percent), "a long, b long"))
     wanted = likely.select(F.col("a").alias("_id")).union(likely.select("b")).distinct()
-    texts = materialize(rows.mapInArrow(_packed, "_id long, packed binary").join(wanted, "_id", "left_semi"))
+    texts = materialize(packed(rows.select("_id", "text")).join(wanted, "_id", "left_semi"))
     links = materialize(likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
                         .select("a", "b", "text_a", "text_b").mapInArrow(_verified(shingle, percent), "a long, b long"))
     edges = links.select(F.col("b").alias("node"), F.col("a").alias("value")).union(links.select("a", "a"))

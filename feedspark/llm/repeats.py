@@ -10,8 +10,8 @@ is shuffled:
 * ``ctx`` names the whole region; all windows of regions with equal ctx are equal;
 * regions that share a key but not their ctx are compared in detail by the operator.
 
-Copies within a batch are settled before the shuffle, so a passage that many documents share
-sends one row per batch.
+Copies within a few megabytes of text are settled before the shuffle, so a passage that many documents share
+sends one row for these.
 """
 
 from __future__ import annotations
@@ -77,23 +77,26 @@ def regions(docs: DataFrame, find: Callable, later_only: bool) -> DataFrame:
         for batch in batches:
             data, offsets = T.buffers(batch.column("text"))
             ids, hashes = (batch.column(c).to_numpy() for c in ("_id", "_th"))
-            parts = []
-            for a, b in T.slices(offsets):
-                row, *rest = find(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
-                parts.append([row + a, *rest])
-            if not parts:
-                continue
-            row, start, end, at, key, ctx = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((ids[row], ctx >> np.uint64(16), key >> np.uint64(16)))
-            row = row[order]
-            key, ctx = ((h[order] >> np.uint64(16)).view(np.int64) for h in (key, ctx))  # 48 bits: less to shuffle
-            r = {"key": key, "ctx": ctx, "_id": ids[row], "_th": hashes[row],
-                 "start": start[order], "end": end[order], "at": at[order], "many": np.zeros(len(row), bool)}
-            covered, stands, r["many"], _ = settle(r, later_only)
-            spans = _merged({k: v[covered] for k, v in r.items()})
-            for own, done in (({k: v[stands] for k, v in r.items()}, False), (spans, True)):
-                route = own["_id"] ^ own["_th"] if done else own["key"]
-                yield _batch({"route": route, **own, "done": np.full(len(route), done)}).select(REGION)
+            for first, last in T.slices(offsets, 8 * T.SLICE_BYTES):
+                parts = []
+                for a, b in T.slices(offsets[first: last + 1] - offsets[first]):
+                    a, b = a + first, b + first
+                    row, *rest = find(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
+                    parts.append([row + a, *rest])
+                yield from settled(ids, hashes, *(np.concatenate(x) for x in zip(*parts)))
+
+    def settled(ids: np.ndarray, hashes: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray,
+                key: np.ndarray, ctx: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, ctx = ((h >> np.uint64(16)).view(np.int64) for h in (key, ctx))  # 48 bits: less to shuffle
+        order = np.lexsort((ids[row], ctx, key))
+        row = row[order]
+        r = {"key": key[order], "ctx": ctx[order], "_id": ids[row], "_th": hashes[row], "start": start[order], "end": end[order],
+             "at": at[order], "many": np.zeros(len(row), bool)}
+        covered, stands, r["many"], _ = settle(r, later_only)
+        spans = _merged({k: v[covered] for k, v in r.items()})
+        for own, done in (({k: v[stands] for k, v in r.items()}, False), (spans, True)):
+            route = own["_id"] ^ own["_th"] if done else own["key"]
+            yield _batch({"route": route, **own, "done": np.full(len(route), done)}).select(REGION)
 
     return docs.select("_id", "_th", "text").mapInArrow(run, REGION_SCHEMA)
 
@@ -144,8 +147,11 @@ def packed(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = T.pack([t.encode() if t else b"" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.binary())], names=[*others, "packed"])
+            for a, b in T.slices(T.buffers(batch.column("text"))[1]):
+                part = batch.slice(a, b - a)
+                texts = T.pack([t.encode() if t else b"" for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(texts, pa.binary())],
+                                                 names=[*others, "packed"])
 
     kinds = dict(docs.dtypes)
     return docs.select(*others, "text").mapInArrow(run, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "packed binary"]))
