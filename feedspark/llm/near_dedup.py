@@ -8,11 +8,14 @@
    only a common passage hardly ever meet.
 3. Within a list every document is paired with the list's central members: those whose lists
    are the longest. In a group of copies these are the original and its closest copies. The
-   pairs grow with the list, not with its square; lists as short as the number of central
-   members are compared in full.
+   pairs grow with the list, not with its square.
 4. The sketch of the union of two sets, taken from their sketches, estimates their similarity;
    pairs far below the threshold go. The others are verified on the full sets.
-5. Connected components of the verified links are the groups of near duplicates.
+5. Connected components of the verified links are the groups so far. Nearly all members of a
+   list are in one of them. Every member outside its list's largest group is now compared with
+   all members of other groups in that list, so that no pair which could still join two groups
+   is left out; pairs inside a group would change nothing.
+6. Connected components of both kinds of links are the groups of near duplicates.
 
 Joins spread hot lists and hot members over tasks, and no list is held in memory whole.
 """
@@ -33,6 +36,7 @@ from feedspark.session import materialize
 
 K = 32  # retained hashes
 RUN = 3  # neighbouring retained hashes that put documents into one list
+SMALL = 5  # sets up to this size can share four of five hashes and yet no run of three
 CENTRAL = 4  # members of a list that all others are compared with
 
 
@@ -68,17 +72,19 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key for each run of neighbouring retained hashes."""
+    """A key for each run of neighbouring retained hashes, and for each pair of them in the smallest sets."""
     for batch in batches:
         data, offsets = T.buffers(batch.column("sketch"))
         values, at = data.view(np.uint64), offsets // 8
-        keys = T.shingle_hashes(values, RUN)
-        n = np.maximum(np.diff(at) - RUN + 1, 0)
-        which = np.repeat(np.arange(len(n)), n)
-        place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(at[:-1], n)
-        take = pa.array(which)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[place].view(np.int64)), batch.column("_id").take(take), batch.column("n").take(take)],
-                                         names=["key", "_id", "n"])
+        held = np.diff(at)
+        for run, has in ((RUN, held >= RUN), (RUN - 1, (held >= RUN - 1) & (held <= SMALL))):
+            keys = T.shingle_hashes(values, run)
+            n = np.where(has, held - run + 1, 0)
+            which = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(at[:-1], n)
+            take = pa.array(which)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[place].view(np.int64)), batch.column("_id").take(take), batch.column("n").take(take)],
+                                             names=["key", "_id", "n"])
 
 
 def _estimates(percent: int):
@@ -127,19 +133,39 @@ def _verified(shingle: int, percent: int):
     return run
 
 
-def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """``members(_id, n, sketch)`` -> distinct pairs (a: a central member, b) of compatible sizes."""
+def shared_lists(members: DataFrame) -> DataFrame:
+    """``members(_id, n, sketch)`` -> key, _id, n of every inverted list with two members or more."""
     lists = members.select("_id", "n", "sketch").mapInArrow(_runs, "key long, _id long, n long")
-    shared = lists.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    inside = materialize(lists.join(shared, "key"))
-    weight = inside.groupBy("_id").agg(F.sum("size").alias("weight"))
-    ranked = inside.join(weight, "_id").select("key", F.struct((-F.col("weight")).alias("w"), "_id", "n").alias("m"))
+    return lists.join(lists.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+
+
+def _compatible(percent: int, a: str, b: str) -> F.Column:
+    """Sets of these sizes can reach the threshold."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def central_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a: a central member of a list, b: another member) of compatible sizes."""
+    weight = lists.groupBy("_id").agg(F.sum("size").alias("weight"))
+    ranked = lists.join(weight, "_id").select("key", F.struct((-F.col("weight")).alias("w"), "_id", "n").alias("m"))
     pairs = ranked.join(_least(ranked), "key").select("m", F.explode("c").alias("c"))
-    small, large = F.least("m.n", "c.n"), F.greatest("m.n", "c.n")
-    return (pairs.where((F.col("m") > F.col("c")) & (100 * small >= percent * large))
+    return (pairs.where((F.col("m") > F.col("c")) & _compatible(percent, "m.n", "c.n"))
             .select(F.col("c._id").alias("a"), F.col("m._id").alias("b")).distinct())
 
 
+def crossing_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of list members that ``labels(node, label)`` puts into different groups."""
+    grouped = (lists.join(labels.withColumnRenamed("node", "_id"), "_id", "left")
+               .select("key", "_id", "n", F.coalesce("label", "_id").alias("label")))
+    sizes = grouped.groupBy("key", "label").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").select("key", "main"))
+    inside = materialize(grouped.join(mixed, "key"))
+    outside = inside.where("label <> main").select("key", F.col("_id").alias("o"), F.col("n").alias("o_n"), F.col("label").alias("o_label"))
+    return (inside.join(outside, "key").where((F.col("label") != F.col("o_label")) & _compatible(percent, "n", "o_n"))
+            .select(F.least("_id", "o").alias("a"), F.greatest("_id", "o").alias("b")).distinct())
+
+
 def _least(ranked: DataFrame) -> DataFrame:
     """The ``CENTRAL`` least members of each list: of each part of it first, then of those."""
     part = F.pmod(F.xxhash64("m._id"), F.lit(16)).alias("part")
@@ -149,6 +175,23 @@ def _least(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("key").agg(F.collect_list("m").alias("c"))
 
 
+def _links(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches, then their full sets, show to be near duplicates."""
+    drawn = reps.select("_id", "sketch")
+    likely = materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
+                         .mapInArrow(_estimates(percent), "a long, b long"))
+    wanted = likely.select(F.col("a").alias("_id")).union(likely.select("b")).distinct()
+    held = materialize(texts.join(wanted, "_id", "left_semi"))
+    return (likely.join(held.toDF("b", "text_b"), "b").join(held.toDF("a", "text_a"), "a")
+            .select("a", "b", "text_a", "text_b").mapInArrow(_verified(shingle, percent), "a long, b long"))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """node, label (least member) of the connected components of ``links(a, b)``."""
+    edges = links.select(F.col("b").alias("node"), F.col("a").alias("value")).union(links.select("a", "a"))
+    return min_label_components(edges.select("node").distinct(), edges)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs(doc_id, text)`` -> _id, _th, n_shingles, component_id for every row.
 
@@ -162,16 +205,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = filled.groupBy("n", "s1", "s2").agg(F.min("_id").alias("rep"))
     members = materialize(filled.join(classes, ["n", "s1", "s2"]))
     reps = members.where("_id = rep").dropDuplicates(["_id", "s1"])
-    pairs = materialize(candidate_pairs(reps, percent))
-    drawn = reps.select("_id", "sketch")
-    likely = materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
-                         .mapInArrow(_estimates(percent), "a long, b long"))
-    wanted = likely.select(F.col("a").alias("_id")).union(likely.select("b")).distinct()
-    texts = materialize(packed(rows.select("_id", "text")).join(wanted, "_id", "left_semi"))
-    links = materialize(likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-                        .select("a", "b", "text_a", "text_b").mapInArrow(_verified(shingle, percent), "a long, b long"))
-    edges = links.select(F.col("b").alias("node"), F.col("a").alias("value")).union(links.select("a", "a"))
-    labels = min_label_components(edges.select("node").distinct(), edges)
+    lists = materialize(shared_lists(reps))
+    texts = packed(rows.select("_id", "text"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(_links(pairs, reps, texts, shingle, percent))
+
+    central = verified(central_pairs(lists, percent))
+    crossing = verified(crossing_pairs(lists, _groups(central), percent))
+    labels = _groups(central.union(crossing))
     placed = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "_id", "_th", F.coalesce("label", "rep").alias("label"))
     return (known.join(placed.dropDuplicates(["_id", "_th"]), ["_id", "_th"], "left")

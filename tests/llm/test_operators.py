@@ -59,17 +59,43 @@ def test_earlier_passages(docs, texts):
         assert got[i] == " ".join(x for p, x in enumerate(w) if p not in gone), i
 
 
-def test_near_duplicates(docs, texts):
+def components_by_hand(texts, shingle, percent):
+    """{row: (set size, least row of its component)} from all pairs of sets."""
     words = [WORD.findall((t or "").lower()) for t in texts]
-    sets = [{tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if w else set() for w in words]
+    sets = [{tuple(w[k:k + shingle]) for k in range(max(1, len(w) - shingle + 1))} if w else set() for w in words]
     label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
-    got = {r._id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, 3, 85).collect()}
-    assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
+    return {i: (len(s), label[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("shingle,percent", [(3, 85), (5, 80)])
+def test_near_duplicates(docs, texts, shingle, percent):
+    got = {r._id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, shingle, percent).collect()}
+    assert got == components_by_hand(texts, shingle, percent)
+
+
+def test_near_duplicates_far_from_central_members(spark):
+    """Made-up families that drift from their first text, so that most links are not to a central member,
+    and short texts that differ in one shingle of five."""
+    rnd = random.Random(11)
+    texts = []
+    for _ in range(3):
+        text = [f"w{rnd.randrange(10**6)}" for _ in range(150)]
+        for _ in range(40):
+            text = list(text)
+            for _ in range(rnd.choice([1, 2, 4, 7])):
+                text[rnd.randrange(len(text))] = f"w{rnd.randrange(10**6)}"
+            texts.append(" ".join(text))
+    for _ in range(20):
+        short = [f"w{rnd.randrange(10**6)}" for _ in range(9)]
+        texts += [" ".join(short), " ".join(short[:8])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r._id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, 5, 80).collect()}
+    assert got == components_by_hand(texts, 5, 80)
 
 
 def test_bpe_equals_whole_text_encoding(docs, texts):
