@@ -13,7 +13,7 @@ from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators.numbering import dense_ids
 from feedspark.session import fresh_path, materialize
-from feedspark.sinks.files import column_json
+from feedspark.sinks.files import write_column_json
 from feedspark.sources.tables import feed_files, feed_lines, table
 
 PAYLOAD_SCHEMA = ("struct<Records: array<struct<eventTime: string, eventName: string, "
@@ -96,25 +96,25 @@ def arrival_products(events: DataFrame, lines: DataFrame) -> DataFrame:
     return A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
 
 
-def export_column_documents(products: DataFrame, out_dir: str, block_rows: int = 1_000_000) -> None:
-    """One column-oriented JSON document per input file (per block of ``block_rows`` rows),
-    written under a folder per file; reprocessing a file replaces only its own folder."""
+def export_column_documents(products: DataFrame, files: DataFrame, out_dir: str) -> None:
+    """One column-oriented JSON document for each of ``files(file_path)``, in a folder per file.
+
+    Processing a file again replaces its document, also when it no longer yields products."""
     order = [F.col(c).asc_nulls_last() for c in ["file_path", *WIDE]]
     numbered = dense_ids(products, order, "_gid")
     starts = numbered.groupBy("file_path").agg(F.min("_gid").alias("_start"))
-    starts = starts
     rows = numbered.join(starts, "file_path").withColumn("_row", F.col("_gid") - F.col("_start"))
-    docs = column_json(rows, "_row", WIDE, block_rows=block_rows, group=["file_path"])
-    (docs.select("file_path", "document").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").text(out_dir))
+    write_column_json(rows, "_row", WIDE, "file_path", files, out_dir)
 
 
 def arrival_file_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each announced feed file, minus its first line, as an A1-anchored product table,
     also written as one column-oriented JSON document per file."""
     out_dir = out_dir or fresh_path(spark, "arrival_export")
-    products = materialize(arrival_products(table(spark, root, "arrival_events"), feed_lines(spark, root)))
-    export_column_documents(products, out_dir)
+    events, lines = table(spark, root, "arrival_events"), feed_lines(spark, root)
+    products = materialize(arrival_products(events, lines))
+    stored = lines.select("file_path").join(announced_files(events), "file_path", "left_semi").distinct()
+    export_column_documents(products, stored, out_dir)
     return products
 
 

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedspark.functions import sql as S
 from feedspark.functions import time as TM
@@ -126,21 +125,28 @@ def snapshot_folder(out_root: str, run_ts: dt.datetime, feed_name: str = "m25")
     return f"{out_root.rstrip('/')}/{TM.stamp_text(run_ts)}-{feed_name}"
 
 
-def register_snapshots(spark: SparkSession, out_root: str, name: str = SNAPSHOT_TABLE) -> None:
-    """One SQL table over every snapshot folder under ``out_root``; refreshed when it exists."""
-    location = out_root.rstrip("/")
-    if spark.catalog.tableExists(name):
-        current = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"]
-        if current and current[0][1].rstrip("/").endswith(location.split(":", 1)[-1]):
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {name}")
-    schema = "NDC string, IsMaintenanceDrug string, RouteOfAdmin string, GPICode string, GPIGenericName string, " \
-             "NDCName string, GenericIngredientName string, WACUnitPrice string, WACEffectiveDate string, " \
-             "AWPUnitPrice string, IsAWP string, AWPEffectiveDate string, datetime string, id string"
-    spark.catalog.createTable(name, path=location, source="csv", schema=StructType.fromDDL(schema),
-                              header="true", escape='"', quote='"', recursiveFileLookup="true",
-                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+def register_snapshot(spark: SparkSession, folder: str, name: str = SNAPSHOT_TABLE, label: str | None = None) -> None:
+    """Add the snapshot in ``folder`` to the SQL table ``name``, which keeps all earlier ones.
+
+    Each snapshot is a partition, named by ``label`` (default: the folder's own name), so
+    snapshots may lie anywhere; registering a label again points it to the new folder. An
+    existing table that is not partitioned by snapshot is left alone and raises an error.
+    """
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{c}` STRING" for c in SNAPSHOT_COLUMNS)
+        spark.sql(f"""CREATE TABLE {name} ({columns}, snapshot STRING) USING csv
+                      OPTIONS (header 'true', quote '"', escape '"', ignoreLeadingWhiteSpace 'false',
+                               ignoreTrailingWhiteSpace 'false') PARTITIONED BY (snapshot)""")
+    elif [c.name for c in spark.catalog.listColumns(name) if c.isPartition] != ["snapshot"]:
+        raise ValueError(f"table {name} exists and is not a table of snapshots")
+    part = f"PARTITION (snapshot = {_quoted(label or folder.rstrip('/').rsplit('/', 1)[-1])})"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION {_quoted(folder)}")
+    spark.sql(f"ALTER TABLE {name} {part} SET LOCATION {_quoted(folder)}")
+    spark.catalog.refreshTable(name)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def export_latest_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_root: str,
@@ -148,8 +154,9 @@ def export_latest_snapshot(spark: SparkSession, listing: DataFrame, lines: DataF
     """Newest file -> numbered wide table -> stamped CSV folder -> registered table."""
     path = pick_latest_path(listing)
     snap = numbered_snapshot(lines.where(F.col("file_path") == F.lit(path)), run_ts)
-    write_csv(as_csv_text(snap), snapshot_folder(out_root, run_ts))
-    register_snapshots(spark, out_root, table_name)
+    folder = snapshot_folder(out_root, run_ts)
+    write_csv(as_csv_text(snap), folder)
+    register_snapshot(spark, folder, table_name)
     return snap
 
 

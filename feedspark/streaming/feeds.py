@@ -73,10 +73,14 @@ def feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 def export_file_products(lines: DataFrame, out_dir: str) -> None:
     """Drop each file's line 1, join records by key within the file anchored on A1,
-    and overwrite only the output partitions of these files."""
+    and overwrite only the output partitions of these files.
+
+    Each file also gets one row with a null key, so that the earlier output of a file which
+    no longer yields products is replaced too; ``read_partitioned_output`` leaves it out."""
     body = lines.where(F.col("line_no") != 1)
     products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
-    (products.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    marks = lines.select("file_path").distinct()
+    (products.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_path").parquet(out_dir))
 
 
@@ -107,7 +111,8 @@ def text_feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkp
 
 
 def read_partitioned_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("file_path", *WIDE)
+    """The products of all exported files."""
+    return spark.read.parquet(out_dir).where("NDC IS NOT NULL").select("file_path", *WIDE)
 
 
 def latest_snapshot_stream(spark: SparkSession, listing_source: str, lines: DataFrame, out_dir: str,
@@ -132,9 +137,10 @@ def latest_snapshot_stream(spark: SparkSession, listing_source: str, lines: Data
             run_folder = f"{snaps}/batch={batch_id}"
             path = stored.first()["file_path"]
             snap = SN.numbered_snapshot(lines.where(F.col("file_path") == F.lit(path)), run_ts)
-            SN.write_csv(SN.as_csv_text(snap), SN.snapshot_folder(run_folder, run_ts), mode="overwrite")
+            folder = SN.snapshot_folder(run_folder, run_ts)
+            SN.write_csv(SN.as_csv_text(snap), folder, mode="overwrite")
             snap.write.mode("overwrite").parquet(f"{out_dir}/typed/batch={batch_id}")
-            SN.register_snapshots(spark, snaps, table_name)
+            SN.register_snapshot(spark, folder, table_name, f"{folder.rsplit('/', 1)[-1]}-batch-{batch_id}")
         V.commit(spark, out_dir, batch_id)
 
     src = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(listing_source)

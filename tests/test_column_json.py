@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import json
 
 import pandas as pd
-from pyspark.sql import functions as F
 
-from feedspark.sinks.files import column_json
+from feedspark.plans.arrivals import WIDE, export_column_documents
+from feedspark.sinks.files import write_column_json
 
 
 def _pairs(text):
@@ -20,24 +21,28 @@ def _rows(n):
             for i in range(n)]
 
 
-def test_single_document_matches_pandas_key_order(spark):
-    rows = _rows(23)
+def _document(folder):
+    (path,) = glob.glob(f"{folder}/part-*")
+    return _pairs(open(path, encoding="utf-8").read())
+
+
+def test_documents_match_pandas(spark, tmp_out):
     cols = ["name", "price", "flag"]
-    df = spark.createDataFrame(rows, "id long, name string, price double, flag string")
-    doc = column_json(df, "id", cols).collect()
-    assert len(doc) == 1
-    expected = pd.DataFrame([r[1:] for r in rows], columns=cols).to_json()
-    assert _pairs(doc[0]["document"]) == _pairs(expected)
-
-
-def test_blocks_split_by_row_id_and_group(spark):
-    rows = [("a", i, f"v{i}") for i in range(12)] + [("b", i, None) for i in range(3)]
-    df = spark.createDataFrame(rows, "f string, id long, v string")
-    docs = column_json(df, "id", ["v"], block_rows=5, group=["f"]).orderBy("f", "_block").collect()
-    assert [(d["f"], d["_block"]) for d in docs] == [("a", 0), ("a", 1), ("a", 2), ("b", 0)]
-    got = {(d["f"], d["_block"]): _pairs(d["document"]) for d in docs}
-    assert got[("a", 1)] == [["v", [[str(i), f"v{i}"] for i in range(5, 10)]]]
-    assert got[("b", 0)] == [["v", [[str(i), None] for i in range(3)]]]
-    merged = [k for d in docs if d["f"] == "a" for k, _ in _pairs(d["document"])[0][1]]
-    assert merged == [str(i) for i in range(12)]
-    assert df.where(F.col("f") == "a").count() == 12
+    rows = [("a", *r) for r in _rows(23)] + [("b", 0, 'quote " and \n line', 1e-7, "[é]")]
+    df = spark.createDataFrame(rows, "f string, id long, name string, price double, flag string").repartition(5)
+    write_column_json(df, "id", cols, "f", df.select("f").distinct(), tmp_out)
+    for f in ("a", "b"):
+        expected = pd.DataFrame([r[2:] for r in rows if r[0] == f], columns=cols).to_json()
+        assert _document(f"{tmp_out}/f={f}") == _pairs(expected)
+
+
+def test_file_without_products_replaces_its_document(spark, tmp_out):
+    # Made-up products of two files; the first file is processed again after it lost all of them.
+    wide = spark.createDataFrame([("x", "1"), ("x", "2"), ("y", "3")], "file_path string, NDC string")
+    empty = spark.createDataFrame([], f"file_path string, {', '.join(f'{c} string' for c in WIDE)}")
+    products = empty.unionByName(wide, allowMissingColumns=True)
+    export_column_documents(products, wide.select("file_path"), tmp_out)
+    assert _document(f"{tmp_out}/file_path=x")[0] == ["NDC", [["0", "1"], ["1", "2"]]]
+    export_column_documents(empty, wide.select("file_path").where("file_path = 'x'"), tmp_out)
+    assert _document(f"{tmp_out}/file_path=x") == [[c, []] for c in WIDE]
+    assert _document(f"{tmp_out}/file_path=y")[0] == ["NDC", [["0", "3"]]]

@@ -63,8 +63,10 @@ def test_snapshot_csv_round_trip_and_table(spark, sf01, tmp_out):
     ids = sorted(int(r[-1]) for r in body)
     assert ids == list(range(len(body)))
     assert all("E-" not in r[7] and "E-" not in r[9] for r in body)
-    table_rows = spark.table(SN.SNAPSHOT_TABLE).count()
-    assert table_rows == len(body)
+    later = run + dt.timedelta(days=1)
+    SN.latest_snapshot_export(spark, sf01, run_ts=later, out_root=f"{tmp_out}/elsewhere")
+    held = {r["datetime"]: r["count"] for r in spark.table(SN.SNAPSHOT_TABLE).groupBy("datetime").count().collect()}
+    assert held["2024-05-27"] == held["2024-05-28"] == len(body)
     lines = read_text_lines(spark, folder)
     assert lines.where(F.col("line_no") == 1).count() == len(glob.glob(f"{folder}/part-*.csv"))
 
