@@ -11,10 +11,12 @@
    pairs grow with the list, not with its square.
 4. The sketch of the union of two sets, taken from their sketches, estimates their similarity;
    pairs far below the threshold go. The others are verified on the full sets.
-5. Connected components of the verified links are the groups so far. Nearly all members of a
-   list are in one of them. Every member outside its list's largest group is now compared with
-   all members of other groups in that list, so that no pair which could still join two groups
-   is left out; pairs inside a group would change nothing.
+5. Connected components of the verified links are the groups so far. Members of different groups
+   that met in a list may still be linked. Two sets that pass step 4 share so many retained
+   values that one is among the rarest few of both, rare meaning held by few groups. So members
+   are listed once more under their rarest values only, where a common passage brings nobody
+   together, and every member outside its list's largest group is compared with all members of
+   other groups there. Pairs inside a group would change nothing.
 6. Connected components of both kinds of links are the groups of near duplicates.
 
 Joins spread hot lists and hot members over tasks, and no list is held in memory whole.
@@ -22,6 +24,7 @@ Joins spread hot lists and hot members over tasks, and no list is held in memory
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -87,9 +90,31 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["key", "_id", "n"])
 
 
+def _least_common(k: int, percent: int) -> float:
+    """Common values, of ``k`` in a union's sketch, below which a pair is clearly under the threshold."""
+    t = percent / 100
+    return k * (t - 4.5 * (t * (1 - t) / max(k, 1)) ** 0.5)
+
+
+def _values(percent: int):
+    """A row for each retained hash; ``rarest`` is how many of a set's rarest hashes must be looked at."""
+    need = [math.ceil(percent * n / 100) if 100 * n <= percent * K else max(1, math.ceil(_least_common(n, percent))) for n in range(K + 1)]
+    rarest = np.array([n - c + 1 for n, c in enumerate(need)])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = T.buffers(batch.column("sketch"))
+            held = np.diff(offsets) // 8
+            take = pa.array(np.repeat(np.arange(len(held)), held))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(data.view(np.int64)), *(batch.column(c).take(take) for c in ("_id", "n", "label")), pa.array(rarest[held]).take(take)],
+                names=["key", "_id", "n", "label", "rarest"])
+
+    return run
+
+
 def _estimates(percent: int):
     """Keep pairs whose union sketch does not put them clearly below the threshold."""
-    t = percent / 100
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +126,7 @@ def _estimates(percent: int):
                 k = min(K, len(both) - int(twice.sum()))  # distinct values in the union's sketch
                 first = np.flatnonzero(np.append(True, ~twice))[:k]
                 common = int(twice[first[first < len(twice)]].sum())
-                keep.append(common >= k * (t - 4.5 * (t * (1 - t) / max(k, 1)) ** 0.5))
+                keep.append(common >= _least_common(k, percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -153,16 +178,23 @@ def central_pairs(lists: DataFrame, percent: int) -> DataFrame:
             .select(F.col("c._id").alias("a"), F.col("m._id").alias("b")).distinct())
 
 
-def crossing_pairs(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def crossing_pairs(lists: DataFrame, reps: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of list members that ``labels(node, label)`` puts into different groups."""
     grouped = (lists.join(labels.withColumnRenamed("node", "_id"), "_id", "left")
-               .select("key", "_id", "n", F.coalesce("label", "_id").alias("label")))
-    sizes = grouped.groupBy("key", "label").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("key", "main"))
-    inside = materialize(grouped.join(mixed, "key"))
-    outside = inside.where("label <> main").select("key", F.col("_id").alias("o"), F.col("n").alias("o_n"), F.col("label").alias("o_label"))
-    return (inside.join(outside, "key").where((F.col("label") != F.col("o_label")) & _compatible(percent, "n", "o_n"))
+               .select("key", "_id", F.coalesce("label", "_id").alias("label")))
+    mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    met = grouped.join(mixed, "key", "left_semi").select("_id", "label").distinct()
+    held = materialize(reps.join(met, "_id").select("_id", "n", "label", "sketch")
+                       .mapInArrow(_values(percent), "key long, _id long, n long, label long, rarest long"))
+    spread = held.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("groups"))
+    rank = F.row_number().over(Window.partitionBy("_id").orderBy("groups", "key"))
+    rare = materialize(held.join(spread, "key").withColumn("rank", rank).where("rank <= rarest AND groups > 1")
+                       .select("key", "_id", "n", "label"))
+    sizes = rare.groupBy("key", "label").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"))
+    outside = (rare.join(main, "key").where("label <> main")
+               .select("key", F.col("_id").alias("o"), F.col("n").alias("o_n"), F.col("label").alias("o_label")))
+    return (rare.join(outside, "key").where((F.col("label") != F.col("o_label")) & _compatible(percent, "n", "o_n"))
             .select(F.least("_id", "o").alias("a"), F.greatest("_id", "o").alias("b")).distinct())
 
 
@@ -212,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return materialize(_links(pairs, reps, texts, shingle, percent))
 
     central = verified(central_pairs(lists, percent))
-    crossing = verified(crossing_pairs(lists, _groups(central), percent))
+    crossing = verified(crossing_pairs(lists, reps, _groups(central), percent))
     labels = _groups(central.union(crossing))
     placed = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "_id", "_th", F.coalesce("label", "rep").alias("label"))
