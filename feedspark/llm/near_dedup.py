@@ -19,6 +19,9 @@
    other groups there. Pairs inside a group would change nothing.
 6. Connected components of both kinds of links are the groups of near duplicates.
 
+Step 5 costs little where groups are well apart. In a large family of texts that are alike, but
+mostly below the threshold, its pairs grow with the square of the family.
+
 Joins spread hot lists and hot members over tasks, and no list is held in memory whole.
 """
 
