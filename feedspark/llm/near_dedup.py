@@ -1,7 +1,7 @@
 """Near duplicates by bottom-k sketches of one hash function, verified on full shingle sets.
 
 1. Every document's set of word shingles is hashed once; its k least hashes are its sketch.
-   Documents with equal sets form a class, which its least id stands for.
+   Documents with equal sets form a class, which one of them stands for.
 2. Inverted lists: documents that share ``RUN`` neighbouring retained hashes meet in a list.
    Two sets at the threshold share most of their retained values, so they share such a run
    unless a gap falls into every one (a chance below 1 in 100,000), while documents that have
@@ -19,6 +19,9 @@
    other groups there. Pairs inside a group would change nothing.
 6. Connected components of both kinds of links are the groups of near duplicates.
 
+Inside these steps ``_id`` is a hash of a row's doc_id and text, so different texts stay apart even
+if they have no doc_id or share one.
+
 Step 5 costs little where groups are well apart. In a large family of texts that are alike, but
 mostly below the threshold, its pairs grow with the square of the family.
 
@@ -32,7 +35,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
@@ -60,7 +63,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> Iterato
 
 
 def sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """``docs(_id, _th, text)`` -> _id, _th, n (set size), s1 and s2 (hashes of the set), sketch."""
+    """``docs(_id, doc_id, text)`` -> _id, doc_id, n (set size), s1 and s2 (hashes of the set), sketch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,11 +73,11 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                 total = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
                 other = np.array([T.mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("_id").slice(a, b - a), batch.column("_th").slice(a, b - a), pa.array([len(s) for s in sets]),
+                    [batch.column("_id").slice(a, b - a), batch.column("doc_id").slice(a, b - a), pa.array([len(s) for s in sets]),
                      pa.array(total.view(np.int64)), pa.array(other.view(np.int64)), pa.array([s[:K].tobytes() for s in sets], pa.binary())],
-                    names=["_id", "_th", "n", "s1", "s2", "sketch"])
+                    names=["_id", "doc_id", "n", "s1", "s2", "sketch"])
 
-    return docs.select("_id", "_th", "text").mapInArrow(run, "_id long, _th long, n long, s1 long, s2 long, sketch binary")
+    return docs.select("_id", "doc_id", "text").mapInArrow(run, "_id long, doc_id long, n long, s1 long, s2 long, sketch binary")
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +170,7 @@ def shared_lists(members: DataFrame) -> DataFrame:
     return lists.join(lists.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
 
 
-def _compatible(percent: int, a: str, b: str) -> F.Column:
+def _compatible(percent: int, a: str, b: str) -> Column:
     """Sets of these sizes can reach the threshold."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -227,19 +230,20 @@ def _groups(links: DataFrame) -> DataFrame:
     return min_label_components(edges.select("node").distinct(), edges)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs(doc_id, text)`` -> _id, _th, n_shingles, component_id for every row.
+def _row_name() -> Column:
+    """Names a row by its doc_id and text; only copies of one row share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    Documents are linked if their distinct word shingles have ``100 * common >= percent * all``;
-    a component's id is its least doc_id. Texts without words are linked with nothing. Rows that
-    share a doc_id are one node of the components; a row without an id has a null component_id.
-    """
-    rows = docs.select(*T.row_keys(), "text")
+
+def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``docs(doc_id, text)`` -> _id (see ``_row_name``), doc_id, n, component_id, kept for every row."""
+    rows = docs.select(_row_name().alias("_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = materialize(sketches(rows, shingle))
     filled = known.where("n > 0")
-    classes = filled.groupBy("n", "s1", "s2").agg(F.min("_id").alias("rep"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_id")).alias("first")
+    classes = filled.groupBy("n", "s1", "s2").agg(F.min("_id").alias("rep"), first)
     members = materialize(filled.join(classes, ["n", "s1", "s2"]))
-    reps = members.where("_id = rep").dropDuplicates(["_id", "s1"])
+    reps = members.where("_id = rep").dropDuplicates(["_id"])
     lists = materialize(shared_lists(reps))
     texts = packed(rows.select("_id", "text"))
 
@@ -248,21 +252,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     central = verified(central_pairs(lists, percent))
     crossing = verified(crossing_pairs(lists, reps, _groups(central), percent))
-    labels = _groups(central.union(crossing))
-    placed = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "_id", "_th", F.coalesce("label", "rep").alias("label"))
-    return (known.join(placed.dropDuplicates(["_id", "_th"]), ["_id", "_th"], "left")
-            .select("_id", "_th", F.col("n").alias("n_shingles"), F.coalesce("label", "_id").alias("component_id")))
+    labels = _groups(central.union(crossing)).withColumnRenamed("node", "rep")
+    firsts = materialize(labels.join(reps.select("rep", "first"), "rep").groupBy("label").agg(F.min("first").alias("least")))
+    grouped = (members.join(labels.join(firsts, "label").select("rep", "least"), "rep", "left")
+               .withColumn("first", F.coalesce("least", "first")))
+    return (grouped.select("_id", "doc_id", "n", F.col("first.doc_id").alias("component_id"), (F.col("_id") == F.col("first._id")).alias("kept"))
+            .union(known.where("n = 0").select("_id", "doc_id", "n", "doc_id", F.lit(True))))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs(doc_id, text)`` -> _id (the doc_id), n_shingles, component_id, kept for every row.
+
+    Documents are linked if their distinct word shingles have ``100 * common >= percent * all``;
+    a component's id is its least doc_id, or null if no member has one. Texts without words are
+    linked with nothing. One document of each component is kept: the one with the least doc_id.
+    Rows that share both doc_id and text are one document.
+    """
+    return _placed(docs, shingle, percent).select(F.col("doc_id").alias("_id"), F.col("n").alias("n_shingles"), "component_id", "kept")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the least id stays."""
-    groups = near_duplicates(docs, shingle, percent).where("component_id = _id").select("_id", "_th").distinct()
-    return (docs.withColumns(dict(zip(("_id", "_th"), T.row_keys())))
-            .join(groups, ["_id", "_th"], "left_semi").dropDuplicates(["_id"]).select(*docs.columns))
+    kept = _placed(docs, shingle, percent).where("kept").select("_id").distinct()
+    return docs.withColumn("_id", _row_name()).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's component of near duplicates: three-word shingles, similarity 0.85 or more."""
-    out = near_duplicates(T.read_table(spark, tables_dir, "documents"), 3, 85)
-    return out.select(F.col("_id").alias("doc_id"), "n_shingles", "component_id", (F.col("_id") == F.col("component_id")).alias("kept"))
+    return near_duplicates(T.read_table(spark, tables_dir, "documents"), 3, 85).withColumnRenamed("_id", "doc_id")

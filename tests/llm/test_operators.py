@@ -98,6 +98,20 @@ def test_near_duplicates_far_from_central_members(spark):
     assert got == components_by_hand(texts, 5, 80)
 
 
+def test_near_duplicates_without_own_ids(spark):
+    """Made-up texts that have no id or share one: each different text stays, each near copy goes."""
+    rnd = random.Random(3)
+    texts = [" ".join(f"w{rnd.randrange(10**6)}" for _ in range(60)) for _ in range(8)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[4]),
+            (None, texts[5] + " end"), (9, texts[5]), (None, texts[6] + " end"), (None, texts[6]), (8, texts[7]), (7, texts[7] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in near_dedup.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*zip([None] * 3 + [7, 7, 9, None, 7], texts)], key=str)
+    marked = near_dedup.near_duplicates(docs).collect()
+    assert len(marked) == len(rows) and {r.component_id for r in marked if r._id == 8} == {7}
+    assert [r.kept for r in marked if r._id == 8] == [False] and sum(r.kept for r in marked if r._id is None) == 4
+
+
 def test_bpe_equals_whole_text_encoding(docs, texts):
     tokenizer, _ = bpe.load(bpe.word_vocabulary())
     for r in bpe.encoded(docs, bpe.word_vocabulary()).collect():
