@@ -8,8 +8,8 @@ row, with the text alone deciding each row's language for the count.
 
 Long texts do not drown the other evidence: the text counts as at most ``text_weight``
 trigrams. A row without text is judged by the other evidence. Missing values are evidence
-of their own (a page that declares nothing). The trigram model is fitted on at most
-``train_rows`` labelled rows.
+of their own (a page that declares nothing). The trigram model knows every language with
+``min_rows`` labelled rows and is fitted on about ``train_texts`` distinct texts of each.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,32 +50,39 @@ def visible_text(page: str) -> str:
     return html.unescape(_hidden.sub(" ", page))
 
 
-def train(labelled: DataFrame, train_rows: int = 4_000, min_rows: int = 5) -> Model:
-    """``labelled(text, lang)`` -> trigram model of the languages with at least ``min_rows`` rows in the sample."""
+def training_texts(labelled: DataFrame, train_texts: int, min_rows: int) -> DataFrame:
+    """``labelled(text, lang)`` -> lang, text: all distinct texts of a language, or about ``train_texts`` of them by hash."""
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    texts = rows.groupBy("lang", "hash").agg(F.count("*").alias("copies"))
+    sizes = texts.groupBy("lang").agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_texts")).where(F.col("n_rows") >= min_rows)
+    place = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(sizes), "lang").where(place * F.col("n_texts") < train_texts).select("lang", "text").distinct()
+
+
+def train(labelled: DataFrame, train_texts: int = 4_000, min_rows: int = 5) -> Model:
+    """``labelled(text, lang)`` -> trigram model of the languages with at least ``min_rows`` rows; there may be none."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             data, offsets = T.buffers(batch.column("text"))
             for k, lang in enumerate(batch.column("lang").to_pylist()):
-                own = sums.setdefault(lang, np.zeros(GRAMS + 1, np.int64))
-                own[:GRAMS] += np.bincount(trigrams(data[offsets[k]: offsets[k + 1]]), minlength=GRAMS)
-                own[GRAMS] += 1  # rows
+                own = sums.setdefault(lang, np.zeros(GRAMS, np.int64))
+                own += np.bincount(trigrams(data[offsets[k]: offsets[k + 1]]), minlength=GRAMS)
         for lang, own in sums.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(own[at])],
                                              names=["lang", "gram", "n"])
 
-    sample = (labelled.where("text is not null and lang is not null").select("lang", "text")
-              .orderBy(F.xxhash64("text", "lang")).limit(train_rows))
-    found: dict[str, np.ndarray] = {}
-    for r in sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
-            F.sum("n").alias("n")).collect():  # at most GRAMS counts a language
-        found.setdefault(r["lang"], np.zeros(GRAMS + 1))[r["gram"]] = r["n"]
-    languages = sorted(x for x, own in found.items() if own[GRAMS] >= min_rows)
-    if not languages:
-        raise ValueError("no language has enough labelled rows")
-    counts = np.stack([found[x][:GRAMS] for x in languages], axis=1) + 0.5
+    sample = training_texts(labelled, train_texts, min_rows)
+    found = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
+        F.sum("n").alias("n")).toArrow()  # at most GRAMS counts a language
+    languages = sorted(found.column("lang").unique().to_pylist())
+    counts = np.zeros((GRAMS, len(languages)))
+    which = pc.index_in(found.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    counts[found.column("gram").to_numpy(), which] = found.column("n").to_numpy()
+    # Unseen trigrams are as unlikely in every language, so one with few texts does not attract what no language knows.
+    counts += 0.5 * counts.sum(axis=0) / counts.sum(axis=0).max(initial=1)
     return Model(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
@@ -91,12 +99,14 @@ def text_evidence(rows: DataFrame, model: Model, text_weight: float, markup: boo
                 if markup:
                     part = pa.array([visible_text(t or "") for t in part.to_pylist()], pa.large_string())
                 data, offsets = T.buffers(part)
-                sums = np.zeros((len(data) + 1, len(model.languages)))
                 grams = trigrams(data)
-                np.cumsum(model.log_likelihood[grams], axis=0, dtype=np.float64, out=sums[1: len(grams) + 1])
                 first, last = offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])
                 n = last - first
-                ll = (sums[last] - sums[first]) * (np.minimum(n, text_weight) / np.maximum(n, 1))[:, None]
+                ll = np.zeros((len(n), len(model.languages)))
+                sums = np.zeros(len(data) + 1)
+                for k in range(len(model.languages)):  # one at a time: memory does not grow with their number
+                    np.cumsum(model.log_likelihood[:, k][grams], dtype=np.float64, out=sums[1: len(grams) + 1])
+                    ll[:, k] = (sums[last] - sums[first]) * (np.minimum(n, text_weight) / np.maximum(n, 1))
                 letters = T.per_row(((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 0xC3), offsets)
                 ends = np.arange(len(n) + 1, dtype=np.int32) * len(model.languages)
                 yield pa.RecordBatch.from_arrays(
@@ -121,8 +131,14 @@ def _smooth(own: str, parent: Column, strength: float) -> Column:
 
 
 def identify(rows: DataFrame, model: Model, markup: bool = False, text_weight: float = 60.0, strength: float = 5.0) -> DataFrame:
-    """``rows(key, text, declared, suffix, domain, host)`` -> key, language, probability, text_language, n_letters."""
+    """``rows(key, text, declared, suffix, domain, host)`` -> key, language, probability, text_language, n_letters.
+
+    Without a known language, all but the key and the letters are null.
+    """
     size = len(model.languages)
+    if not size:
+        return text_evidence(rows.select("key", "text"), model, text_weight, markup).selectExpr(
+            "key", "cast(null as string) language", "cast(null as double) probability", "cast(null as string) text_language", "n_letters")
     names = F.array(*(F.lit(x) for x in model.languages))
     best = lambda c: F.array_position(c, F.array_max(c)).cast("int") - 1
     seen = text_evidence(rows, model, text_weight, markup)
@@ -168,8 +184,12 @@ def document_rows(docs: DataFrame) -> DataFrame:
 
 
 def known_language_documents(docs: DataFrame, model: Model, min_probability: float = 0.5) -> DataFrame:
-    """The documents in one of the model's languages; those without letters or with no clear language go."""
-    kept = identify(document_rows(docs), model).where((F.col("n_letters") > 0) & (F.col("probability") >= min_probability))
+    """The documents in one of the model's languages; those without letters or with no clear language go.
+
+    A model without languages cannot judge any, so all documents with letters stay.
+    """
+    clear = F.col("probability") >= min_probability if model.languages else F.lit(True)
+    kept = identify(document_rows(docs), model).where((F.col("n_letters") > 0) & clear)
     return (docs.withColumns(dict(zip(("_id", "_th"), T.row_keys())))
             .join(kept.select("key.*").distinct(), ["_id", "_th"], "left_semi").select(*docs.columns))
 

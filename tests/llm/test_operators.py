@@ -162,6 +162,37 @@ def test_language_evidence(spark):
     assert {r.doc_id for r in language.known_language_documents(docs, model).collect()} == set(range(40))
 
 
+def made_up_texts(words, n, seed):
+    rnd = random.Random(seed)
+    return [" ".join(rnd.choices(words.split(), k=40)) for _ in range(n)]
+
+
+ENGLISH = "the and with from people house water because there would about which their other think never school morning between again"
+GERMAN = "der und nicht auch werden haus wasser weil zwischen wieder schule morgen niemals andere denken welche durch über können müssen"
+DANISH = "og ikke også blive hus vand fordi mellem igen skole morgen aldrig andre tænke hvilken gennem kunne skulle være efter"
+
+
+def test_rare_languages_are_known(spark):
+    """Made-up texts: a language with few of many rows, next to a large group of copies."""
+    rows = [(t, "en") for t in made_up_texts(ENGLISH, 300, 1)] + [(made_up_texts(ENGLISH, 1, 2)[0], "en")] * 3000
+    rows += [(t, "da") for t in made_up_texts(DANISH, 6, 3)] + [("alone", "xx")]
+    docs = spark.createDataFrame([(i, *r, "h") for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    model = language.train(docs, train_texts=100)
+    assert model.languages == ["da", "en"]
+    sizes = {r.lang: r["count"] for r in language.training_texts(docs, 100, 5).groupBy("lang").count().collect()}
+    assert sizes["da"] == 6 and 50 < sizes["en"] < 150
+    got = language.identify(language.document_rows(docs), model).where("language = 'da'").collect()
+    assert {r.key._id for r in got} >= set(range(3300, 3306))
+
+
+def test_no_labelled_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "h"), (2, "12", None, "h")], "doc_id long, text string, lang string, source string")
+    for rows, kept in ((docs, [1]), (docs.where("doc_id > 2"), [])):
+        model = language.train(rows)
+        assert model.languages == [] and [r.doc_id for r in language.known_language_documents(rows, model).collect()] == kept
+        assert all(r.language is None for r in language.identify(language.document_rows(rows), model).collect())
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     for run in (suffix_dedup.without_repeats, recompression.without_earlier_passages, near_dedup.near_duplicates,
