@@ -185,6 +185,22 @@ def test_rare_languages_are_known(spark):
     assert {r.key._id for r in got} >= set(range(3300, 3306))
 
 
+def test_texts_in_other_languages(spark):
+    """Made-up texts in two known languages and in a mixture of them stay; sentences in others and random letters go."""
+    rnd = random.Random(4)
+    known = [(t, "en") for t in made_up_texts(ENGLISH, 60, 5)] + [(t, "de") for t in made_up_texts(GERMAN, 60, 6)]
+    known.append((" ".join(a + " " + b for a, b in zip(ENGLISH.split(), GERMAN.split())), "en"))
+    other = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+             "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+             "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=200))]
+    rows = [(i, t, lang, "h") for i, (t, lang) in enumerate([*known, *((t, None) for t in other)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = language.known_language_documents(docs, language.train(docs))
+    assert {r.doc_id for r in kept.collect()} == set(range(len(known)))
+
+
 def test_no_labelled_language(spark):
     docs = spark.createDataFrame([(1, "some text", None, "h"), (2, "12", None, "h")], "doc_id long, text string, lang string, source string")
     for rows, kept in ((docs, [1]), (docs.where("doc_id > 2"), [])):
