@@ -226,7 +226,7 @@ def identify(rows: DataFrame, model: Model, markup: bool = False, text_weight: f
 def page_rows(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` as evidence: declared language, address suffix, domain and host."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    declared = F.lower(F.regexp_extract(F.substring(F.coalesce("html", F.lit("")), 1, 4096),
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")),
                                         r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", 1))
     return pages.select(F.col("page_id").alias("key"), F.col("html").alias("text"), declared.alias("declared"), host.alias("host"),
                         F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),

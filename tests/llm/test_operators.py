@@ -201,6 +201,11 @@ def test_texts_in_other_languages(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(known)))
 
 
+def test_declared_language_after_a_long_comment(spark):
+    page = "<!-- " + "note " * 2_000 + '--><html lang="de"><body>ja</body></html>'
+    assert language.page_rows(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")).first().declared == "de"
+
+
 def test_no_labelled_language(spark):
     docs = spark.createDataFrame([(1, "some text", None, "h"), (2, "12", None, "h")], "doc_id long, text string, lang string, source string")
     for rows, kept in ((docs, [1]), (docs.where("doc_id > 2"), [])):
