@@ -1,7 +1,8 @@
 """Benchmark decontamination: SimHash windows of item size, checked by weighted shingles.
 
 Every benchmark item gets a 64-bit SimHash of its words, and so does every window of item
-size in every whole document. Items of similar length share one window size. A window is a
+size in every whole document. Items of similar length share one window size; a long item has
+several consecutive windows, each of which leads to the whole item around it. A window is a
 candidate for an item if their fingerprints differ in at most ``radius`` bits. A multi-index
 finds all of these: the fingerprint is cut into four blocks of 16 bits, and of two
 fingerprints within the radius at least one block differs in at most ``radius // 4`` bits, so
@@ -78,17 +79,18 @@ class Items:
             if len(hashes):
                 found.append((len(hashes), item, hashes, self.weights(hashes, ends - starts)))
         found.sort(key=lambda x: x[0])
-        #: size of windows -> (items, fingerprints, block table)
+        # Counts are kept modulo 256, so a long item is searched by all its parts of ``longest`` words, the last one at its end.
+        pieces = [(min(x[0], longest), at, x) for x in found for at in sorted({*range(0, x[0] - longest, longest), max(x[0] - longest, 0)})]
+        #: size of windows -> ((first word in the item, item), fingerprints, block table)
         self.groups: list[tuple[int, list, np.ndarray, np.ndarray]] = []
         self.shingles = np.array(sorted({h for x in found for h in x[3]}), np.uint64)
         self.low = np.zeros(1 << 16, bool)  # low bits of these hashes, to pass over most others quickly
         self.low[self.shingles & np.uint64(0xFFFF)] = True
-        while found:
-            # A long item is found by its first words, as counts are kept modulo 256.
-            size = min(found[0][0], longest)
-            group = [x for x in found if min(x[0], longest) <= size * 1.1]
-            found = found[len(group):]
-            marks = np.array([simhash(_bits(x[2][:size]).sum(axis=0)[None], size)[0] for x in group], np.uint64)
+        while pieces:
+            size = pieces[0][0]
+            group = [(at, x) for n, at, x in pieces if n <= size * 1.1]
+            pieces = pieces[len(group):]
+            marks = np.array([simhash(_bits(x[2][at: at + size]).sum(axis=0)[None], size)[0] for at, x in group], np.uint64)
             table = np.zeros((BLOCKS, 1 << 16), bool)
             for mark in marks:
                 for k in range(BLOCKS):
@@ -104,8 +106,8 @@ class Items:
             out[h] += w
         return out
 
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
-        """(first word, window size, item) for fingerprints within the radius."""
+    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, tuple]]:
+        """(first word of the window, its size, its place in the item, item) for fingerprints within the radius."""
         sums = running_bits(hashes)
         # A similar window has a shingle of some item: the first and cheapest part of the exact comparison.
         known = np.zeros(len(hashes) + 1, np.int64)
@@ -124,9 +126,9 @@ class Items:
             at = np.flatnonzero(near)
             if size >= self.shingle:
                 at = at[known[at + size - self.shingle + 1] > known[np.maximum(at - size // 16, 0)]]
-            for mark, item in zip(marks, group):
+            for mark, (place, item) in zip(marks, group):
                 for k in at[np.bitwise_count(prints[at] ^ mark) <= self.radius].tolist():
-                    yield k, size, item
+                    yield k, size, place, item
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -150,10 +152,11 @@ def contaminated(docs: DataFrame, items: list[tuple[object, str]], threshold: fl
                 lengths = ends - starts
                 best: dict[tuple, tuple] = {}
                 tried: set[tuple] = set()
-                for k, _, (size, item, _, weights) in index.candidates(hashes):
-                    row = int(np.searchsorted(rows, k, "right")) - 1
+                for k, width, place, (size, item, _, weights) in index.candidates(hashes):
+                    # A shortened item at the edge of a text is found by a window that reaches into the next one.
+                    row = int(np.searchsorted(rows, k + width // 2, "right")) - 1
                     # The item may begin a little before or after the best fingerprint.
-                    for first in {k, max(k - size // 16, int(rows[row]))}:
+                    for first in {max(k - place, int(rows[row])), max(k - place - size // 16, int(rows[row]))}:
                         last = min(first + size, int(rows[row + 1]))
                         if last <= first or (first, item) in tried:
                             continue

@@ -136,6 +136,17 @@ def test_leaks_are_found_in_place(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in got} >= {(3, 1)} and all(r.item_id == 1 for r in got)
 
 
+def test_long_items_without_their_opening(spark):
+    """Made-up items of 700 and 1,000 words, leaked without or with another opening."""
+    rnd = random.Random(8)
+    items = [[f"w{rnd.randrange(10**6)}" for _ in range(n)] for n in (700, 1_000)]
+    other = [f"w{rnd.randrange(10**6)}" for _ in range(300)]
+    rows = [(1, items[0][60:] + other), (2, other + items[1][90:]), (3, other[:80] + items[1][80:] + other), (4, other * 4)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()} == {(1, 0), (2, 1), (3, 1)}
+
+
 def test_chats_keep_maximal_conversations(spark):
     turns = ["hello", "hi", "how?", "so"]
     rows = [(c, k, "user", turns[k]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for k in range(n)]
