@@ -158,14 +158,15 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def open_texts(docs: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    """Rows that ``cut(text, regions)`` makes of the documents with open regions."""
+    """Rows that ``cut(_id, _th, text, regions)`` makes of the documents with open regions; these have all other columns of ``spans``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, h, text, wanted in zip(*(batch.column(c) for c in ("_id", "_th", "packed", "wanted"))):
                 yield from cut(i.as_py(), h.as_py(), T.unpack(text.as_py()), wanted.as_py())
 
-    wanted = spans.where("open").groupBy("_id", "_th").agg(F.collect_list(F.struct("key", "start", "end", "at")).alias("wanted"))
+    columns = [c for c in spans.columns if c not in ("_id", "_th", "open")]
+    wanted = spans.where("open").groupBy("_id", "_th").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
     return packed(docs).join(wanted, ["_id", "_th"]).mapInArrow(run, schema)
 
 

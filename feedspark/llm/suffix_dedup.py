@@ -10,10 +10,16 @@ are scanned with a stack, which gives the tree of common-prefix intervals. Each
 all occurrences of one string to the right of the anchor, not only neighbours. Its members are
 then told apart by what stands to their left: those that share a long enough left extension form
 a maximal repeat, and every occurrence is covered as far as its own longest match reaches.
+
+A short line that many texts share can give an anchor many different surroundings. Those of such
+an anchor are not compared all at once: a match of ``length`` bytes reaches far to the left of the
+anchor, far to the right, or some way to both, so regions are listed by the text they have there
+(see ``reaches``), and every two that match meet in a list.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +32,7 @@ from feedspark.llm import text as T
 from feedspark.session import materialize
 
 GRAM = 32  # bytes hashed at an anchor
+REACHES = 4  # lists that a region of a common anchor can be in
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -117,15 +124,41 @@ def _left_extensions(members: list[int], lefts: list[bytes], prefix: int, length
         yield prefix, group
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs(_id, _th, text)`` -> _id, _th, start, end of bytes covered by repeated strings."""
-    found = materialize(R.matches(R.regions(docs, anchor_regions(length), False), False))
+def reaches(length: int) -> list[tuple[int, int]]:
+    """(bytes before the anchor, bytes from it on): every match of ``length`` bytes that holds an anchor has one of these."""
+    most = length - min(GRAM, length)  # bytes before the anchor
+    lefts = sorted({k * (most + 1) // REACHES for k in range(REACHES)})
+    return [(left, length - after + 1) for left, after in zip(lefts, [*lefts[1:], most + 1])]
+
+
+def surroundings(docs: DataFrame, found: DataFrame, length: int, common_from: int) -> DataFrame:
+    """The text around the anchors of open regions -> key, _id, _th, anchor, left (backwards), right.
+
+    Regions can only match under equal keys. An anchor with ``common_from`` regions or more has several keys.
+    """
 
     def cut(i: int, h: int, text: bytes, wanted: list[dict]) -> Iterator[pa.RecordBatch]:
-        rows = [(w["key"], i, h, w["start"] + w["at"], text[w["start"]: w["start"] + w["at"]][::-1], text[w["start"] + w["at"]: w["end"]])
-                for w in wanted]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()] * 2)],
-                                         names=["key", "_id", "_th", "anchor", "left", "right"])
+        rows = []
+        for w in wanted:
+            start, anchor, end, keys = w["start"], w["start"] + w["at"], w["end"], [w["key"]]
+            if w["common"]:
+                keys = [int.from_bytes(hashlib.blake2b(b"%d %d " % (w["key"], left) + text[anchor - left: anchor + right], digest_size=8).digest(),
+                                       "little", signed=True)
+                        for left, right in reaches(length) if anchor - left >= start and anchor + right <= end]
+            rows += [(key, i, h, anchor, text[start:anchor][::-1], text[anchor:end]) for key in keys]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()] * 2)],
+                                             names=["key", "_id", "_th", "anchor", "left", "right"])
+
+    regions = found.where("open")
+    common = regions.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= common_from).select("key", F.lit(True).alias("common"))
+    marked = regions.join(common, "key", "left").fillna(False, ["common"])
+    return R.open_texts(docs, marked, cut, "key long, _id long, _th long, anchor long, left binary, right binary")
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, common_from: int = 1_000) -> DataFrame:
+    """``docs(_id, _th, text)`` -> _id, _th, start, end of bytes covered by repeated strings."""
+    found = materialize(R.matches(R.regions(docs, anchor_regions(length), False), False))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in R.whole_keys(batches):
@@ -142,7 +175,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["_id", "_th", "start", "end"])
 
-    edges = R.open_texts(docs, found, cut, "key long, _id long, _th long, anchor long, left binary, right binary")
+    edges = surroundings(docs, found, length, common_from)
     detail = edges.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "_id long, _th long, start long, end long")
     return found.where("not open").select("_id", "_th", "start", "end").union(detail)
 

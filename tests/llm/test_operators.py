@@ -8,7 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedspark.llm import bpe, chat, decontaminate, language, near_dedup, quality, recompression, sharding, suffix_dedup
+from feedspark.llm import bpe, chat, decontaminate, language, near_dedup, quality, recompression, repeats, sharding, suffix_dedup
+from feedspark.llm import text as T
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -47,6 +48,24 @@ def test_repeated_strings(docs, texts):
         assert got[i] == bytes(b for p, b in enumerate(t) if p not in gone), i
 
 
+def test_common_anchors_are_compared_in_parts(spark, docs, texts):
+    """The parts find what the whole finds; of made-up texts that share one short line, hardly any meet."""
+    rows = docs.select(*T.row_keys(), "text")
+
+    def covered(spans):
+        return {(r._id, p) for r in spans.collect() for p in range(r.start, r.end)}
+
+    assert covered(suffix_dedup.repeated_spans(rows, common_from=2)) == covered(suffix_dedup.repeated_spans(rows, common_from=10**9)) != set()
+    rnd = random.Random(9)
+    line = "".join(rnd.choices("abcdefgh ", k=80))
+    own = lambda: "".join(rnd.choices("abcdefgh ", k=300))
+    shared = spark.createDataFrame([(i, i, own() + line + own()) for i in range(200)], "_id long, _th long, text string")
+    found = repeats.matches(repeats.regions(shared, suffix_dedup.anchor_regions(200), False), False)
+    assert found.where("open").groupBy("key").count().agg(F.max("count")).first()[0] > 100
+    sizes = suffix_dedup.surroundings(shared, found, 200, 50).groupBy("key").count()
+    assert sizes.agg(F.max("count")).first()[0] < 50
+
+
 def test_earlier_passages(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     first: dict[tuple, int] = {}
