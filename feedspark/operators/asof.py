@@ -11,7 +11,7 @@ order buckets of about ``bucket_rows`` rows each:
    value into later buckets;
 4. the carried value fills rows whose own bucket had nothing earlier.
 
-Bucket bounds come from one tiny aggregate (min, max, count of ``order``). A caller
+Bucket bounds come from one aggregation (approximate quantiles of ``order``). A caller
 that runs several carries over the same timeline computes the bucket column once
 with ``order_buckets`` on the narrowest table that holds every ``order`` value
 (for instance the raw log) and passes it as ``buckets``.
@@ -31,19 +31,18 @@ LONG_MIN = -(2**63)
 
 
 def order_buckets(df: DataFrame, order: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """Equal-width buckets over the range of ``order`` (a bigint), about ``bucket_rows`` rows each.
+    """Buckets of about ``bucket_rows`` rows each, between quantiles of ``order`` (a bigint).
 
+    Quantiles follow the rows, so a few outlying values don't put all others into one bucket.
     Rows ordered at the smallest bigint (a "before everything" marker) go to bucket 0.
     """
-    regular = F.when(F.col(order) > F.lit(LONG_MIN), F.col(order))
-    stats = df.agg(F.min(regular).alias("lo"), F.max(regular).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
+    regular = df.where(F.col(order) > F.lit(LONG_MIN))
+    buckets = math.ceil(regular.count() / bucket_rows)
+    if buckets < 2:
         return F.lit(0).cast("bigint")
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    buckets = max(1, math.ceil(stats["n"] / bucket_rows))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    offset = F.col(order).cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
-    return F.greatest(F.floor(offset / F.lit(width)), F.lit(0)).cast("bigint")
+    shares = [k / buckets for k in range(1, buckets)]
+    bounds = regular.agg(F.percentile_approx(order, shares, 10 * buckets).alias("b")).first()["b"]
+    return F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda b: b < F.col(order))).cast("bigint")
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
@@ -64,3 +63,16 @@ def carry_forward(df: DataFrame, keys: list[str], order: str, value: str, out: s
     carry = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     joined = b.join(carry, [*keys, "_bucket"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop("_bucket", "_in", "_carry")
+
+
+def running_total(df: DataFrame, order: str, value: str, out: str, buckets: Column) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over all rows with a smaller ``order``, which is unique.
+
+    Each bucket sums its own rows; one total per bucket is carried into the later ones.
+    """
+    b = df.withColumn("_bucket", buckets)
+    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    totals = b.groupBy("_bucket").agg(F.sum(value).alias("_sum")).select("_bucket", F.sum("_sum").over(earlier).alias("_carry"))
+    both = F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    return b.join(totals, "_bucket").withColumn(out, both).drop("_bucket", "_carry")

@@ -18,6 +18,8 @@ same result in any order, which the streaming job relies on for late rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,37 @@ def empty_attrs() -> Column:
 def parse_item(text: Column) -> Column:
     """JSON object text -> map<string, variant>; null unless the whole text is one JSON object.
 
-    Inside brackets, text after the object makes the array malformed or longer than one.
-    Of members with equal names the last counts.
+    The text becomes the first of two members, and the second is named by the text's own hash. Only
+    if the text is one whole value are these two found: text after the object ends the outer one
+    early, or adds members. Of members with equal names the last counts.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ATTRS}>", {"allowSingleQuotes": "false"})
-    item = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
-    names = F.map_keys(item)
-    last = F.filter(F.map_entries(item), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), item).otherwise(F.map_from_entries(last))
+    end = F.md5(text)
+    outer = F.from_json(F.concat(F.lit('{"x":'), text, F.lit(',"'), end, F.lit('":{}}')), f"map<string,{ATTRS}>",
+                        {"allowSingleQuotes": "false"})
+
+    def unique(item: Column) -> Column:
+        names = F.map_keys(item)
+        last = F.filter(F.map_entries(item), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), item).otherwise(F.map_from_entries(last))
+
+    whole = _once(outer, lambda m: F.when(F.map_keys(m) == F.array(F.lit("x"), end), F.get(F.map_values(m), F.lit(0))))
+    return _once(whole, lambda item: F.when(item.isNotNull(), unique(item)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def without_key(m: Column) -> Column:
     return F.map_filter(m, lambda k, v: k != F.lit(KEY))
 
 
+def overlay(attrs: Column, newer: Column) -> Column:
+    """Attributes with those of ``newer`` set or replaced."""
+    return F.map_concat(F.map_filter(attrs, lambda k, v: ~F.array_contains(F.map_keys(newer), k)), newer)
+
+
 def is_json_string(v: Column) -> Column:
     return v.isNotNull() & (F.schema_of_variant(v) == F.lit("STRING"))
 

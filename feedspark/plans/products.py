@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.operators import keyed as K
-from feedspark.operators.asof import carry_forward, order_buckets
-from feedspark.session import fresh_path
+from feedspark.operators.asof import carry_forward, order_buckets, running_total
+from feedspark.session import fresh_path, materialize
 from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import table
 
@@ -110,35 +110,40 @@ def request_routing(spark: SparkSession, root: str) -> DataFrame:
                     F.to_json("_update_value").alias("update_value"), "body_ok")
 
 
-def _seq_buckets(spark: SparkSession, root: str) -> Column:
-    """Timeline buckets sized on the request log's own ``seq`` column (one narrow scan)."""
-    log = requests(spark, root).select(F.col("seq").cast("bigint").alias("seq"))
-    return order_buckets(log, "seq")
+def _timeline(classified: DataFrame, base: DataFrame) -> DataFrame:
+    """Everything that concerns an item: stored items as early puts, valid changes and gets with an id.
 
+    One row per event: productId, seq, op, attrs, pkey, pvalue, request (false for stored items).
+    """
+    gets = classified.where((F.col("route") == "get") & F.col(KEY).isNotNull())
+    gets = gets.select(KEY, F.col("seq").cast("bigint").alias("seq"), F.lit("get").alias("op"))
+    return (K.base_changes(base).withColumn("request", F.lit(False))
+            .unionByName(K.changes(classified).unionByName(gets, allowMissingColumns=True).withColumn("request", F.lit(True))))
 
-def _existence_before(classified: DataFrame, base: DataFrame, buckets: Column | None = None) -> DataFrame:
-    """For each get with an id: did the item exist just before its seq?"""
-    ch = K.changes(classified)
-    events = (base.select(KEY, F.lit(K.BEFORE_ALL).cast("bigint").alias("seq"), F.lit(True).alias("exists"))
-              .unionByName(ch.select(KEY, "seq", (F.col("op") != "delete").alias("exists")))
-              .withColumn("_q", F.lit(False)))
-    gets = (classified.where((F.col("route") == "get") & F.col(KEY).isNotNull())
-            .select(KEY, F.col("seq").cast("bigint"), F.lit(None).cast("boolean").alias("exists"),
-                    F.lit(True).alias("_q")))
-    timeline = carry_forward(events.unionByName(gets), [KEY], "seq", "exists", "_before", buckets=buckets)
-    return timeline.where("_q").select("seq", F.coalesce(F.col("_before"), F.lit(False)).alias("found"))
 
+def _existence_before(timeline: DataFrame, buckets: Column) -> DataFrame:
+    """``seq, op, found`` of every request on a product: did the item exist just before?"""
+    known = timeline.select(KEY, "seq", "op", "request", F.when(F.col("op") != "get", F.col("op") != "delete").alias("exists"))
+    known = carry_forward(known, [KEY], "seq", "exists", "_before", buckets=buckets)
+    return known.where("request").select("seq", "op", F.coalesce("_before", F.lit(False)).alias("found"))
 
-def outcomes(spark: SparkSession, root: str) -> DataFrame:
-    c = K.classify(requests(spark, root))
-    found = _existence_before(c, store(spark, root), _seq_buckets(spark, root))
-    j = c.join(found, "seq", "left")
+
+def _status() -> Column:
     status = (F.when(F.col("route") == "not_found", 404)
               .when(F.col("route").isin("health", "scan"), 200)
               .when(F.col("route") == "get",
                     F.when(F.col(KEY).isNull(), 400).when(F.col("found"), 200).otherwise(404))
               .otherwise(F.when(F.col("valid"), 200).otherwise(400)))
-    return j.select(F.col("seq").cast("bigint"), "route", KEY, status.cast("int").alias("statusCode"))
+    return status.cast("int").alias("statusCode")
+
+
+def outcomes(spark: SparkSession, root: str) -> DataFrame:
+    c = materialize(K.classify(requests(spark, root)).select("seq", "route", KEY, "valid", "update_key"))
+    keys = items(spark, root).select(KEY, F.lit(K.BEFORE_ALL).alias("seq"), F.lit("put").alias("op"), F.lit(False).alias("request"))
+    named = c.where(F.col(KEY).isNotNull() & (F.col("valid") | (F.col("route") == "get")))
+    timeline = keys.unionByName(named.select(KEY, "seq", F.col("route").alias("op"), F.lit(True).alias("request")))
+    found = _existence_before(timeline, order_buckets(c, "seq")).where("op = 'get'").select("seq", "found")
+    return c.join(found, "seq", "left").select(F.col("seq").cast("bigint"), "route", KEY, _status())
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -162,48 +167,70 @@ def top_requested_products(spark: SparkSession, root: str, k: int = 10) -> DataF
     return top.select(F.row_number().over(w).cast("int").alias("rank"), KEY, "requests")
 
 
+def items_before(timeline: DataFrame, wanted: Column, buckets: Column) -> DataFrame:
+    """The item just before each ``wanted`` request of a ``_timeline``: its columns, ``existed`` and ``before`` (attributes).
+
+    Since the last whole write of an item (a put or delete) only patches touched it. So an item is that
+    write's attributes, overlaid with the last patch of each attribute patched since. Only these few
+    attributes are followed along the timeline, and hot keys are split over its buckets.
+    """
+    whole = F.when(F.col("op").isin("put", "delete"), F.col("seq"))
+    rows = carry_forward(timeline.withColumn("_whole", whole), [KEY], "seq", "_whole", "_since", buckets=buckets)
+    rows = materialize(rows.withColumn("_since", F.coalesce("_since", F.lit(2**63 - 1))).withColumn("_wanted", F.col("request") & wanted))
+    patches = rows.where("op = 'patch'")
+    names = patches.select(KEY, "_since", F.col("pkey").alias("_name")).distinct()
+    value = F.when((F.col("op") == "patch") & (F.col("pkey") == F.col("_name")), F.struct("pvalue"))
+    asked = rows.where("_wanted").join(names, [KEY, "_since"]).select(KEY, "_since", "_name", "seq", "_wanted", value.alias("_v"))
+    others = patches.where("NOT _wanted").select(KEY, "_since", F.col("pkey").alias("_name"), "seq", "_wanted", F.struct("pvalue").alias("_v"))
+    followed = carry_forward(asked.unionByName(others), [KEY, "_since", "_name"], "seq", "_v", "_last", buckets=buckets)
+    patched = (followed.where(F.col("_wanted") & F.col("_last").isNotNull()).groupBy("seq")
+               .agg(F.map_from_entries(F.collect_list(F.struct("_name", "_last.pvalue"))).alias("_patched")))
+    written = rows.where("op = 'put'").select(KEY, F.col("seq").alias("_since"), F.col("attrs").alias("_written"))
+    found = rows.where("_wanted").join(written, [KEY, "_since"], "left").join(patched, "seq", "left")
+    before = K.overlay(F.coalesce("_written", K.empty_attrs()), F.coalesce("_patched", K.empty_attrs()))
+    return (found.withColumn("existed", F.col("_written").isNotNull() | F.col("_patched").isNotNull())
+            .withColumn("before", before).select(*timeline.columns, "existed", "before"))
+
+
 def product_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every effective put, patch and delete with the item just before and just after it.
+    """Every effective put, patch and delete with the item just before and just after it."""
+    c = materialize(K.classify(requests(spark, root)))
+    seen = items_before(_timeline(c, store(spark, root)), F.col("op") != "get", order_buckets(c, "seq"))
+    after = F.when(F.col("op") == "put", F.col("attrs")).when(
+        F.col("op") == "patch", K.overlay(F.col("before"), F.create_map("pkey", "pvalue")))
+    return seen.select("seq", KEY, "op", F.when(F.col("existed"), K.item_json(F.col(KEY), F.col("before"))).alias("before"),
+                       F.when(after.isNotNull(), K.item_json(F.col(KEY), after)).alias("after"))
 
-    Each change is paired with the attributes its key ever had; an attribute's
-    value at a change is the last event that touched it (a put sets or removes it,
-    a delete removes it, a patch of that attribute sets it), carried forward along
-    the (key, attribute) timeline without sending a hot key to one task.
+
+def request_reply_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON reply body of every request, as the replayed store answers it.
+
+    A scan's reply would be the whole store, so it has no body here but the number of items
+    in the store at that moment: the running total of items that appear and disappear.
     """
-    c = K.classify(requests(spark, root))
-    ch = K.changes(c)
-    base = K.base_changes(store(spark, root))
-    events = base.withColumn("_base", F.lit(True)).unionByName(ch.withColumn("_base", F.lit(False)))
-
-    buckets = _seq_buckets(spark, root)
-    exists = events.select(KEY, "seq", "_base", (F.col("op") != "delete").alias("ex"))
-    exists = carry_forward(exists, [KEY], "seq", "ex", "ex_before", buckets=buckets).where(~F.col("_base")).select(
-        "seq", F.coalesce("ex_before", F.lit(False)).alias("existed"))
-
-    names = (events.select(KEY, F.explode(F.map_keys(F.coalesce("attrs", K.empty_attrs()))).alias("attribute"))
-             .unionByName(events.where(F.col("op") == "patch").select(KEY, F.col("pkey").alias("attribute")))
-             .distinct())
-    pairs = events.join(names, KEY, "left")
-    a = F.col("attribute")
-    eff_t = "struct<present:boolean,v:variant>"
-    put_eff = F.struct(F.coalesce(F.array_contains(F.map_keys("attrs"), a), F.lit(False)).alias("present"),
-                       F.try_element_at("attrs", a).alias("v"))
-    eff = (F.when(a.isNull(), F.lit(None).cast(eff_t))
-           .when(F.col("op") == "put", put_eff)
-           .when(F.col("op") == "delete", F.struct(F.lit(False).alias("present"), F.lit(None).cast("variant").alias("v")))
-           .when(F.col("pkey") == a, F.struct(F.lit(True).alias("present"), F.col("pvalue").alias("v"))))
-    pairs = pairs.select(KEY, "attribute", "seq", "op", "_base", eff.alias("eff"))
-    pairs = carry_forward(pairs, [KEY, "attribute"], "seq", "eff", "prev", buckets=buckets)
-    pairs = pairs.where(~F.col("_base"))
-
-    def entry(e):
-        return F.when(e["present"], F.struct(F.col("attribute").alias("k"), e["v"].alias("v")))
-
-    after_eff = F.coalesce(F.col("eff"), F.col("prev"))
-    per = pairs.groupBy("seq", KEY, "op").agg(
-        F.map_from_entries(F.collect_list(entry(F.col("prev")))).alias("before_m"),
-        F.map_from_entries(F.collect_list(entry(after_eff))).alias("after_m"))
-    per = per.join(exists, "seq")
-    before = F.when(F.col("existed"), K.item_json(F.col(KEY), F.col("before_m")))
-    after = F.when(F.col("op") != "delete", K.item_json(F.col(KEY), F.col("after_m")))
-    return per.select("seq", KEY, "op", before.alias("before"), after.alias("after"))
+    c = materialize(K.classify(requests(spark, root)))
+    buckets = order_buckets(c, "seq")
+    timeline = materialize(_timeline(c, store(spark, root)))
+    exists = _existence_before(timeline, buckets)
+    step = F.when(F.col("op") != "get", (F.col("op") != "delete").cast("int") - F.col("found").cast("int"))
+    scans = c.where("route = 'scan'").select(F.col("seq").cast("bigint").alias("seq"), F.lit("scan").alias("op"), F.lit(0).alias("step"))
+    counted = running_total(exists.where("op <> 'get'").select("seq", "op", step.alias("step")).unionByName(scans), "seq", "step", "_n", buckets)
+    stored = items(spark, root).agg(F.count_distinct(KEY).alias("_stored"))
+    counted = (counted.where("op = 'scan'").crossJoin(F.broadcast(stored))  # one row
+               .select("seq", (F.col("_stored") + F.col("_n")).cast("bigint").alias("item_count")))
+    seen = items_before(timeline, F.col("op").isin("get", "delete"), buckets).select("seq", F.col("existed").alias("found"), "before")
+    own = F.col(KEY)
+    old = F.when(F.col("found"), K.item_json(own, F.col("before")))
+    missing = F.to_json(F.struct(F.concat(F.lit("ProductId: "), own, F.lit(" not found")).alias("Message")))
+
+    def done(operation: str, member: str, value: Column) -> Column:
+        return F.concat(F.lit(f'{{"Operation": "{operation}", "Message": "SUCCESS", "{member}": '), value, F.lit("}"))
+
+    body = (F.when(F.col("route") == "not_found", F.lit('"Not found"'))
+            .when((F.col("route") == "get") & own.isNotNull(), F.coalesce(old, missing))
+            .when(F.col("valid") & (F.col("route") == "put"), done("SAVE", "Item", K.item_json(own, K.without_key(F.col("_body")))))
+            .when(F.col("valid") & (F.col("route") == "patch"),
+                  done("UPDATE", "UpdatedAttributes", F.to_json(F.create_map("update_key", "_update_value"))))
+            .when(F.col("valid") & (F.col("route") == "delete"), done("DELETE", "deletedItem", F.coalesce(old, F.lit("null")))))
+    return (c.join(seen, "seq", "left").join(counted, "seq", "left")
+            .select(F.col("seq").cast("bigint"), _status(), body.alias("body"), "item_count"))

@@ -46,8 +46,10 @@ def classify(r: dict) -> dict:
     return out
 
 
-def replay(items: dict[str, dict], reqs: list[dict], ops=("put", "patch", "delete"), as_of=None):
-    """Apply requests in seq order; returns (final store, outcomes, change feed)."""
+def replay(items: dict[str, dict], reqs: list[dict], ops=("put", "patch", "delete"), as_of=None, replies=None):
+    """Apply requests in seq order; returns (final store, outcomes, change feed).
+
+    ``replies``, if given, gets (seq, status, reply body as JSON text, item count of scans)."""
     st = {k: dict(v) for k, v in items.items()}
     outcomes, feed = [], []
     for r in sorted(reqs, key=lambda x: x["seq"]):
@@ -56,6 +58,7 @@ def replay(items: dict[str, dict], reqs: list[dict], ops=("put", "patch", "delet
         c = classify(r)
         route, pid = c["route"], c["productId"]
         status = 404 if route == "not_found" else 200
+        found, size = {"productId": pid, **st[pid]} if pid in st else None, len(st)
         if route == "get":
             status = 400 if pid is None else (200 if pid in st else 404)
         elif route in ("put", "patch", "delete"):
@@ -73,6 +76,18 @@ def replay(items: dict[str, dict], reqs: list[dict], ops=("put", "patch", "delet
                 after_j = None if after is None else json.dumps({"productId": pid, **after})
                 feed.append((r["seq"], pid, route, before_j, after_j))
         outcomes.append((r["seq"], route, pid, status))
+        if replies is not None:
+            body = None
+            if route == "not_found":
+                body = "Not found"
+            elif route == "get" and pid is not None:
+                body = found or {"Message": f"ProductId: {pid} not found"}
+            elif c["valid"]:
+                name, member, value = {
+                    "put": ("SAVE", "Item", c["_body"]), "delete": ("DELETE", "deletedItem", found),
+                    "patch": ("UPDATE", "UpdatedAttributes", {c["update_key"]: c["_body"].get("updateValue")})}[route]
+                body = {"Operation": name, "Message": "SUCCESS", member: value}
+            replies.append((r["seq"], status, None if body is None else json.dumps(body), size if route == "scan" else None))
     return st, outcomes, feed
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tests.compare import _norm, canon_json
 
 
 def rows_of(rows, json_cols=()):
-    from collections import Counter
     return Counter(tuple(canon_json(v) if i in json_cols and v is not None else _norm(v, 12)
                          for i, v in enumerate(r)) for r in rows)
 
@@ -29,13 +29,18 @@ def data(request):
 
 def test_replay_and_batches(spark, data):
     root, items, reqs = data
-    st, outcomes, feed = M.replay(items, reqs)
+    replies = []
+    st, outcomes, feed = M.replay(items, reqs, replies=replies)
     assert rows_of(P.request_replay(spark, root).collect(), (2,)) == rows_of(M.store_rows(st), (2,))
     assert rows_of(P.product_scan(spark, root).collect(), (2,)) == rows_of(M.store_rows(items), (2,))
     for ops, fn in ((("put",), P.product_puts), (("patch",), P.product_patches)):
         assert rows_of(fn(spark, root).collect(), (2,)) == rows_of(M.store_rows(M.replay(items, reqs, ops=ops)[0]), (2,))
     assert rows_of(P.request_outcomes(spark, root).collect()) == rows_of(outcomes)
     assert rows_of(P.product_change_feed(spark, root).collect(), (3, 4)) == rows_of(feed, (3, 4))
+    assert rows_of(P.request_reply_bodies(spark, root).collect(), (2,)) == rows_of(replies, (2,))
+    summary = Counter((route, status) for _, route, _, status in outcomes)
+    named = {k: {o[2] for o in outcomes if (o[1], o[3]) == k} - {None} for k in summary}
+    assert rows_of(P.request_status_summary(spark, root).collect()) == rows_of([(*k, n, len(named[k])) for k, n in summary.items()])
 
 
 def test_as_of_and_deletes(spark, data):
@@ -62,7 +67,6 @@ def test_lookup_routing_and_top(spark, data):
     assert rows_of(got) == rows_of(exp)
     routing = [(c["seq"], c["route"], c["productId"], c["update_key"], c["update_value"], c["body_ok"]) for c in cls]
     assert rows_of(P.request_routing(spark, root).collect(), (4,)) == rows_of(routing, (4,))
-    from collections import Counter
     n = Counter(c["productId"] for c in cls if c["productId"] is not None)
     top = sorted(n.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r["rank"], r["productId"], r["requests"]) for r in P.top_requested_products(spark, root).orderBy("rank").collect()]
@@ -73,7 +77,6 @@ def test_item_json_and_inventory(spark, data):
     root, items, _ = data
     got = {r["productId"]: json.loads(r["json"]) for r in P.item_json_export(spark, root).collect()}
     assert got == {k: {"productId": k, **v} for k, v in items.items()}
-    from collections import Counter
     have, nulls = Counter(), Counter()
     for v in items.values():
         for k, x in v.items():
@@ -98,6 +101,15 @@ def test_carry_forward_split_timeline(spark):
         assert got == expected
 
 
+def test_many_buckets(spark, sf001, monkeypatch):
+    """Timelines and running totals cut into many buckets give the same replies."""
+    items, reqs = M.load(sf001)
+    replies = []
+    M.replay(items, reqs, replies=replies)
+    monkeypatch.setattr(P, "order_buckets", lambda df, order: asof.order_buckets(df, order, 20))
+    assert rows_of(P.request_reply_bodies(spark, sf001).collect(), (2,)) == rows_of(replies, (2,))
+
+
 def test_golden_request_log(spark):
     # Made-up request log, applied to an empty store.
     def req(seq, method, path, body=None, qp=None):
@@ -118,6 +130,9 @@ def test_golden_request_log(spark):
         req(13, "GET", "/health"),
         req(14, "PUT", "/product", '{"productId": "a"}'),
         req(15, "POST", "/product", '{"productId": "z", "cut'),
+        req(16, "POST", "/product", '{"productId": "z", "x": 1}] junk'),
+        req(17, "DELETE", "/product", '{"productId": "a"}}'),
+        req(18, "PATCH", "/product", '{"productId": "a", "updateKey": "price", "updateValue": 9}, "y": {}'),
     ]
     reqs = spark.createDataFrame(log, "seq bigint, httpMethod string, path string, "
                                       "queryStringParameters map<string,string>, body string")

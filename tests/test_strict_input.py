@@ -12,13 +12,15 @@ from feedspark.streaming.versions import commit, last_committed
 
 def test_only_one_whole_json_object_is_an_item(spark):
     bodies = ['{"a": 1}', "{'a': 1}", '{"a": 1} junk', '{"a": 1}}', '{"a": 1}, {"a": 2}', '{"a": ', "[]", "3", "", None,
-              '{"a": 1, "b": 2, "a": 3}', "{}"]
+              '{"a": 1, "b": 2, "a": 3}', "{}", '{"a": 1}] junk', '{"a": 1}, "y": {}', '{"a": 1}, "y": {}} junk', '{"a": 1}, "x": {"a": 2}', "null",
+              '{"a": 1}]', '"a"', '[{"a": 1}]', ' {"a": {"b": [1, "}"]}}\n']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
     got = {r[0]: r[1] for r in rows.select("i", F.to_json(parse_item(F.col("b")))).collect()}
     assert got[0] == '{"a":1}'
     assert got[10] in ('{"b":2,"a":3}', '{"a":3,"b":2}')
     assert got[11] == "{}"
-    assert all(got[i] is None for i in range(1, 10))
+    assert got[20] == '{"a":{"b":[1,"}"]}}'
+    assert all(got[i] is None for i in [*range(1, 10), *range(12, 20)])
 
 
 def test_long_quoted_field(spark):
