@@ -19,10 +19,10 @@ from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import feed_lines
 
 
-def valid_prices(lines: DataFrame) -> DataFrame:
-    """Q01/R01 records with an all-digit price and a real yyyyMMdd date."""
+def valid_prices(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """Q01/R01 records with an all-digit price and a real yyyyMMdd date; ``by_file`` keeps their file."""
     recs = R.record_lines(lines).where(F.col("code").isin("Q01", "R01"))
-    p = recs.select("NDC", "code", T.implied_decimal(T.cut(F.col("value"), 27, 40)).alias("price"),
+    p = recs.select(*(["file_path"] if by_file else []), "NDC", "code", T.implied_decimal(T.cut(F.col("value"), 27, 40)).alias("price"),
                     T.cut(F.col("value"), 40, 48).alias("date"))
     return p.where(F.col("price").isNotNull() & T.yyyymmdd_valid("date"))
 

@@ -16,9 +16,8 @@ and writes idempotently, so a restart neither loses nor repeats a file:
   table per batch and writes each run's snapshot into its own stamped folder;
   batches that write versions commit them with a marker (``versions``) and
   readers take the newest committed one;
-- ``catalog_upsert_stream`` merges each batch of files into the keyed catalog and
-  writes the result as a new version, committed by a one-row marker once whole,
-  so a retried batch rewrites only its own version.
+- ``catalog_upsert_stream`` merges each batch of files into the stored keyed catalog
+  (``feedspark.stored``), so a retried batch rewrites only its own version.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ LISTING_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint, et
 WIDE = M25.wide_names()
 
 
-def _lines_stream(spark: SparkSession, source: str, prefix: str, files_per_batch: int) -> DataFrame:
+def lines_stream(spark: SparkSession, source: str, prefix: str, files_per_batch: int) -> DataFrame:
     s = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
          .parquet(source))
     return s.where(F.col("file_path").startswith(prefix))
@@ -51,7 +50,7 @@ def _lines_stream(spark: SparkSession, source: str, prefix: str, files_per_batch
 def record_table_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         prefix: str = SN.LANDING_PREFIX, files_per_batch: int = 1) -> None:
     """Append the parsed records of each arriving landing file to a Parquet record table."""
-    recs = R.stacked(_lines_stream(spark, source, prefix, files_per_batch))
+    recs = R.stacked(lines_stream(spark, source, prefix, files_per_batch))
     q = (recs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out_dir))
     q.awaitTermination()
@@ -65,7 +64,7 @@ def feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         export_file_products(batch, out_dir)
 
-    q = (_lines_stream(spark, source, prefix, files_per_batch).writeStream
+    q = (lines_stream(spark, source, prefix, files_per_batch).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -174,28 +173,16 @@ def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame |
     skipped). A DataFrame over files keeps the file list it was created with, so
     when the listing grows while the stream runs, pass a function that returns the
     current listing; it is called once per batch. Files may arrive out of landing
-    order: a key's rows are only replaced
-    by a file that landed later than the one they came from. Each batch writes
-    the whole merged catalog as version ``batch_id`` and then its commit marker;
-    readers take the newest committed version.
+    order: a key's rows are only replaced by a file that landed later than the one
+    they came from. A batch rewrites only the key partitions that its files touch.
     """
+    table = H.catalog_table(spark, out_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = catalog_version(spark, out_dir, before=batch_id)
         current = listing() if callable(listing) else listing
-        merged = H.upsert_files(previous, batch, H.landed_files(current, prefix))
-        merged.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id}")
-        V.commit(spark, out_dir, batch_id)
+        H.merge_catalog(table, batch, H.landed_files(current, prefix), batch_id)
 
-    q = (_lines_stream(spark, source, prefix, files_per_batch).writeStream
+    q = (lines_stream(spark, source, prefix, files_per_batch).writeStream
          .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def catalog_version(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed catalog version (older than ``before`` when given), or None."""
-    last = V.last_committed(spark, out_dir, before)
-    if last is None:
-        return None
-    return spark.read.parquet(f"{out_dir}/version={last}").select(*H.CATALOG_COLUMNS)

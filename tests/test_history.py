@@ -29,8 +29,9 @@ def test_snapshot_diff(spark, data):
 
 def test_history_versions(spark, data, tmp_out):
     root, files, content = data
-    got = P.catalog_history_scd2(spark, root, out_dir=f"{tmp_out}/h").collect()
-    assert norm(got) == norm(H.history(files, content))
+    for _ in range(2):  # again without new files: nothing changes
+        got = P.catalog_history_scd2(spark, root, out_dir=f"{tmp_out}/h").collect()
+        assert norm(got) == norm(H.history(files, content))
 
 
 def test_upsert_keeps_last_file(spark, data, tmp_out):

@@ -116,7 +116,7 @@ def test_catalog_upsert_stream_out_of_order(spark, sf001, tmp_out):
         elif i == len(arrivals) - 1:
             FS.catalog_upsert_stream(spark, f"{src}/*", lambda: feed_files(spark, sf001), out, ckpt)
     FS.catalog_upsert_stream(spark, f"{src}/*", feed_files(spark, sf001), out, ckpt)
-    got = FS.catalog_version(spark, out).select("file_path", *M25.wide_names())
+    got = H.catalog_table(spark, out).read().select("file_path", *M25.wide_names())
     expected = H.catalog_upsert_merge(spark, sf001, out_dir=f"{tmp_out}/batch")
     ok, msg = same_rows(spark_rows(got), spark_rows(expected))
     assert ok, msg
