@@ -48,6 +48,12 @@ def tagged_lines(source: str = "feed_lines") -> str:
             f"FROM (SELECT file_path, line_no, {v} AS v FROM {source})")
 
 
+def object_lines(source: str = "feed_objects") -> str:
+    """SQL for the lines of whole text objects, cut at LF, CR LF or CR, without byte-order marks."""
+    return (f"SELECT file_path, 0 AS line_no, unnest(string_split_regex(ltrim(content, chr(65279)), '\\r\\n|\\r|\\n')) AS line "
+            f"FROM {source}")
+
+
 def parsed_columns(v: str = "value") -> dict[str, str]:
     """SQL for each wide-table field, valid on a line of its own record type."""
     return {

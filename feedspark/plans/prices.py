@@ -2,8 +2,8 @@
 
 Per-key work is done by partial aggregation first (max of a (date, price)
 struct), so a key with a very long price history never lands whole in one task.
-The only window, in ``wac_price_changes``, runs over one row per key and
-calendar date, which bounds each window partition by the number of dates.
+Windows run over one row per key and calendar date or month, which bounds each
+window partition by the number of dates.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from feedspark.functions import sql as S
 from feedspark.functions import text as T
 from feedspark.operators import records as R
-from feedspark.session import fresh_path
+from feedspark.operators.ranks import lower_median
+from feedspark.session import fresh_path, materialize
 from feedspark.sinks.files import write_parquet
-from feedspark.sources.tables import feed_lines
+from feedspark.sources.tables import feed_lines, table
+from feedspark.sources.text import object_lines
 
 
 def valid_prices(lines: DataFrame, by_file: bool = False) -> DataFrame:
@@ -140,3 +142,98 @@ SELECT file_path, line_no, NDC, code, {S.cut('value', 27, 40)} AS price_text,
 FROM ({S.records_sql(where=" AND code IN ('Q01','R01')")})
 WHERE NOT regexp_full_match({S.text('value', 27, 40)}, '[0-9]+')
 """
+
+
+PRICE_DIGITS = 13  # width of a price field, in units of its fifth decimal place
+
+
+def price_outliers(spark: SparkSession, root: str, factor: int = 10) -> DataFrame:
+    """WAC price records over ``factor`` times above or below their product's median price.
+
+    Such prices are mostly filler values (all zeros or nines) and shifted decimals. The median is
+    taken of the product's prices above 0, repeated records counted. Prices are compared as whole numbers.
+    """
+    recs = R.record_lines(feed_lines(spark, root)).where(F.col("code") == "Q01")
+    text = T.strip(T.cut(F.col("value"), 27, 27 + PRICE_DIGITS))
+    recs = recs.select("file_path", "line_no", "NDC", F.when(T.all_digits(text), text.try_cast("bigint")).alias("units"))
+    recs = recs.where(F.col("units").isNotNull())
+    median = lower_median(recs.where("units > 0"), "NDC", "units", PRICE_DIGITS, "median")
+    far = (F.col("units") > F.col("median") * factor) | (F.col("units") * factor < F.col("median"))
+    price = lambda c: (F.col(c).cast("double") / F.lit(100_000.0))
+    return recs.join(median, "NDC").where(far).select("file_path", "line_no", "NDC", price("units").alias("price"),
+                                                      price("median").alias("median_price"))
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH q AS (SELECT file_path, line_no, NDC, CAST({S.text('value', 27, 40)} AS BIGINT) AS units
+           FROM ({S.records_sql(where=" AND code = 'Q01'")}) WHERE regexp_full_match({S.text('value', 27, 40)}, '[0-9]+')),
+r AS (SELECT NDC, units, row_number() OVER (PARTITION BY NDC ORDER BY units) AS k, count(*) OVER (PARTITION BY NDC) AS n
+      FROM q WHERE units > 0),
+m AS (SELECT NDC, units AS median FROM r WHERE k = (n + 1) // 2)
+SELECT file_path, line_no, NDC, units / 100000 AS price, median / 100000 AS median_price
+FROM q JOIN m USING (NDC) WHERE units > 10 * median OR units * 10 < median
+"""
+
+
+def monthly_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """The general level of WAC prices by month, as a chained index that starts at 100.
+
+    A month's change is the geometric mean over all products that already had a price. Products whose
+    price stays the same add nothing to its logarithm, so only months in which a product gets a
+    price are looked at, never each product in each month.
+    """
+    valid = valid_prices(feed_lines(spark, root)).where((F.col("code") == "Q01") & (F.col("price") > 0))
+    monthly = valid.groupBy("NDC", F.substring("date", 1, 6).alias("month")).agg(F.max(F.struct("date", "price")).alias("p"))
+    before = F.lag("p.price").over(Window.partitionBy("NDC").orderBy("month"))  # at most one row per month
+    steps = monthly.select("month", F.col("p.price").alias("price"), before.alias("before"))
+    months = steps.groupBy("month").agg(F.count_if(F.col("before").isNull()).alias("new"),
+                                        F.count_if(F.col("before") != F.col("price")).alias("changed"),
+                                        F.sum(F.log(F.col("price") / F.col("before"))).alias("logs"))
+    # From here on there is one row per month.
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = months.withColumn("products", F.sum("new").over(upto))
+    held = F.col("products") - F.col("new")
+    months = months.withColumn("step", F.when(held > 0, F.coalesce("logs", F.lit(0.0)) / held))
+    return months.select("month", "products", "changed", F.exp("step").alias("change"),
+                         (100 * F.exp(F.coalesce(F.sum("step").over(upto), F.lit(0.0)))).alias("price_index"))
+
+
+MONTHLY_PRICE_INDEX_SQL = f"""
+WITH v AS (SELECT NDC, date[1:6] AS month, arg_max(price, (date, price)) AS price
+           FROM ({_VALID_FILTERED_SQL}) WHERE code = 'Q01' AND price > 0 GROUP BY ALL),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS previous FROM (SELECT DISTINCT month FROM v)),
+held AS (SELECT m.month, m.previous, v.NDC, arg_max(v.price, v.month) AS price FROM m JOIN v ON v.month <= m.month GROUP BY ALL),
+steps AS (SELECT a.month, count(*) AS products, count(*) FILTER (WHERE a.price <> b.price) AS changed, avg(ln(a.price / b.price)) AS step
+          FROM held a LEFT JOIN held b ON b.NDC = a.NDC AND b.month = a.previous GROUP BY a.month)
+SELECT month, products, changed, exp(step) AS change, 100 * exp(coalesce(sum(step) OVER (ORDER BY month), 0)) AS price_index FROM steps
+"""
+
+
+def cheapest_equivalents(spark: SparkSession, root: str) -> DataFrame:
+    """Each product beside the cheapest one of its generic class, by current WAC price.
+
+    Reads the feed of whole text objects. A class is first reduced to its cheapest product and its
+    size, so a class that holds many of the products is never gathered.
+    """
+    lines = materialize(object_lines(table(spark, root, "feed_objects")))
+    priced = _current(lines).where("wac_price > 0").select("NDC", F.col("wac_price").alias("price"))
+    classes = R.parse_type(lines, "G1").where("GPICode <> ''").select("GPICode", "NDC").distinct()
+    members = materialize(classes.join(priced, "NDC"))
+    best = members.groupBy("GPICode").agg(F.count(F.lit(1)).cast("bigint").alias("products"), F.min(F.struct("price", "NDC")).alias("b"))
+    best = best.select("GPICode", "products", F.col("b.NDC").alias("cheapest_ndc"), F.col("b.price").alias("cheapest_price"))
+    return members.join(best, "GPICode").select("GPICode", "NDC", "price", "products", "cheapest_ndc", "cheapest_price",
+                                                (F.col("price") / F.col("cheapest_price")).alias("ratio"))
+
+
+_OBJECT_RECORDS_SQL = S.records_sql(source=f"({S.object_lines()})")
+
+CHEAPEST_EQUIVALENTS_SQL = f"""
+WITH r AS ({_OBJECT_RECORDS_SQL}),
+p AS (SELECT NDC, {S.price('value', 27, 40)} AS price, {S.cut('value', 40, 48)} AS date FROM r WHERE code = 'Q01'),
+w AS (SELECT NDC, arg_max(price, (date, price)) AS price FROM p WHERE price IS NOT NULL AND regexp_full_match(date, '[0-9]{{8}}')
+      AND strftime(try_strptime(date, '%Y%m%d'), '%Y%m%d') = date GROUP BY NDC),
+g AS (SELECT DISTINCT NDC, {S.text('value', 16, 30)} AS GPICode FROM r WHERE code = 'G1'),
+m AS (SELECT GPICode, NDC, price FROM g JOIN w USING (NDC) WHERE GPICode <> '' AND price > 0),
+c AS (SELECT GPICode, count(*) AS products, arg_min(NDC, (price, NDC)) AS cheapest_ndc, min(price) AS cheapest_price FROM m GROUP BY GPICode)
+SELECT GPICode, NDC, price, products, cheapest_ndc, cheapest_price, price / cheapest_price AS ratio FROM m JOIN c USING (GPICode)
+"""

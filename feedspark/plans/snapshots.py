@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedspark.functions import sql as S
@@ -19,8 +20,8 @@ from feedspark.layout import M25, SNAPSHOT_COLUMNS
 from feedspark.operators import assemble as A
 from feedspark.operators import csv_lines as C
 from feedspark.operators.numbering import dense_ids
-from feedspark.session import fresh_path
-from feedspark.sinks.files import write_csv, write_parquet
+from feedspark.session import fresh_path, materialize
+from feedspark.sinks.files import CSV_OPTIONS, write_csv, write_parquet
 from feedspark.sources.tables import feed_files, feed_lines, table
 from feedspark.sources.text import read_text_lines
 
@@ -115,9 +116,9 @@ def plain_number(c: str) -> F.Column:
     return F.when(txt.contains("E"), dec).otherwise(txt)
 
 
-def as_csv_text(df: DataFrame) -> DataFrame:
-    """Every snapshot column as its CSV text; prices in plain decimal notation."""
-    return df.select(*[(plain_number(c) if c in PRICE_COLUMNS else F.col(c).cast("string")).alias(c)
+def as_csv_text(df: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every snapshot column as its CSV text; prices in plain decimal notation. ``more`` columns stay as they are."""
+    return df.select(*more, *[(plain_number(c) if c in PRICE_COLUMNS else F.col(c).cast("string")).alias(c)
                        for c in SNAPSHOT_COLUMNS])
 
 
@@ -149,17 +150,35 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def export_latest_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_root: str,
-                           run_ts: dt.datetime = DEFAULT_RUN_TS, table_name: str = SNAPSHOT_TABLE) -> DataFrame:
-    """Newest file -> numbered wide table -> stamped CSV folder -> registered table."""
-    path = pick_latest_path(listing)
-    snap = numbered_snapshot(lines.where(F.col("file_path") == F.lit(path)), run_ts)
+def export_snapshot(spark: SparkSession, lines: DataFrame, out_root: str, run_ts: dt.datetime, table_name: str) -> DataFrame:
+    """The lines of one file -> numbered wide table -> stamped CSV folder -> registered table."""
+    snap = numbered_snapshot(lines, run_ts)
     folder = snapshot_folder(out_root, run_ts)
     write_csv(as_csv_text(snap), folder)
     register_snapshot(spark, folder, table_name)
     return snap
 
 
+def export_latest_snapshot(spark: SparkSession, listing: DataFrame, lines: DataFrame, out_root: str,
+                           run_ts: dt.datetime = DEFAULT_RUN_TS, table_name: str = SNAPSHOT_TABLE) -> DataFrame:
+    """The snapshot of the newest file in ``listing``, from its lines alone."""
+    path = pick_latest_path(listing)
+    return export_snapshot(spark, lines.where(F.col("file_path") == F.lit(path)), out_root, run_ts, table_name)
+
+
+def export_landing_folder(spark: SparkSession, landing: str, out_root: str, table_name: str = SNAPSHOT_TABLE) -> DataFrame:
+    """The snapshot of the newest raw text file under the folder ``landing``, stamped with its modification time.
+
+    The folder is listed without reading any content, and only the newest file is read. Its lines may end in
+    LF, CR LF or CR. Fails when there is no file with content.
+    """
+    row = newest(list_objects(spark, landing)).select("file_path", F.unix_micros("modified_at").alias("micros")).first()
+    if row is None:
+        raise ValueError(f"no non-empty file under {landing}; nothing to snapshot")
+    run_ts = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=row["micros"])
+    return export_snapshot(spark, read_text_lines(spark, row["file_path"], any_line_end=True), out_root, run_ts, table_name)
+
+
 def latest_snapshot_export(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                            out_root: str | None = None) -> DataFrame:
     """Dated, numbered CSV snapshot of the newest landed feed file, registered as a table."""
@@ -182,6 +201,58 @@ def _latest_snapshot_sql(run_ts: dt.datetime) -> str:
 LATEST_SNAPSHOT_EXPORT_SQL = _latest_snapshot_sql(DEFAULT_RUN_TS)
 
 
+DAILY_TABLE = "m25_daily_snapshots"
+
+
+def daily_snapshot_backfill(spark: SparkSession, root: str, out_root: str | None = None, table_name: str = DAILY_TABLE) -> DataFrame:
+    """The snapshot of every day on which feed files landed, each from the day's last file; all in one SQL table.
+
+    One job builds all missing days: their records are joined within their file and numbered within their day. Each
+    day's CSV lies in its own folder, stamped with the file's landing time, and is one partition of the table.
+    Run again with the same ``out_root``, a day is rebuilt only if a later file of that day has landed since.
+    """
+    out_root = out_root or fresh_path(spark, "daily_snapshots")
+    files = landing_file_listing(spark, root).where("size_bytes > 0").withColumn("datetime", TM.load_date(F.col("modified_at")))
+    last = Window.partitionBy("datetime").orderBy(F.col("modified_at").desc(), F.col("file_path"))  # over the listing
+    days = files.withColumn("_r", F.row_number().over(last)).where("_r = 1").select("datetime", "file_path", "modified_at")
+    stored = f"{out_root}/days"
+    schema = f"file_path string, {M25.wide_ddl()}, id bigint, datetime string"
+    try:
+        held = spark.read.schema(schema).parquet(stored).select("datetime", "file_path").distinct()
+        days = days.join(held, ["datetime", "file_path"], "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    label = F.concat(TM.run_stamp(F.col("modified_at")), F.lit("-m25")).alias("snapshot")
+    days = materialize(days.select("datetime", "file_path", label))
+    wide = A.wide_table(feed_lines(spark, root).join(days.select("file_path"), "file_path", "left_semi"), by_file=True)
+    rows = dense_ids(wide.join(days, "file_path"), [F.col(c).asc_nulls_last() for c in ["datetime", *WIDE]], "_n")
+    first = rows.groupBy("datetime").agg(F.min("_n").alias("_first"))  # one row per day
+    rows = rows.join(F.broadcast(first), "datetime").withColumn("id", F.col("_n") - F.col("_first"))
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    csv = as_csv_text(rows, ("snapshot",))
+    csv.write.mode("overwrite").options(**CSV_OPTIONS, **dynamic).partitionBy("snapshot").csv(f"{out_root}/csv")
+    written = rows.select("datetime", "snapshot").distinct()
+    for day in written.orderBy("datetime").toLocalIterator():  # adds one partition per day to the catalog
+        register_snapshot(spark, f"{out_root}/csv/snapshot={day['snapshot']}", table_name, day["datetime"])
+    # Written last: a day counts as built once its rows are here.
+    (rows.select("file_path", *WIDE, "id", "datetime").write.mode("overwrite").options(**dynamic)
+     .partitionBy("datetime").parquet(stored))
+    return spark.read.schema(schema).parquet(stored).select(*SNAPSHOT_COLUMNS)
+
+
+def _daily_snapshots_sql() -> str:
+    days = (f"SELECT strftime(modified_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS datetime, arg_min(file_path, (-epoch_us(modified_at), file_path)) AS file_path "
+            f"FROM feed_files WHERE starts_with(file_path, '{LANDING_PREFIX}') AND size_bytes > 0 GROUP BY 1")
+    wide = S.wide_join(S.records_sql(), by_file=True)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in WIDE)
+    return (f"SELECT {', '.join(WIDE)}, datetime, row_number() OVER (PARTITION BY datetime ORDER BY {order}) - 1 AS id "
+            f"FROM ({wide}) JOIN ({days}) USING (file_path)")
+
+
+DAILY_SNAPSHOT_BACKFILL_SQL = _daily_snapshots_sql()
+
+
 # ---------------------------------------------------------------- CSV snapshots as lines
 
 def export_lines(spark: SparkSession, root: str) -> DataFrame:

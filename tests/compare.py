@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["feed_lines", "feed_files", "arrival_events", "export_lines", "product_items",
-          "product_requests", "survey_responses"]
+          "product_requests", "survey_responses", "feed_objects"]
 
 
 def duckdb_con(root: str) -> duckdb.DuckDBPyConnection:

@@ -94,3 +94,43 @@ def test_text_lines_number_every_line(spark, tmp_out):
     exp = {("a.txt", i + 1): s for i, s in enumerate(big)}
     exp.update({("b.txt", 1): "one\r", ("b.txt", 2): "\r", ("b.txt", 3): "three\r"})
     assert got == exp
+
+
+def test_raw_folder_with_any_line_ends(spark, tmp_out):
+    # Made-up feed files with the same records; only the newest non-empty one counts.
+    import pytest
+    record = [f"{n:011d} Q01{'':<12}{n * 1000:013d}20240{n % 9 + 1}01" for n in range(3000)]
+    os.makedirs(f"{tmp_out}/land/day")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20011")
+    try:
+        found = []
+        for k, (start, end) in enumerate([("", "\n"), ("\ufeff", "\r\n"), ("\ufeff", "\r"), ("", "")]):
+            path = f"{tmp_out}/land/day/{k}.txt"
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(start + end.join(record if end else []))
+            os.utime(path, (1_700_000_000 + k * 86_400,) * 2)
+            found.append(SN.export_landing_folder(spark, f"{tmp_out}/land", f"{tmp_out}/snaps{k}", "raw_files").collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [rows[0]["datetime"] for rows in found] == ["2023-11-14", "2023-11-15", "2023-11-16", "2023-11-16"]
+    assert all([tuple(r)[:12] for r in rows] == [tuple(r)[:12] for r in found[0]] and len(rows) == 3000 for rows in found)
+    assert os.path.isdir(f"{tmp_out}/snaps1/11-15-2023 14-13-20 PM-m25")
+    os.makedirs(f"{tmp_out}/none")
+    with pytest.raises(ValueError, match="nothing to snapshot"):
+        SN.export_landing_folder(spark, f"{tmp_out}/none", f"{tmp_out}/x")
+
+
+def test_object_lines(spark):
+    from feedspark.sources.text import object_lines
+    texts = {"a": "\ufeffone\r\n\r\nthree", "b": "one\rtwo\r", "c": "", "d": "\n", "e": "x\n\n", "f": "\ufeff"}
+    rows = object_lines(spark.createDataFrame(list(texts.items()), "file_path string, content string")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, "one"), ("a", 2, ""), ("a", 3, "three"), ("b", 1, "one"), ("b", 2, "two"),
+                                        ("d", 1, ""), ("e", 1, "x"), ("e", 2, ""), ("f", 1, "")]
+
+
+def test_days_are_built_once(spark, sf001, tmp_out):
+    whole = Counter(map(tuple, SN.daily_snapshot_backfill(spark, sf001, f"{tmp_out}/d", "daily_test").collect()))
+    folders = {f: os.path.getmtime(f) for f in glob.glob(f"{tmp_out}/d/csv/*/*.csv")}
+    again = SN.daily_snapshot_backfill(spark, sf001, f"{tmp_out}/d", "daily_test").collect()
+    assert Counter(map(tuple, again)) == whole and {f: os.path.getmtime(f) for f in glob.glob(f"{tmp_out}/d/csv/*/*.csv")} == folders
+    assert spark.table("daily_test").count() == len(again) > 0
