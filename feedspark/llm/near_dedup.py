@@ -12,25 +12,22 @@
 4. The sketch of the union of two sets, taken from their sketches, estimates their similarity;
    pairs far below the threshold go. The others are verified on the full sets.
 5. Connected components of the verified links are the groups so far. Members of different groups
-   that met in a list may still be linked. Two sets that pass step 4 share so many retained
-   values that one is among the rarest few of both, rare meaning held by few groups. So members
-   are listed once more under their rarest values only, where a common passage brings nobody
-   together, and every member outside its list's largest group is compared with all members of
-   other groups there. Pairs inside a group would change nothing.
+   that met in a list may still be linked. They are told apart by what each adds to the list's
+   first central member or lacks of it. If one of two linked members isn't linked to the central
+   one, they must share such differences: more than about half of those that the nearer one has.
+   So members are listed under their first differences in a fixed order, added shingles first, and
+   those that meet there are compared. Members that differ in their own ways meet nobody, however
+   large the family of similar texts is.
 6. Connected components of both kinds of links are the groups of near duplicates.
 
 Inside these steps ``_id`` is a hash of a row's doc_id and text, so different texts stay apart even
 if they have no doc_id or share one.
 
-Step 5 costs little where groups are well apart. In a large family of texts that are alike, but
-mostly below the threshold, its pairs grow with the square of the family.
-
 Joins spread hot lists and hot members over tasks, and no list is held in memory whole.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -102,23 +99,6 @@ def _least_common(k: int, percent: int) -> float:
     return k * (t - 4.5 * (t * (1 - t) / max(k, 1)) ** 0.5)
 
 
-def _values(percent: int):
-    """A row for each retained hash; ``rarest`` is how many of a set's rarest hashes must be looked at."""
-    need = [math.ceil(percent * n / 100) if 100 * n <= percent * K else max(1, math.ceil(_least_common(n, percent))) for n in range(K + 1)]
-    rarest = np.array([n - c + 1 for n, c in enumerate(need)])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = T.buffers(batch.column("sketch"))
-            held = np.diff(offsets) // 8
-            take = pa.array(np.repeat(np.arange(len(held)), held))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(data.view(np.int64)), *(batch.column(c).take(take) for c in ("_id", "n", "label")), pa.array(rarest[held]).take(take)],
-                names=["key", "_id", "n", "label", "rarest"])
-
-    return run
-
-
 def _estimates(percent: int):
     """Keep pairs whose union sketch does not put them clearly below the threshold."""
 
@@ -138,23 +118,32 @@ def _estimates(percent: int):
     return run
 
 
+def _full_sets(shingle: int):
+    """Reader of compressed texts' full sets that keeps the last one: rows of one central member follow each other."""
+    last: tuple = (None, None)
+
+    def whole(packed: bytes) -> np.ndarray:
+        data = np.frombuffer(T.unpack(packed), np.uint8)
+        return next(shingle_sets(data, np.array([0, len(data)]), shingle))
+
+    def both(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal last
+        if a != last[0]:
+            last = a, whole(a)
+        return last[1], whole(b)
+
+    return both
+
+
 def _verified(shingle: int, percent: int):
     """Keep pairs whose full sets are similar enough."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple = (None, None)
-
-        def whole(packed: bytes) -> np.ndarray:
-            data = np.frombuffer(T.unpack(packed), np.uint8)
-            return next(shingle_sets(data, np.array([0, len(data)]), shingle))
-
+        sets = _full_sets(shingle)
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("text_a"), batch.column("text_b")):
-                a = a.as_py()
-                if a != last[0]:  # rows of one central member follow each other
-                    last = a, whole(a)
-                one, two = last[1], whole(b.as_py())
+                one, two = sets(a.as_py(), b.as_py())
                 both = np.concatenate([one, two])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
@@ -164,6 +153,47 @@ def _verified(shingle: int, percent: int):
     return run
 
 
+def _differences(shingle: int, percent: int):
+    """The first differences of each member b from the central member a; see ``crossing_pairs``.
+
+    Two sets are linked if ``(100 + percent) * differences <= (100 - percent) * (sum of their sizes)``. With this,
+    and as x and y differ exactly where their differences from a differ, follows how many differences linked x and y must share.
+    """
+    over, under = 100 + percent, 100 - percent
+    kinds = [np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)]  # tell added from lacking shingles
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _full_sets(shingle)
+        for batch in batches:
+            found: dict[str, list] = {c: [] for c in ("key", "row", "n", "added", "lacking", "diff", "near", "early")}
+            for row, (centre, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b")))):
+                one, two = sets(a, b)
+                added, lacking = np.setdiff1d(two, one, True), np.setdiff1d(one, two, True)
+                n, diff = len(two), len(added) + len(lacking)
+                near = over * diff <= under * (n + len(one))
+                # Shared at least with a partner that isn't linked to the central member, and with any partner.
+                early = diff - (over * diff + under * (len(one) - n)) // (2 * over)
+                size = min(diff, early if near else max(early, under * n // percent + 1))
+                if size < 1:
+                    continue
+                at = np.arange(size)
+                keys = np.concatenate([added ^ kinds[0], lacking ^ kinds[1]])[:size]
+                found["key"].append(T.mix(keys + T.mix(np.array([centre]).view(np.uint64))))
+                found["added"].append(np.maximum(len(added) - at - 1, 0))
+                found["lacking"].append(np.minimum(len(lacking), diff - at - 1))
+                found["early"].append(at < early)
+                for c, value in (("row", row), ("n", n), ("diff", diff), ("near", near)):
+                    found[c].append(np.full(size, value))
+            if found["key"]:
+                held = {c: np.concatenate(v) for c, v in found.items()}
+                which = pa.array(held.pop("row"))
+                held["key"] = held["key"].view(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, held.values()), batch.column("b").take(which), batch.column("label").take(which)],
+                                                 names=[*held, "_id", "label"])
+
+    return run
+
+
 def shared_lists(members: DataFrame) -> DataFrame:
     """``members(_id, n, sketch)`` -> key, _id, n of every inverted list with two members or more."""
     lists = members.select("_id", "n", "sketch").mapInArrow(_runs, "key long, _id long, n long")
@@ -175,33 +205,44 @@ def _compatible(percent: int, a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _ranked(lists: DataFrame) -> DataFrame:
+    """key, m (weight, _id, n) of every list member; the least are the central ones."""
+    weight = lists.groupBy("_id").agg(F.sum("size").alias("weight"))
+    return lists.join(weight, "_id").select("key", F.struct((-F.col("weight")).alias("w"), "_id", "n").alias("m"))
+
+
 def central_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a: a central member of a list, b: another member) of compatible sizes."""
-    weight = lists.groupBy("_id").agg(F.sum("size").alias("weight"))
-    ranked = lists.join(weight, "_id").select("key", F.struct((-F.col("weight")).alias("w"), "_id", "n").alias("m"))
+    ranked = _ranked(lists)
     pairs = ranked.join(_least(ranked), "key").select("m", F.explode("c").alias("c"))
     return (pairs.where((F.col("m") > F.col("c")) & _compatible(percent, "m.n", "c.n"))
             .select(F.col("c._id").alias("a"), F.col("m._id").alias("b")).distinct())
 
 
-def crossing_pairs(lists: DataFrame, reps: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of list members that ``labels(node, label)`` puts into different groups."""
-    grouped = (lists.join(labels.withColumnRenamed("node", "_id"), "_id", "left")
-               .select("key", "_id", F.coalesce("label", "_id").alias("label")))
-    mixed = grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    met = grouped.join(mixed, "key", "left_semi").select("_id", "label").distinct()
-    held = materialize(reps.join(met, "_id").select("_id", "n", "label", "sketch")
-                       .mapInArrow(_values(percent), "key long, _id long, n long, label long, rarest long"))
-    spread = held.select("key", "label").distinct().groupBy("key").agg(F.count("*").alias("groups"))
-    rank = F.row_number().over(Window.partitionBy("_id").orderBy("groups", "key"))
-    rare = materialize(held.join(spread, "key").withColumn("rank", rank).where("rank <= rarest AND groups > 1")
-                       .select("key", "_id", "n", "label"))
-    sizes = rare.groupBy("key", "label").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"))
-    outside = (rare.join(main, "key").where("label <> main")
-               .select("key", F.col("_id").alias("o"), F.col("n").alias("o_n"), F.col("label").alias("o_label")))
-    return (rare.join(outside, "key").where((F.col("label") != F.col("o_label")) & _compatible(percent, "n", "o_n"))
-            .select(F.least("_id", "o").alias("a"), F.greatest("_id", "o").alias("b")).distinct())
+def mixed_members(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """a (first central member), b (another member), label (b's group) of lists that hold several groups of ``labels(node, label)``."""
+    grouped = (_ranked(lists).join(labels.withColumnRenamed("node", "_id"), F.col("m._id") == F.col("_id"), "left")
+               .select("key", "m", F.coalesce("label", "m._id").alias("label")))
+    mixed = (grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("m").alias("c"))
+             .where("low < high").select("key", F.col("c._id").alias("a")))
+    return grouped.join(mixed, "key").where("a <> m._id").select("a", F.col("m._id").alias("b"), "label").distinct()
+
+
+def crossing_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``mixed_members`` from different groups that may be linked.
+
+    For two linked members x and y, of which y isn't linked to the central one, the first difference that both have
+    is an early one of x and among those listed of y. From what follows it in both, the join tells whether they can
+    still share enough.
+    """
+    rows = materialize(_with_texts(members, texts).mapInArrow(
+        _differences(shingle, percent), "key long, n long, added long, lacking long, diff long, near boolean, early boolean, _id long, label long"))
+    far = rows.where("NOT near").select("key", *[F.col(c).alias(f"o_{c}") for c in rows.columns if c != "key"])
+    shared = 1 + F.least("added", "o_added") + F.least("lacking", "o_lacking")
+    possible = (100 + percent) * (F.col("diff") + F.col("o_diff") - 2 * shared) <= (100 - percent) * (F.col("n") + F.col("o_n"))
+    return (rows.where("early").join(far, "key")
+            .where((F.col("label") != F.col("o_label")) & (F.col("near") | F.col("o_early")) & possible & _compatible(percent, "n", "o_n"))
+            .select(F.least("_id", "o__id").alias("a"), F.greatest("_id", "o__id").alias("b")).distinct())
 
 
 def _least(ranked: DataFrame) -> DataFrame:
@@ -213,15 +254,23 @@ def _least(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("key").agg(F.collect_list("m").alias("c"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs(a, b, ...)`` with the compressed texts of both."""
+    return pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
+    return materialize(texts.join(wanted, "_id", "left_semi"))
+
+
 def _links(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) that their sketches, then their full sets, show to be near duplicates."""
     drawn = reps.select("_id", "sketch")
     likely = materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
                          .mapInArrow(_estimates(percent), "a long, b long"))
-    wanted = likely.select(F.col("a").alias("_id")).union(likely.select("b")).distinct()
-    held = materialize(texts.join(wanted, "_id", "left_semi"))
-    return (likely.join(held.toDF("b", "text_b"), "b").join(held.toDF("a", "text_a"), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verified(shingle, percent), "a long, b long"))
+    return materialize(_with_texts(likely, _texts_of(likely, texts)).select("a", "b", "text_a", "text_b")
+                       .mapInArrow(_verified(shingle, percent), "a long, b long"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -246,12 +295,10 @@ def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     reps = members.where("_id = rep").dropDuplicates(["_id"])
     lists = materialize(shared_lists(reps))
     texts = packed(rows.select("_id", "text"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return materialize(_links(pairs, reps, texts, shingle, percent))
-
-    central = verified(central_pairs(lists, percent))
-    crossing = verified(crossing_pairs(lists, reps, _groups(central), percent))
+    central = _links(central_pairs(lists, percent), reps, texts, shingle, percent)
+    mixed = materialize(mixed_members(lists, _groups(central)))
+    met = _texts_of(mixed, texts)
+    crossing = _links(crossing_pairs(mixed, met, shingle, percent), reps, met, shingle, percent)
     labels = _groups(central.union(crossing)).withColumnRenamed("node", "rep")
     firsts = materialize(labels.join(reps.select("rep", "first"), "rep").groupBy("label").agg(F.min("first").alias("least")))
     grouped = (members.join(labels.join(firsts, "label").select("rep", "least"), "rep", "left")

@@ -249,3 +249,23 @@ def test_empty_tables(docs):
     for run in (suffix_dedup.without_repeats, recompression.without_earlier_passages, near_dedup.near_duplicates,
                 sharding.balanced_shards, quality.rule_statistics):
         assert run(none).count() == 0
+
+
+@pytest.mark.parametrize("shingle,percent", [(3, 85), (5, 80)])
+def test_near_duplicates_in_a_large_family(spark, shingle, percent):
+    """A made-up family of texts that are 60 to 95 % alike, edited by words that are changed, dropped, added or taken from
+    a few common edits: many are linked to others, but not to the text they come from."""
+    rnd = random.Random(shingle)
+    base = [f"w{rnd.randrange(10**6)}" for _ in range(120)]
+    common = [(rnd.randrange(110), rnd.choice(["cut", "set", "add"]), f"c{k}") for k in range(12)]
+    texts = []
+    for _ in range(500):
+        text, edits = list(base), rnd.sample(common, rnd.randrange(5))
+        edits += [(rnd.randrange(110), rnd.choice(["cut", "set", "add"]), f"w{rnd.randrange(10**6)}") for _ in range(rnd.randrange(5))]
+        for at, kind, word in sorted(edits, reverse=True):
+            text[at: at + (kind != "add")] = [] if kind == "cut" else [word]
+        texts.append(" ".join(text[rnd.choice([0, 0, 0, 9]):]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r._id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, shingle, percent).collect()}
+    want = components_by_hand(texts, shingle, percent)
+    assert len({c for _, c in want.values()}) > 5 and got == want
