@@ -171,9 +171,11 @@ def _differences(shingle: int, percent: int):
                 added, lacking = np.setdiff1d(two, one, True), np.setdiff1d(one, two, True)
                 n, diff = len(two), len(added) + len(lacking)
                 near = over * diff <= under * (n + len(one))
-                # Shared at least with a partner that isn't linked to the central member, and with any partner.
-                early = diff - (over * diff + under * (len(one) - n)) // (2 * over)
-                size = min(diff, early if near else max(early, under * n // percent + 1))
+                # A common difference stands this early in both sets' order, with any partner, and with one that isn't near.
+                listed = min(diff, under * n // percent + 1)
+                early = min(listed, diff - (over * diff + under * (len(one) - n)) // (2 * over))
+                reach = under * (200 * n + percent * (len(one) + n)) >= percent * over * diff  # of partners that are near
+                size = listed if reach and not near else early
                 if size < 1:
                     continue
                 at = np.arange(size)
@@ -279,6 +281,16 @@ def _groups(links: DataFrame) -> DataFrame:
     return min_label_components(edges.select("node").distinct(), edges)
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels(node, label)`` after further ``links(a, b)``, which only join groups; a node without a label is its own group."""
+    for end in ("a", "b"):
+        links = (links.join(labels.toDF(end, "_label"), end, "left")
+                 .withColumn(end, F.coalesce("_label", end)).drop("_label"))
+    joined = _groups(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    return (labels.join(joined.toDF("label", "_top"), "label", "left").select("node", F.coalesce("_top", "label").alias("label"))
+            .union(joined.select("node", "label")).distinct())
+
+
 def _row_name() -> Column:
     """Names a row by its doc_id and text; only copies of one row share it."""
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
@@ -296,10 +308,11 @@ def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     lists = materialize(shared_lists(reps))
     texts = packed(rows.select("_id", "text"))
     central = _links(central_pairs(lists, percent), reps, texts, shingle, percent)
-    mixed = materialize(mixed_members(lists, _groups(central)))
+    groups = _groups(central)
+    mixed = materialize(mixed_members(lists, groups))
     met = _texts_of(mixed, texts)
     crossing = _links(crossing_pairs(mixed, met, shingle, percent), reps, met, shingle, percent)
-    labels = _groups(central.union(crossing)).withColumnRenamed("node", "rep")
+    labels = _merged(groups, crossing).withColumnRenamed("node", "rep")
     firsts = materialize(labels.join(reps.select("rep", "first"), "rep").groupBy("label").agg(F.min("first").alias("least")))
     grouped = (members.join(labels.join(firsts, "label").select("rep", "least"), "rep", "left")
                .withColumn("first", F.coalesce("least", "first")))
