@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from feedspark.llm import text as T
 from feedspark.llm.repeats import packed
 from feedspark.operators.components import min_label_components
-from feedspark.session import materialize
+from feedspark.session import materialize, release_shuffles
 
 K = 32  # retained hashes
 RUN = 3  # neighbouring retained hashes that put documents into one list
@@ -165,7 +165,7 @@ def _differences(shingle: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _full_sets(shingle)
         for batch in batches:
-            found: dict[str, list] = {c: [] for c in ("key", "row", "n", "added", "lacking", "diff", "near", "early")}
+            found: dict[str, list] = {c: [] for c in ("key", "row", "n", "added", "lacking", "diff", "near", "early", "bits")}
             for row, (centre, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b")))):
                 one, two = sets(a, b)
                 added, lacking = np.setdiff1d(two, one, True), np.setdiff1d(one, two, True)
@@ -179,12 +179,13 @@ def _differences(shingle: int, percent: int):
                 if size < 1:
                     continue
                 at = np.arange(size)
-                keys = np.concatenate([added ^ kinds[0], lacking ^ kinds[1]])[:size]
-                found["key"].append(T.mix(keys + T.mix(np.array([centre]).view(np.uint64))))
+                keys = T.mix(np.concatenate([added ^ kinds[0], lacking ^ kinds[1]]) + T.mix(np.array([centre]).view(np.uint64)))
+                bits = np.bitwise_or.reduce(np.uint64(1) << (keys & np.uint64(63)))  # one bit or more for all differences
+                found["key"].append(keys[:size])
                 found["added"].append(np.maximum(len(added) - at - 1, 0))
                 found["lacking"].append(np.minimum(len(lacking), diff - at - 1))
                 found["early"].append(at < early)
-                for c, value in (("row", row), ("n", n), ("diff", diff), ("near", near)):
+                for c, value in (("row", row), ("n", n), ("diff", diff), ("near", near), ("bits", bits.astype(np.int64))):
                     found[c].append(np.full(size, value))
             if found["key"]:
                 held = {c: np.concatenate(v) for c, v in found.items()}
@@ -213,17 +214,16 @@ def _ranked(lists: DataFrame) -> DataFrame:
     return lists.join(weight, "_id").select("key", F.struct((-F.col("weight")).alias("w"), "_id", "n").alias("m"))
 
 
-def central_pairs(lists: DataFrame, percent: int) -> DataFrame:
+def central_pairs(ranked: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a: a central member of a list, b: another member) of compatible sizes."""
-    ranked = _ranked(lists)
     pairs = ranked.join(_least(ranked), "key").select("m", F.explode("c").alias("c"))
     return (pairs.where((F.col("m") > F.col("c")) & _compatible(percent, "m.n", "c.n"))
             .select(F.col("c._id").alias("a"), F.col("m._id").alias("b")).distinct())
 
 
-def mixed_members(lists: DataFrame, labels: DataFrame) -> DataFrame:
+def mixed_members(ranked: DataFrame, labels: DataFrame) -> DataFrame:
     """a (first central member), b (another member), label (b's group) of lists that hold several groups of ``labels(node, label)``."""
-    grouped = (_ranked(lists).join(labels.withColumnRenamed("node", "_id"), F.col("m._id") == F.col("_id"), "left")
+    grouped = (ranked.join(labels.withColumnRenamed("node", "_id"), F.col("m._id") == F.col("_id"), "left")
                .select("key", "m", F.coalesce("label", "m._id").alias("label")))
     mixed = (grouped.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("m").alias("c"))
              .where("low < high").select("key", F.col("c._id").alias("a")))
@@ -234,13 +234,15 @@ def crossing_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent:
     """Distinct pairs (a, b) of ``mixed_members`` from different groups that may be linked.
 
     For two linked members x and y, of which y isn't linked to the central one, the first difference that both have
-    is an early one of x and among those listed of y. From what follows it in both, the join tells whether they can
-    still share enough.
+    is an early one of x and among those listed of y. From what follows it in both, and from the bits that only one of
+    them has, the join tells whether they can share enough.
     """
     rows = materialize(_with_texts(members, texts).mapInArrow(
-        _differences(shingle, percent), "key long, n long, added long, lacking long, diff long, near boolean, early boolean, _id long, label long"))
+        _differences(shingle, percent), "key long, n long, added long, lacking long, diff long, near boolean, early boolean, bits long, _id long, label long"))
     far = rows.where("NOT near").select("key", *[F.col(c).alias(f"o_{c}") for c in rows.columns if c != "key"])
-    shared = 1 + F.least("added", "o_added") + F.least("lacking", "o_lacking")
+    own = lambda bits, others: F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(F.col(others))))  # at least so many aren't shared
+    shared = F.least(1 + F.least("added", "o_added") + F.least("lacking", "o_lacking"),
+                     F.col("diff") - own("bits", "o_bits"), F.col("o_diff") - own("o_bits", "bits"))
     possible = (100 + percent) * (F.col("diff") + F.col("o_diff") - 2 * shared) <= (100 - percent) * (F.col("n") + F.col("o_n"))
     return (rows.where("early").join(far, "key")
             .where((F.col("label") != F.col("o_label")) & (F.col("near") | F.col("o_early")) & possible & _compatible(percent, "n", "o_n"))
@@ -266,12 +268,16 @@ def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(texts.join(wanted, "_id", "left_semi"))
 
 
-def _links(pairs: DataFrame, reps: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that their sketches, then their full sets, show to be near duplicates."""
+def _likely(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't put them clearly below the threshold."""
     drawn = reps.select("_id", "sketch")
-    likely = materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
-                         .mapInArrow(_estimates(percent), "a long, b long"))
-    return materialize(_with_texts(likely, _texts_of(likely, texts)).select("a", "b", "text_a", "text_b")
+    return materialize(pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
+                       .mapInArrow(_estimates(percent), "a long, b long"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that their full sets show to be near duplicates."""
+    return materialize(_with_texts(pairs, _texts_of(pairs, texts)).select("a", "b", "text_a", "text_b")
                        .mapInArrow(_verified(shingle, percent), "a long, b long"))
 
 
@@ -305,13 +311,17 @@ def _placed(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     classes = filled.groupBy("n", "s1", "s2").agg(F.min("_id").alias("rep"), first)
     members = materialize(filled.join(classes, ["n", "s1", "s2"]))
     reps = members.where("_id = rep").dropDuplicates(["_id"])
-    lists = materialize(shared_lists(reps))
+    lists = materialize(_ranked(materialize(shared_lists(reps))))
+    release_shuffles(docs.sparkSession)
     texts = packed(rows.select("_id", "text"))
-    central = _links(central_pairs(lists, percent), reps, texts, shingle, percent)
+    central = _links(_likely(central_pairs(lists, percent), reps, percent), texts, shingle, percent)
+    release_shuffles(docs.sparkSession)
     groups = _groups(central)
+    release_shuffles(docs.sparkSession)
     mixed = materialize(mixed_members(lists, groups))
     met = _texts_of(mixed, texts)
-    crossing = _links(crossing_pairs(mixed, met, shingle, percent), reps, met, shingle, percent)
+    release_shuffles(docs.sparkSession)
+    crossing = _links(materialize(crossing_pairs(mixed, met, shingle, percent)), met, shingle, percent)
     labels = _merged(groups, crossing).withColumnRenamed("node", "rep")
     firsts = materialize(labels.join(reps.select("rep", "first"), "rep").groupBy("label").agg(F.min("first").alias("least")))
     grouped = (members.join(labels.join(firsts, "label").select("rep", "least"), "rep", "left")
