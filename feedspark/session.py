@@ -63,3 +63,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint: later stages read stable data and survive executor loss."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver's memory no longer holds what refers to them, which it may not look
+    at for half an hour. Jobs of many steps call this between them, after ``materialize``.
+    """
+    spark.sparkContext._jvm.System.gc()
