@@ -344,7 +344,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 def one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: of each component the document with the least id stays."""
     kept = _placed(docs, shingle, percent).where("kept").select("_id").distinct()
-    return docs.withColumn("_id", _row_name()).join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    rows = docs.select(_row_name().alias("_id"), F.struct("*").alias("_row"))  # the input may have an _id of its own
+    return rows.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select("_row.*")
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

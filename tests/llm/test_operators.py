@@ -269,3 +269,10 @@ def test_near_duplicates_in_a_large_family(spark, shingle, percent):
     got = {r._id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs, shingle, percent).collect()}
     want = components_by_hand(texts, shingle, percent)
     assert len({c for _, c in want.values()}) > 5 and got == want
+
+
+def test_near_duplicates_keep_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 70, "x"), (2, "a b c d e f", 80, "y"), (3, None, 90, None)],
+                                 "doc_id long, text string, _id long, label string")
+    kept = near_dedup.one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", 70, "x"), (3, None, 90, None)]
