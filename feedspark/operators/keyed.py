@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "productId"
@@ -140,6 +140,23 @@ def base_changes(store: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("pkey"), F.lit(None).cast("variant").alias("pvalue"))
 
 
+def compact(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """The requests that still shape the store: ``seq, productId, op, updateKey, body``.
+
+    Of each key these are its last put or delete and, of each attribute, the last patch after that. A delete of
+    a key that is not in ``stored(productId)`` removes nothing and goes. Replaying the result gives the same
+    store as the whole log.
+    """
+    c = classify(requests).where("valid").select(KEY, F.col("seq").cast("bigint").alias("seq"), F.col("route").alias("op"),
+                                                 F.col("update_key").alias("updateKey"), "body")
+    # Puts and deletes have no updateKey, so they are a group of their own beside the patched attributes.
+    last = c.groupBy(KEY, "updateKey").agg(F.max_by(F.struct("seq", "op", "body"), "seq").alias("r"))
+    reset = F.max(F.when(F.col("updateKey").isNull(), F.col("r.seq"))).over(Window.partitionBy(KEY))
+    held = stored.select(KEY, F.lit(True).alias("_stored")).distinct()
+    kept = last.withColumn("_reset", reset).where("_reset is null or r.seq >= _reset").join(held, KEY, "left")
+    return kept.where("r.op <> 'delete' or _stored").select("r.seq", KEY, "r.op", "updateKey", "r.body")
+
+
 # ---------------------------------------------------------------- replay state
 
 def fold(all_changes: DataFrame) -> tuple[DataFrame, DataFrame]:

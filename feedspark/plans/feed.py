@@ -16,7 +16,8 @@ from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators import records as R
 from feedspark.operators.numbering import dense_ids
-from feedspark.session import fresh_path
+from feedspark.operators.spelling import similar_pairs
+from feedspark.session import fresh_path, materialize
 from feedspark.sinks.files import write_json_lines, write_parquet
 from feedspark.sources.tables import feed_files, feed_lines
 
@@ -311,3 +312,15 @@ SELECT route, count(*) AS products, count(*) FILTER (WHERE m = 1) AS maintenance
 FROM (SELECT RouteOfAdmin AS route, NDC, max(IsMaintenanceDrug) AS m FROM ({BASIC_DRUG_RECORDS_SQL}) GROUP BY 1, 2)
 GROUP BY route
 """
+
+
+def lookalike_drug_names(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of ingredient names so alike in spelling that one could be read as the other, with their product counts."""
+    recs = R.record_lines(feed_lines(spark, root)).where(F.col("code") == "P01")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    named = recs.select("NDC", F.translate(T.strip(T.cut(F.col("value"), 50, 90)), upper, lower).alias("name")).where("name <> ''")
+    products = materialize(named.groupBy("name").agg(F.count_distinct("NDC").cast("bigint").alias("products")))
+    pairs = similar_pairs(products, "name", max_distance)
+    for side in "ab":
+        pairs = pairs.join(products.select(F.col("name").alias(f"name_{side}"), F.col("products").alias(f"products_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "distance", "products_a", "products_b")

@@ -15,6 +15,7 @@ from feedspark.functions import sql as S
 from feedspark.functions import text as T
 from feedspark.operators import records as R
 from feedspark.operators.ranks import lower_median
+from feedspark.plans.snapshots import export_lines, snapshot_rows
 from feedspark.session import fresh_path, materialize
 from feedspark.sinks.files import write_parquet
 from feedspark.sources.tables import feed_lines, table
@@ -237,3 +238,34 @@ m AS (SELECT GPICode, NDC, price FROM g JOIN w USING (NDC) WHERE GPICode <> '' A
 c AS (SELECT GPICode, count(*) AS products, arg_min(NDC, (price, NDC)) AS cheapest_ndc, min(price) AS cheapest_price FROM m GROUP BY GPICode)
 SELECT GPICode, NDC, price, products, cheapest_ndc, cheapest_price, price / cheapest_price AS ratio FROM m JOIN c USING (GPICode)
 """
+
+
+def price_in_force(prices: DataFrame, asked: DataFrame) -> DataFrame:
+    """``prices(NDC, date, price)``, ``asked(NDC, date)`` -> NDC, date, feed_price, feed_date of every date asked for.
+
+    The price in force is the one of the latest date up to then, and the highest of that date. Dates are yyyyMMdd texts.
+    """
+    days = prices.select("NDC", "date", "price").unionByName(asked.select("NDC", "date"), allowMissingColumns=True)
+    days = days.groupBy("NDC", "date").agg(F.max("price").alias("price"))
+    known = F.when(F.col("price").isNotNull(), F.struct("date", "price"))
+    so_far = Window.partitionBy("NDC").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = days.withColumn("_last", F.last(known, ignorenulls=True).over(so_far))
+    return found.select("NDC", "date", F.col("_last.price").alias("feed_price"), F.col("_last.date").alias("feed_date"))
+
+
+def audit_snapshots(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each snapshot row's WAC price beside the one that the feed had in force on the snapshot's date."""
+    day = F.try_to_date("datetime", "yyyy-MM-dd")
+    written = F.when(F.date_format(day, "yyyy-MM-dd") == F.col("datetime"), F.date_format(day, "yyyyMMdd"))
+    exported = F.when(F.col("WACUnitPrice").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("WACUnitPrice").cast("double"))
+    rows = rows.select("file_path", "line_no", "NDC", "datetime", exported.alias("exported_price"), written.alias("date"))
+    prices = valid_prices(lines).where(F.col("code") == "Q01")
+    found = price_in_force(prices, rows.where("date is not null and NDC is not null").select("NDC", "date"))
+    return rows.join(found, ["NDC", "date"], "left").select(
+        "file_path", "line_no", "NDC", "datetime", "exported_price", "feed_price", "feed_date",
+        F.col("exported_price").eqNullSafe(F.col("feed_price")).alias("agrees"))
+
+
+def snapshot_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the WAC price on every line of the exported snapshots is the one that was in force that day."""
+    return audit_snapshots(snapshot_rows(export_lines(spark, root)), feed_lines(spark, root))

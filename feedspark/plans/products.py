@@ -94,6 +94,13 @@ def request_replay(spark: SparkSession, root: str, out_dir: str | None = None) -
     return K.store_rows(K.store_from_items(spark.read.parquet(out_dir)))
 
 
+def request_log_compaction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The API log reduced to what a replay still needs, written apart from the full log."""
+    out_dir = out_dir or fresh_path(spark, "compact_requests")
+    write_parquet(K.compact(requests(spark, root), items(spark, root)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # A request sequence number inside the log's range, used when no other is given.
 DEFAULT_AS_OF_SEQ = 171_000_000_000_000_000
 

@@ -36,6 +36,23 @@ def test_documents_match_pandas(spark, tmp_out):
         assert _document(f"{tmp_out}/f={f}") == _pairs(expected)
 
 
+def test_large_document_in_consecutive_parts(spark, tmp_out):
+    cols = ["name", "price", "flag"]
+    rows = [("a", *r) for r in _rows(40)] + [("b", *r) for r in _rows(3)]
+    df = spark.createDataFrame(rows, "f string, id long, name string, price double, flag string").repartition(5)
+    small_tasks = "spark.sql.adaptive.coalescePartitions.enabled"  # off: this little data keeps several tasks
+    spark.conf.set(small_tasks, False)
+    try:
+        write_column_json(df, "id", cols, "f", df.select("f").distinct(), tmp_out, part_values=15)
+    finally:
+        spark.conf.unset(small_tasks)
+    for f, several in (("a", True), ("b", False)):
+        parts = sorted(glob.glob(f"{tmp_out}/f={f}/part-*"))
+        assert (len(parts) > 1) == several
+        text = "".join(open(p, encoding="utf-8").read() for p in parts)
+        assert _pairs(text) == _pairs(pd.DataFrame([r[2:] for r in rows if r[0] == f], columns=cols).to_json())
+
+
 def test_file_without_products_replaces_its_document(spark, tmp_out):
     # Made-up products of two files; the first file is processed again after it lost all of them.
     wide = spark.createDataFrame([("x", "1"), ("x", "2"), ("y", "3")], "file_path string, NDC string")
