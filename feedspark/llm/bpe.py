@@ -1,11 +1,12 @@
 """BPE encoding and decoding with reuse of content-defined chunks.
 
-A rolling hash over the last few bytes cuts texts wherever its value hits, so equal passages
-are cut alike in every document. A task encodes each distinct chunk once, however many of its
-documents share it, and keeps the ids in a table of bounded size until it ends. A cut that falls inside a word would change its tokens; such joins are
-repaired by encoding the broken word anew, whole, so that the result is exactly what encoding
-the whole text gives. Words between white space are the unit of repair: the tokenizer's
-normalizer and split pattern never look across white space.
+A rolling hash over the last few bytes cuts texts wherever its value hits, about every ``CUT_EVERY`` bytes, so
+equal passages are cut alike in every document. A task encodes each distinct chunk once, however many of its
+documents share it, and keeps the ids in a table of bounded size until it ends. A cut that falls inside a word
+would change its tokens; such joins are repaired by encoding the broken word anew, whole, so that the result is
+exactly what encoding the whole text gives. Words between white space are the unit of repair: the tokenizer's
+normalizer and split pattern never look across white space. For the same reason a new chunk is encoded word by
+word, from a second table of the words that the task has met.
 
 The ids of texts are put together with array operations: their chunks index the table of
 distinct chunks. Nothing is shuffled, and a task holds one slice of texts at a time.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,24 @@ from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
 
-CUT_WINDOW = 3  # bytes that the rolling hash sees
-CUT_EVERY = 2  # mean bytes between cuts
+CUT_WINDOW = 8  # bytes that the rolling hash sees, a power of two
+CUT_EVERY = 128  # mean bytes between cuts
 
 
 def load(path: str) -> tuple:
-    """The tokenizer of a vocabulary file, without truncation or padding, and its token texts."""
+    """The tokenizer of a vocabulary file, without truncation or padding, and its token texts.
+
+    Fails for a vocabulary whose tokens depend on the white space around a word, or with a decoder of its own.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    probe = "one, two\n three"
+    ids, apart = ([i for t in texts for i in tokenizer.encode(t, add_special_tokens=False).ids] for texts in ([probe], probe.split()))
+    if ids != apart or tokenizer.decode(ids, skip_special_tokens=False) != " ".join(map(tokenizer.id_to_token, ids)):
+        raise ValueError(f"{path}: only vocabularies that encode each word by itself and have no decoder are supported")
     size = tokenizer.get_vocab_size(with_added_tokens=True)
     return tokenizer, pa.array([(tokenizer.id_to_token(i) or "").encode() for i in range(size)], pa.large_binary())
 
@@ -47,15 +55,13 @@ def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, rows = T.word_spans(data, offsets)
     if not len(starts):
         return starts, ends, rows
-    rolling = np.zeros(len(data), np.uint32)
-    for back in range(CUT_WINDOW):
-        rolling[CUT_WINDOW - 1:] += data[CUT_WINDOW - 1 - back: len(data) - back].astype(np.uint32) << np.uint32(5 * back)
-    rolling *= np.uint32(0x9E3779B1)
+    rolling, seen, base = data.astype(np.uint32), 1, 0x9E3779B1
+    while seen < CUT_WINDOW:  # twice as many bytes each time
+        rolling[seen:] = rolling[seen:] + rolling[:-seen] * np.uint32(base)
+        seen, base = 2 * seen, base * base % (1 << 32)
     hits = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((rolling >> np.uint32(16)) % np.uint32(CUT_EVERY) == 0, out=hits[1:])
-    # The hash of a cut inside a word must see that word alone, or equal words would be cut differently.
-    inner = np.minimum(starts + CUT_WINDOW - 1, ends)
-    broken = hits[ends] > hits[inner]
+    np.cumsum(rolling * np.uint32(0x85EBCA6B) < (1 << 32) // CUT_EVERY, out=hits[1:])
+    broken = hits[ends] > hits[starts]
     opens = np.ones(len(starts), bool)
     opens[1:] = broken[1:] | broken[:-1]
     opens[rows[:-1][rows[:-1] < len(starts)]] = True
@@ -70,25 +76,56 @@ def _expand(lengths: np.ndarray, begins: np.ndarray, which: np.ndarray) -> np.nd
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[which] - (ends - size), size)
 
 
-class Encoder:
-    """Encodes slices of texts; distinct chunks are kept up to ``capacity`` of them, then anew."""
+class Pieces:
+    """The ids of encoded pieces of text by their hash; emptied when there are more than ``capacity``."""
 
-    def __init__(self, path: str, capacity: int = 1_000_000):
-        self.tokenizer, self.tokens = load(path)
+    def __init__(self, capacity: int):
         self.capacity = capacity
-        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark = special[-1] if special else (None, None)
+        self.encoded = 0  # pieces encoded so far
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # sorted chunk hashes
+        self.known = np.zeros(0, np.uint64)  # sorted hashes
         self.place = np.zeros(0, np.int64)  # of each in the arrays below
         self.begins = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def ids_of(self, hashes: np.ndarray, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids one after another, and where each piece's begin (and the last one's end).
+
+        ``encode`` takes the positions of pieces that are new, each once, and gives their numbers of ids and all ids.
+        """
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) > self.capacity:
+            self.forget()
+        at = np.minimum(np.searchsorted(self.known, distinct), max(len(self.known) - 1, 0))
+        new = self.known[at] != distinct if len(self.known) else np.ones(len(distinct), bool)
+        if new.any():
+            lengths, flat = encode(first[new])
+            self.encoded += len(lengths)
+            self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.ids = np.concatenate([self.ids, flat])
+            place = np.concatenate([self.place, np.arange(len(self.lengths), len(self.lengths) + len(lengths))])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            known = np.concatenate([self.known, distinct[new]])
+            order = np.argsort(known)
+            self.known, self.place = known[order], place[order]
+        chosen = self.place[np.searchsorted(self.known, distinct)][which]
+        return self.ids[_expand(self.lengths, self.begins, chosen)], np.append(0, np.cumsum(self.lengths[chosen]))
+
+
+class Encoder:
+    """Encodes slices of texts, each distinct chunk once and each distinct word once."""
+
+    def __init__(self, path: str, chunks: int = 100_000, words: int = 1_000_000):
+        self.tokenizer, self.tokens = load(path)
+        self.chunks, self.words = Pieces(chunks), Pieces(words)
+        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark = special[-1] if special else (None, None)
+
     def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each chunk's number of ids, and all ids: one call, with a special token after each chunk."""
+        """Each word's number of ids, and all ids: one call, with a special token after each word."""
         mark, mark_id = self.mark
         if mark is None or any(mark in t for t in texts):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -97,31 +134,28 @@ class Encoder:
         ends = np.flatnonzero(ids == mark_id)
         return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
 
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's number of ids, and all ids."""
+        starts, ends, rows = T.word_spans(data, offsets)
+        raw = data.tobytes()
+
+        def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return self._encode_apart([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+
+        ids, begins = self.words.ids_of(T.word_hashes(data, starts, ends), encode)
+        return np.diff(begins[rows]), ids
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids one after another, and each row's range of them."""
         starts, ends, rows = chunk_spans(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        hashes = T.range_hash(T.byte_sums(data), starts, ends)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > self.capacity:
-            self.forget()
-        at = np.minimum(np.searchsorted(self.known, distinct), max(len(self.known) - 1, 0))
-        new = self.known[at] != distinct if len(self.known) else np.ones(len(distinct), bool)
-        if new.any():
-            raw = data.tobytes()
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            lengths, flat = self._encode_apart(texts)
-            self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.ids = np.concatenate([self.ids, flat])
-            place = np.concatenate([self.place, np.arange(len(self.lengths), len(self.lengths) + len(texts))])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            known = np.concatenate([self.known, distinct[new]])
-            order = np.argsort(known)
-            self.known, self.place = known[order], place[order]
-        chunks = self.place[np.searchsorted(self.known, distinct)][which]
-        sums = np.concatenate([[0], np.cumsum(self.lengths[chunks])])
-        return self.ids[_expand(self.lengths, self.begins, chunks)], sums[rows]
+
+        def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return self._encode_words(data[_expand(ends - starts, starts, new)], np.append(0, np.cumsum((ends - starts)[new])))
+
+        ids, begins = self.chunks.ids_of(T.range_hash(T.byte_sums(data), starts, ends), encode)
+        return ids, begins[rows]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The token texts joined by one space, as a vocabulary without a decoder gives."""

@@ -199,8 +199,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
 def clean_documents(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item."""
     leaks = benchmark_leaks(docs, benchmark, threshold).select("_id", "_th").distinct()
-    return (docs.withColumns(dict(zip(("_id", "_th"), T.row_keys())))
-            .join(leaks, ["_id", "_th"], "left_anti").select(*docs.columns))
+    rows = docs.select(*T.row_keys(), F.struct("*").alias("_row"))  # the input may have an _id of its own
+    return rows.join(leaks, ["_id", "_th"], "left_anti").select("_row.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

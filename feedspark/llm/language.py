@@ -246,8 +246,8 @@ def known_language_documents(docs: DataFrame, model: Model, min_probability: flo
     """
     clear = F.col("probability") >= min_probability if model.languages else F.lit(True)
     kept = identify(document_rows(docs), model).where((F.col("n_letters") > 0) & clear)
-    return (docs.withColumns(dict(zip(("_id", "_th"), T.row_keys())))
-            .join(kept.select("key.*").distinct(), ["_id", "_th"], "left_semi").select(*docs.columns))
+    rows = docs.select(*T.row_keys(), F.struct("*").alias("_row"))  # the input may have an _id of its own
+    return rows.join(kept.select("key.*").distinct(), ["_id", "_th"], "left_semi").select("_row.*")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

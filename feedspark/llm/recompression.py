@@ -85,7 +85,7 @@ def symbol_regions(width: int):
         starts, ends, rows = T.word_spans(data, offsets)
         none = np.zeros(0, np.int64)
         if len(starts) < width:
-            return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
+            return none, none, none, none, none.view(np.uint64), none.view(np.uint64), none.astype(np.int32)
         words = T.word_hashes(data, starts, ends)
         n = len(words)
         place = np.uint64(0xFFFFFFFF)  # the low half of a rank tells where its symbol is, so of equal ones the first is least
@@ -113,8 +113,9 @@ def symbol_regions(width: int):
         ctx = T.mix(T.range_hash(sums, begin, end) + (at - begin).astype(np.uint64))
         # At least DECIDED words decide a symbol; with them in the key, common word pairs do not bring regions together.
         key = np.where(alone, ctx, T.range_hash(sums, at, np.minimum(at + DECIDED, n)))
+        proof = T.proofs(T.prefix_sums(T.word_hashes(data, starts, ends, again=True)), begin, end)
         row = np.searchsorted(rows, begin, "right") - 1
-        return row, begin - rows[row], end - rows[row], at - begin, key, ctx
+        return row, begin - rows[row], end - rows[row], at - begin, key, ctx, proof
 
     return find
 
@@ -129,8 +130,9 @@ def earlier_spans(docs: DataFrame, width: int = 13) -> DataFrame:
         sums = T.prefix_sums(T.word_hashes(data, starts, ends))
         at = np.unique(np.concatenate([np.arange(w["start"], w["end"] - width + 1) for w in wanted]))
         key = T.range_hash(sums, at, at + width).view(np.int64)
+        proof = T.proofs(T.prefix_sums(T.word_hashes(data, starts, ends, again=True)), at, at + width)
         n, no = len(at), np.zeros(len(at), bool)
-        columns = [key, key, key, np.full(n, i), np.full(n, h), at, at + width, np.zeros(n, np.int64), no, no]
+        columns = [key, key, key, proof, np.full(n, i), np.full(n, h), at, at + width, np.zeros(n, np.int64), no, no]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=R.REGION)
 
     windows = R.open_texts(docs, found, cut, R.REGION_SCHEMA)

@@ -7,7 +7,7 @@ to one region. Comparing regions then finds every repeated window while only one
 is shuffled:
 
 * ``key`` names the anchor; windows can only be equal in regions with equal keys;
-* ``ctx`` names the whole region; all windows of regions with equal ctx are equal;
+* ``ctx`` and ``proof`` name the whole region, by 96 bits of two hashes; regions that share both are equal;
 * regions that share a key but not their ctx are compared in detail by the operator.
 
 Copies within a few megabytes of text are settled before the shuffle, so a passage that many documents share
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
 
-REGION = ["route", "key", "ctx", "_id", "_th", "start", "end", "at", "many", "done"]
-REGION_SCHEMA = "route long, key long, ctx long, _id long, _th long, start long, end long, at long, many boolean, done boolean"
+REGION = ["route", "key", "ctx", "proof", "_id", "_th", "start", "end", "at", "many", "done"]
+REGION_SCHEMA = "route long, key long, ctx long, proof int, _id long, _th long, start long, end long, at long, many boolean, done boolean"
 SPAN_SCHEMA = "key long, _id long, _th long, start long, end long, at long, open boolean"
 
 
@@ -35,15 +35,15 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def settle(r: dict[str, np.ndarray], later_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For rows sorted by key, ctx and id: which are covered, which stand for the others of their ctx,
-    which of these have copies, and whose key has further ctx.
+    """For rows sorted by key, ctx, proof and id: which are covered, which stand for the others of their region,
+    which of these have copies, and whose key has further regions.
 
     ``later_only``: a region is covered only by an equal one of a lesser id; else by any other.
-    Rows that are not covered stand for themselves, and so does the first row of each ctx.
+    Rows that are not covered stand for themselves, and so does the first row of each region.
     """
     n = len(r["key"])
     new_key = np.append(True, r["key"][1:] != r["key"][:-1])[:n]
-    new_ctx = new_key | np.append(True, r["ctx"][1:] != r["ctx"][:-1])[:n]
+    new_ctx = new_key | np.append(True, (r["ctx"][1:] != r["ctx"][:-1]) | (r["proof"][1:] != r["proof"][:-1]))[:n]
     first = np.flatnonzero(new_ctx)
     size = np.diff(np.append(first, n))
     run = np.cumsum(new_ctx) - 1
@@ -71,7 +71,7 @@ def _merged(r: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def regions(docs: DataFrame, find: Callable, later_only: bool) -> DataFrame:
-    """``docs(_id, _th, text)`` -> region rows; ``find(data, offsets)`` gives row, start, end, at, key and ctx arrays."""
+    """``docs(_id, _th, text)`` -> region rows; ``find(data, offsets)`` gives row, start, end, at, key, ctx and proof arrays."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,11 +86,11 @@ def regions(docs: DataFrame, find: Callable, later_only: bool) -> DataFrame:
                 yield from settled(ids, hashes, *(np.concatenate(x) for x in zip(*parts)))
 
     def settled(ids: np.ndarray, hashes: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray,
-                key: np.ndarray, ctx: np.ndarray) -> Iterator[pa.RecordBatch]:
-        key, ctx = ((h >> np.uint64(16)).view(np.int64) for h in (key, ctx))  # 48 bits: less to shuffle
-        order = np.lexsort((ids[row], ctx, key))
+                key: np.ndarray, ctx: np.ndarray, proof: np.ndarray) -> Iterator[pa.RecordBatch]:
+        key, ctx = (key >> np.uint64(16)).view(np.int64), ctx.view(np.int64)  # 48 bits lead regions together: less to shuffle
+        order = np.lexsort((ids[row], proof, ctx, key))
         row = row[order]
-        r = {"key": key[order], "ctx": ctx[order], "_id": ids[row], "_th": hashes[row], "start": start[order], "end": end[order],
+        r = {"key": key[order], "ctx": ctx[order], "proof": proof[order], "_id": ids[row], "_th": hashes[row], "start": start[order], "end": end[order],
              "at": at[order], "many": np.zeros(len(row), bool)}
         covered, stands, r["many"], _ = settle(r, later_only)
         spans = _merged({k: v[covered] for k, v in r.items()})
@@ -128,7 +128,7 @@ def matches(found: DataFrame, later_only: bool) -> DataFrame:
             r = {c: table.column(c).to_numpy() for c in REGION}
             done = r.pop("done")
             settled = _merged({k: v[done] for k, v in r.items()})
-            order = np.lexsort((r["_id"], r["ctx"], r["key"]))
+            order = np.lexsort((r["_id"], r["proof"], r["ctx"], r["key"]))
             order = order[~done[order]]
             r = {k: v[order] for k, v in r.items()}
             covered, stands, _, others = settle(r, later_only)

@@ -52,7 +52,7 @@ def anchor_regions(length: int):
     def find(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         none = np.zeros(0, np.int64)
         if len(data) < length:
-            return none, none, none, none, none.view(np.uint64), none.view(np.uint64)
+            return none, none, none, none, none.view(np.uint64), none.view(np.uint64), none.astype(np.int32)
         sums = T.byte_sums(data)
         at = np.arange(len(data) - gram + 1)
         hashes = T.range_hash(sums, at, at + gram)
@@ -69,7 +69,8 @@ def anchor_regions(length: int):
         anchor = anchors[first]
         row = np.searchsorted(offsets, begin, "right") - 1
         ctx = T.mix(T.range_hash(sums, begin, end) + (anchor - begin).astype(np.uint64))
-        return row, begin - offsets[row], end - offsets[row], anchor - begin, T.mix(hashes[anchor]), ctx
+        proof = T.proofs(T.byte_sums(data, again=True), begin, end)
+        return row, begin - offsets[row], end - offsets[row], anchor - begin, T.mix(hashes[anchor]), ctx, proof
 
     return find
 

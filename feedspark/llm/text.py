@@ -23,6 +23,7 @@ SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)  # a fixed random value per byte
+_BYTE_AGAIN = np.random.default_rng(20240602).integers(1, 1 << 63, 256, dtype=np.uint64)  # others, for a second hash
 _powers: dict[int, np.ndarray] = {}
 
 SPACE = np.zeros(256, bool)
@@ -92,8 +93,9 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def byte_sums(data: np.ndarray) -> np.ndarray:
-    return prefix_sums(_BYTE[data])
+def byte_sums(data: np.ndarray, again: bool = False) -> np.ndarray:
+    """Prefix sums over bytes; ``again`` gives those of a second hash."""
+    return prefix_sums((_BYTE_AGAIN if again else _BYTE)[data])
 
 
 def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -102,6 +104,11 @@ def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def proofs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """32 bits of each range's second hash, from sums made with ``again``."""
+    return (range_hash(sums, starts, ends) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words ``[^\\x20\\x09-\\x0D]+`` of every row: starts, ends, and each row's range of words."""
     if not len(data):
@@ -118,8 +125,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hash(byte_sums(data), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, again: bool = False) -> np.ndarray:
+    return range_hash(byte_sums(data, again), starts, ends) if len(starts) else np.zeros(0, np.uint64)
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def test_repeated_strings(docs, texts):
         assert got[i] == bytes(b for p, b in enumerate(t) if p not in gone), i
 
 
+def test_regions_with_one_name_in_common_stay(spark):
+    """Made-up regions of two documents whose first names are equal by chance: only the equal second name shows a copy."""
+    rows = [(5, 5, 9, proof, i, 0, 0, 300, 20, False, False) for i, proof in ((1, 70), (2, 71), (3, 70))]
+    spans = repeats.matches(spark.createDataFrame(rows, repeats.REGION_SCHEMA), False).collect()
+    assert {r._id for r in spans if not r.open} == {1, 3} and 2 in {r._id for r in spans if r.open}
+
+
 def test_common_anchors_are_compared_in_parts(spark, docs, texts):
     """The parts find what the whole finds; of made-up texts that share one short line, hardly any meet."""
     rows = docs.select(*T.row_keys(), "text")
@@ -138,6 +146,32 @@ def test_bpe_equals_whole_text_encoding(docs, texts):
         assert r.ids == want and r.decoded == tokenizer.decode(want, skip_special_tokens=False)
 
 
+def test_shared_passages_are_encoded_once(texts):
+    """A made-up passage in many texts: its chunks are new only the first time, wherever it stands."""
+    rnd = random.Random(6)
+    text = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(n))
+    passage = text(2_000)
+    encoder = bpe.Encoder(bpe.word_vocabulary())
+    added = []
+    for before in ("", text(7) + " ", text(30) + "\n"):
+        raw = (before + passage).encode()
+        known = encoder.chunks.encoded
+        ids, _ = encoder.encode(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+        assert ids.tolist() == encoder.tokenizer.encode(raw.decode(), add_special_tokens=False).ids
+        added.append(encoder.chunks.encoded - known)
+    assert added[0] > 50 and max(added[1:]) < 12
+
+
+def test_unsuitable_vocabularies_are_refused(tmp_path):
+    from tokenizers import Tokenizer, decoders, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    tokenizer.pre_tokenizer, tokenizer.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+    tokenizer.save(str(tmp_path / "bytes.json"))
+    with pytest.raises(ValueError, match="by itself"):
+        bpe.load(str(tmp_path / "bytes.json"))
+
+
 def test_shards_keep_groups_and_balance(docs, texts):
     rows = sharding.balanced_shards(docs, 4).collect()
     assert len(rows) == len(texts)
@@ -276,3 +310,15 @@ def test_near_duplicates_keep_clashing_columns(spark):
                                  "doc_id long, text string, _id long, label string")
     kept = near_dedup.one_of_each(docs)
     assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", 70, "x"), (3, None, 90, None)]
+
+
+def test_filters_keep_clashing_columns(spark):
+    """Made-up rows with columns that carry the names of the operators' own keys."""
+    rows = [(i, t, "en", "h", 70 + i, "x") for i, t in enumerate(made_up_texts(ENGLISH, 12, 7))]
+    docs = spark.createDataFrame([*rows, (99, None, "en", None, 1, None)],
+                                 "doc_id long, text string, lang string, source string, _id long, _th string")
+    known = language.known_language_documents(docs, language.train(docs))
+    clean = decontaminate.clean_documents(docs, spark.createDataFrame([(1, rows[3][1])], "item_id long, text string"))
+    assert known.columns == clean.columns == docs.columns
+    assert sorted(map(tuple, known.collect())) == rows
+    assert {r.doc_id: r._id for r in clean.collect()} == {r[0]: r[4] for r in rows if r[0] != 3} | {99: 1}
