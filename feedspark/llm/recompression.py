@@ -76,6 +76,11 @@ def _beside(value: np.ndarray, row: np.ndarray, step: int) -> np.ndarray:
     return out
 
 
+def second_sums(words: np.ndarray) -> np.ndarray:
+    """Prefix sums for a second hash of word sequences, from other values of the same words."""
+    return T.prefix_sums(T.mix(words ^ np.uint64(0xA0761D6478BD642F)))
+
+
 def symbol_regions(width: int):
     """Finds the regions of windows of ``width`` words (see ``repeats.regions``)."""
 
@@ -113,7 +118,7 @@ def symbol_regions(width: int):
         ctx = T.mix(T.range_hash(sums, begin, end) + (at - begin).astype(np.uint64))
         # At least DECIDED words decide a symbol; with them in the key, common word pairs do not bring regions together.
         key = np.where(alone, ctx, T.range_hash(sums, at, np.minimum(at + DECIDED, n)))
-        proof = T.proofs(T.prefix_sums(T.word_hashes(data, starts, ends, again=True)), begin, end)
+        proof = T.proofs(second_sums(words), begin, end)
         row = np.searchsorted(rows, begin, "right") - 1
         return row, begin - rows[row], end - rows[row], at - begin, key, ctx, proof
 
@@ -127,10 +132,11 @@ def earlier_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     def cut(i: int, h: int, text: bytes, wanted: list[dict]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(text, np.uint8)
         starts, ends, _ = T.word_spans(data, np.array([0, len(data)]))
-        sums = T.prefix_sums(T.word_hashes(data, starts, ends))
+        words = T.word_hashes(data, starts, ends)
+        sums = T.prefix_sums(words)
         at = np.unique(np.concatenate([np.arange(w["start"], w["end"] - width + 1) for w in wanted]))
         key = T.range_hash(sums, at, at + width).view(np.int64)
-        proof = T.proofs(T.prefix_sums(T.word_hashes(data, starts, ends, again=True)), at, at + width)
+        proof = T.proofs(second_sums(words), at, at + width)
         n, no = len(at), np.zeros(len(at), bool)
         columns = [key, key, key, proof, np.full(n, i), np.full(n, h), at, at + width, np.zeros(n, np.int64), no, no]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=R.REGION)

@@ -105,7 +105,7 @@ def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def proofs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """32 bits of each range's second hash, from sums made with ``again``."""
+    """32 bits of each range's second hash, from sums over second values."""
     return (range_hash(sums, starts, ends) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
@@ -125,8 +125,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, again: bool = False) -> np.ndarray:
-    return range_hash(byte_sums(data, again), starts, ends) if len(starts) else np.zeros(0, np.uint64)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return range_hash(byte_sums(data), starts, ends) if len(starts) else np.zeros(0, np.uint64)
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
