@@ -6,8 +6,8 @@ with the largest spread in opposite order, largest part to smallest, so that the
 differences cancel.
 
 Two levels make it a Spark job: each task differences the groups it holds, which leaves
-one partial partition per task, and the same rule joins those few, one short row of part
-sizes per task, into the final shards. The driver sees tasks, never groups or documents.
+one partial partition per Arrow batch of groups, and the same rule joins those, one short row
+of part sizes each, into the final shards. The driver sees these rows, never groups or documents.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def _local(parts: int):
 def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` -> doc_id, size, text_crc32, group, shard, slot.
 
-    ``size`` is the text's UTF-8 bytes plus one; a null text counts none and forms a group of
-    its own kind. ``slot`` numbers a shard's rows without gaps from 0. Repeated rows each keep
+    ``size`` is the text's UTF-8 bytes plus one; a null text counts none and shares
+    the group of empty texts. ``slot`` numbers a shard's rows without gaps from 0. Repeated rows each keep
     a slot. An empty table gives an empty result.
     """
     rows = docs.select(

@@ -7,7 +7,8 @@ and stems found in many toxic and hardly any other texts, counted by grouped agg
 
 Training splits the labelled rows in two by a hash of their id. The lexicon comes from one
 half and the trees from the other, so the trees see lexicon densities as new texts show
-them; the isotonic curve that turns margins into probabilities is fitted on the first half.
+them; the isotonic curve that turns margins into probabilities is fitted on both halves.
+The lexicon holds at most 5,000 terms, those found in the most toxic texts.
 The model sees at most ``label_rows`` labelled rows; every document is scored.
 """
 
