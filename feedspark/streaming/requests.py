@@ -4,11 +4,10 @@ The log arrives as Parquet files in ingestion order; a row may land hours after
 rows with a larger ``seq``.
 
 - ``product_change_stream`` keeps the mergeable replay state (last whole-item
-  write per key, last patch per key and attribute) and folds each batch into it.
-  Because the fold is order-independent, late rows take effect at their own
-  ``seq``. Each batch writes its state and store snapshot to new folders named by
-  batch id, never over the folder it reads, then commits the batch, so a retried
-  batch is harmless.
+  write per key, last patch per key and attribute) as a stored table in key
+  partitions and folds each batch into it. Because the fold is order-independent,
+  late rows take effect at their own ``seq``. A batch rewrites only the partitions
+  of the keys it changes, and a retried batch is harmless.
 - ``request_hourly_counts_stream`` is a windowed count by UTC hour and route in
   complete mode, without a watermark, so late rows still update their hour.
 """
@@ -19,43 +18,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.operators import keyed as K
+from feedspark.session import materialize
+from feedspark.stored import DEFAULT_PARTS, KeyedTable
 from feedspark.streaming import versions as V
 
 REQUEST_SCHEMA = ("seq bigint, received_at timestamp, ingested_at timestamp, httpMethod string, path string, "
                   "queryStringParameters map<string,string>, body string")
-STATE_WHOLE = "w"
-STATE_PATCH = "p"
+# A row without an attribute holds a key's last put or delete, any other the last patch of that attribute.
+STATE_SCHEMA = (f"{K.KEY} string, attribute string, w struct<seq: bigint, op: string, attrs: map<string,variant>>, "
+                "p struct<seq: bigint, value: variant>")
 
 
 def _request_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _read_state(spark: SparkSession, root: str, batch: int) -> tuple[DataFrame, DataFrame]:
-    w = spark.read.parquet(f"{root}/{STATE_WHOLE}/batch={batch}")
-    p = spark.read.parquet(f"{root}/{STATE_PATCH}/batch={batch}")
-    return w, p
+def store_table(spark: SparkSession, out_dir: str, parts: int = DEFAULT_PARTS) -> KeyedTable:
+    return KeyedTable(spark, out_dir, K.KEY, STATE_SCHEMA, parts)
+
+
+def _state(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("attribute IS NULL").select(K.KEY, "w"), rows.where("attribute IS NOT NULL").select(K.KEY, "attribute", "p")
+
+
+def _state_rows(state: tuple[DataFrame, DataFrame]) -> DataFrame:
+    whole, patches = state
+    return whole.unionByName(patches, allowMissingColumns=True).select(K.KEY, "attribute", "w", "p")
 
 
 def product_change_stream(spark: SparkSession, items: DataFrame, source: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
-    """Apply arriving requests to the store, writing a new snapshot per batch."""
-    state_root = f"{out_dir}/state"
+                          files_per_batch: int = 1, parts: int = DEFAULT_PARTS) -> None:
+    """Apply arriving requests to the stored state; the first batch also loads ``items``."""
+    table = store_table(spark, out_dir, parts)
+    no_files = spark.createDataFrame([], "file_path string")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = V.last_committed(spark, out_dir, before=batch_id)
-        if prev is None:
-            state = K.fold(K.base_changes(K.store_from_items(items)))
-        else:
-            state = _read_state(spark, state_root, prev)
-        state = K.merge_state(state, K.fold(K.changes(K.classify(batch))))
-        for name, df in zip((STATE_WHOLE, STATE_PATCH), state):
-            df.write.mode("overwrite").parquet(f"{state_root}/{name}/batch={batch_id}")
-        stored = _read_state(spark, state_root, batch_id)
-        final = K.resolve(stored)
-        (final.select(K.KEY, K.item_json(F.col(K.KEY), F.col("attrs")).alias("item"))
-         .write.mode("overwrite").parquet(f"{out_dir}/snapshot/batch={batch_id}"))
-        V.commit(spark, out_dir, batch_id)
+        if table.is_merged(batch_id):
+            return
+        changes = K.changes(K.classify(batch))
+        if V.last_committed(spark, out_dir, before=batch_id) is None:
+            changes = K.base_changes(K.store_from_items(items)).unionByName(changes)
+        changes = materialize(changes)
+        table.merge(changes, no_files, lambda present: _state_rows(K.merge_state(_state(present), K.fold(changes))), version=batch_id)
 
     q = (_request_stream(spark, source, files_per_batch).writeStream.foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -63,9 +67,8 @@ def product_change_stream(spark: SparkSession, items: DataFrame, source: str, ou
 
 
 def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Store rows of the newest snapshot the stream wrote."""
-    last = V.last_committed(spark, out_dir)
-    return K.store_rows(K.store_from_items(spark.read.parquet(f"{out_dir}/snapshot/batch={last}")))
+    """Store rows as of the newest batch."""
+    return K.store_rows(K.resolve(_state(store_table(spark, out_dir).read())))
 
 
 def request_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

@@ -16,6 +16,7 @@ from feedspark.plans import snapshots as SN
 from feedspark.sources.tables import feed_files, feed_lines, table
 from feedspark.streaming import feeds as FS
 from feedspark.streaming import requests as RS
+from feedspark.streaming import versions as V
 from tests.compare import same_rows, spark_rows
 
 
@@ -87,6 +88,20 @@ def test_product_change_stream(spark, sf001, tmp_out):
     assert ok, msg
 
 
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark, tmp_out):
+    """Made-up store of 40 items, and one late batch that patches a single one."""
+    items = spark.createDataFrame([(f"p{i}", f'{{"productId":"p{i}","n":{i}}}') for i in range(40)], "productId string, item string")
+    src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
+    patch = '{"productId":"p7","updateKey":"n","updateValue":"%s"}'
+    for i, (seq, value) in enumerate([(20, "new"), (10, "late")]):
+        arrive(spark.createDataFrame([(seq, None, None, "PATCH", "/product", None, patch % value)], RS.REQUEST_SCHEMA), src, i)
+        RS.product_change_stream(spark, items, f"{src}/*", out, ckpt, parts=8)
+    log = V.committed(spark, out)
+    assert log.where("v = 0").count() > 1 and log.where("v = 1").count() == 1
+    got = {r["productId"]: r["value"] for r in RS.current_snapshot(spark, out).where("attribute = 'n'").collect()}
+    assert got == {f"p{i}": str(i) for i in range(40)} | {"p7": '"new"'}
+
+
 def test_hourly_counts_stream(spark, sf001, tmp_out):
     src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
     for i, part in enumerate(slices(spark, sf001)):
