@@ -5,9 +5,10 @@ heap of partial partitions, each with one part per shard, and repeatedly joins t
 with the largest spread in opposite order, largest part to smallest, so that their
 differences cancel.
 
-Two levels make it a Spark job: each task differences the groups it holds, which leaves
-one partial partition per Arrow batch of groups, and the same rule joins those, one short row
-of part sizes each, into the final shards. The driver sees these rows, never groups or documents.
+Levels make it a Spark job: each task differences the groups it holds, which leaves one
+partial partition per Arrow batch of groups. The same rule joins these, one short row of part
+sizes each, in as many further rounds of tasks as it takes to leave ``LAST`` of them at most,
+which the driver joins into the final shards. It never sees groups or documents.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from feedspark.llm.text import read_table
 from feedspark.session import materialize
 
 
+LAST = 1_000  # partial partitions that the driver joins at most
+TOGETHER = 1_000  # partial partitions that a task joins in a round
+
+
 def difference(partials: list[tuple[list[int], object]], parts: int) -> tuple[list[int], list[list[object]]]:
     """Join partial partitions into one: part sizes, and for each part its (partial, part) members.
 
@@ -77,6 +82,47 @@ def _local(parts: int):
     return run
 
 
+def _further(parts: int):
+    """Join one task's partial partitions: where each of their parts goes in the joined ones."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("block").to_pylist()
+            _, members = difference(list(zip(batch.column("sizes").to_pylist(), names)), parts)
+            rows = [(block, part, names[0], k) for k, found in enumerate(members) for block, part in found]
+            if rows:
+                block, part, upper, place = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block, pa.int64()), pa.array(part, pa.int32()), pa.array(upper, pa.int64()), pa.array(place, pa.int32())],
+                    names=["block", "part", "upper", "place"])
+
+    return run
+
+
+def _sizes(rows: DataFrame, block: str, part: str, parts: int) -> DataFrame:
+    """One row per partial partition: ``block`` and the ``sizes`` of its parts."""
+    return rows.groupBy(F.col(block).alias("block")).agg(
+        F.array(*(F.sum(F.when(F.col(part) == p, F.col("bytes")).otherwise(0)) for p in range(parts))).alias("sizes"))
+
+
+def place_parts(local: DataFrame, parts: int) -> DataFrame:
+    """``local(block, part, bytes)`` -> block, part, shard, for every part of every partial partition."""
+    blocks, steps = _sizes(local, "block", "part", parts), []
+    while len(last := blocks.limit(LAST + 1).collect()) > LAST:
+        blocks = materialize(blocks)
+        tasks = max(1, blocks.count() // TOGETHER)
+        step = materialize(blocks.repartition(tasks, "block").mapInArrow(_further(parts), "block long, part int, upper long, place int"))
+        steps.append(step)
+        moved = step.join(blocks, "block").withColumn("bytes", F.get("sizes", F.col("part")))
+        blocks = _sizes(moved, "upper", "place", parts)
+    _, members = difference([(r["sizes"], r["block"]) for r in sorted(last)], parts)
+    placed = F.broadcast(local.sparkSession.createDataFrame(  # at most LAST blocks
+        [(block, part, shard) for shard, found in enumerate(members) for block, part in found], "block long, part int, shard int"))
+    for step in reversed(steps):
+        placed = step.join(placed.toDF("upper", "place", "shard"), ["upper", "place"]).select("block", "part", "shard")
+    return placed
+
+
 def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` -> doc_id, size, text_crc32, group, shard, slot.
 
@@ -94,15 +140,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", te
     groups = rows.groupBy("group", "check").agg(F.sum("size").alias("bytes"))
     schema = "group long, check long, block long, part int, bytes long"
     local = materialize(groups.mapInArrow(_local(shards), schema))
-    # One row per block of groups (an Arrow batch) and part.
-    partials: dict[int, list[int]] = {}
-    for r in local.groupBy("block", "part").agg(F.sum("bytes").alias("bytes")).toLocalIterator():
-        partials.setdefault(r["block"], [0] * shards)[r["part"]] = r["bytes"]
-    _, members = difference([(sizes, block) for block, sizes in sorted(partials.items())], shards)
-    spark = docs.sparkSession
-    placed = spark.createDataFrame([(block, part, shard) for shard, found in enumerate(members) for block, part in found],
-                                   "block long, part int, shard int")
-    shard_of = local.join(F.broadcast(placed), ["block", "part"]).select("group", "check", "shard")
+    shard_of = local.join(place_parts(local, shards), ["block", "part"]).select("group", "check", "shard")
     sharded = materialize(rows.join(shard_of, ["group", "check"]).withColumn("_at", F.monotonically_increasing_id()))
     # Slots: rows are counted per partition and shard, and each partition starts where the ones before end.
     part = F.shiftright("_at", 33)

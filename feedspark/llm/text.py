@@ -47,6 +47,18 @@ def row_keys(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
             .otherwise(F.xxhash64(F.col(text)).bitwiseAND(F.lit(0xFFFFFF))).alias("_th")]
 
 
+def least_hashed(rows: DataFrame, most: int, seed: int, doc_id: str = "doc_id") -> DataFrame:
+    """At most ``most`` rows: those whose ids have the least hashes, whatever the partitioning.
+
+    Rows far above the last hash that can count are left out first, so few more than ``most`` are ever sorted.
+    """
+    h, n = F.xxhash64(doc_id, F.lit(seed)), rows.count()
+    share = (1.2 * most + 1_000) / max(n, 1)
+    if share < 1:
+        rows = rows.where(h < F.lit(int(share * 2**64) - 2**63))
+    return rows.orderBy(h, doc_id).limit(most)
+
+
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as (bytes, offsets); nulls are empty."""
     kind = pa.large_binary() if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type) else pa.large_string()

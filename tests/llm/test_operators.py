@@ -183,6 +183,26 @@ def test_shards_keep_groups_and_balance(docs, texts):
         assert slots == list(range(len(slots)))
 
 
+def test_partial_partitions_are_joined_in_rounds(spark, monkeypatch):
+    """Many made-up partial partitions of two parts, joined a few at a time: all parts are placed, and shards are even."""
+    rnd = random.Random(4)
+    rows = [(b, p, rnd.randrange(1, 1_000)) for b in range(300) for p in range(2)]
+    monkeypatch.setattr(sharding, "LAST", 5)
+    monkeypatch.setattr(sharding, "TOGETHER", 8)
+    placed = sharding.place_parts(spark.createDataFrame(rows, "block long, part int, bytes long"), 2).collect()
+    shard = {(r.block, r.part): r.shard for r in placed}
+    assert len(placed) == len(rows) and all(shard[b, 0] != shard[b, 1] for b in range(300))
+    sizes = [sum(n for b, p, n in rows if shard[b, p] == s) for s in range(2)]
+    assert abs(sizes[0] - sizes[1]) < 100
+
+
+def test_sample_of_the_least_hashes(spark):
+    rows = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    want = rows.orderBy(F.xxhash64("doc_id", F.lit(3))).limit(500)
+    assert {r[0] for r in T.least_hashed(rows.repartition(7), 500, 3).collect()} == {r[0] for r in want.collect()}
+    assert T.least_hashed(rows.limit(0), 500, 3).count() == 0
+
+
 def test_leaks_are_found_in_place(spark, docs, texts):
     items = [(1, texts[3][:150].rsplit(" ", 1)[0]), (2, "nothing of this kind is in any of the documents at all"), (3, None), (4, "")]
     got = decontaminate.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
