@@ -3,7 +3,9 @@
 Sources are folders where each arriving object is a new Parquet file (feed
 lines of one feed file, or rows of the object listing). Every job checkpoints
 its progress, runs with ``availableNow`` (process what has arrived, then stop),
-and writes idempotently, so a restart neither loses nor repeats a file:
+and writes idempotently, so a restart neither loses nor repeats a file. A batch takes
+every file that is waiting, so a backlog costs one pass over its lines, not one
+batch per file; ``files_per_batch`` sets a limit where smaller batches are wanted:
 
 - ``record_table_stream`` is a stateless projection written with Spark's
   exactly-once file sink;
@@ -27,6 +29,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedspark.layout import M25
 from feedspark.operators import assemble as A
@@ -41,10 +44,14 @@ LISTING_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint, et
 WIDE = M25.wide_names()
 
 
-def lines_stream(spark: SparkSession, source: str, prefix: str, files_per_batch: int) -> DataFrame:
-    s = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-         .parquet(source))
-    return s.where(F.col("file_path").startswith(prefix))
+def arriving(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of files as they arrive; without a limit a batch takes all that are waiting."""
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def lines_stream(spark: SparkSession, source: str, prefix: str, files_per_batch: int | None = None) -> DataFrame:
+    return arriving(spark, LINE_SCHEMA, files_per_batch).parquet(source).where(F.col("file_path").startswith(prefix))
 
 
 def record_table_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -75,12 +82,14 @@ def export_file_products(lines: DataFrame, out_dir: str) -> None:
     and overwrite only the output partitions of these files.
 
     Each file also gets one row with a null key, so that the earlier output of a file which
-    no longer yields products is replaced too; ``read_partitioned_output`` leaves it out."""
+    no longer yields products is replaced too; ``read_partitioned_output`` leaves it out.
+    Rows are gathered by file before they are written, so that many files at once don't each leave a
+    piece in every task's output."""
     body = lines.where(F.col("line_no") != 1)
     products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
     marks = lines.select("file_path").distinct()
-    (products.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_path").parquet(out_dir))
+    (products.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(out_dir))
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -93,8 +102,7 @@ def text_feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkp
     The stream only notices which files arrived: it selects their path, so file
     contents are not read by the stream itself. Each batch then reads its files
     with the exact line-numbering text reader (a CR before the LF stays in the
-    line) and exports them. Only the batch's paths reach the driver, at most
-    ``files_per_batch`` of them.
+    line) and exports them. Only the batch's paths reach the driver.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -102,8 +110,7 @@ def text_feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkp
         if paths:
             export_file_products(read_text_lines(spark, paths), out_dir)
 
-    src = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_batch).load(source).select("path", "length"))
+    src = arriving(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile").load(source).select("path", "length")
     q = (src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -142,7 +149,7 @@ def latest_snapshot_stream(spark: SparkSession, listing_source: str, lines: Data
             SN.register_snapshot(spark, folder, table_name, f"{folder.rsplit('/', 1)[-1]}-batch-{batch_id}")
         V.commit(spark, out_dir, batch_id)
 
-    src = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(listing_source)
+    src = arriving(spark, LISTING_SCHEMA, files_per_batch).parquet(listing_source)
     q = (src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -166,7 +173,7 @@ def latest_snapshot_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def catalog_upsert_stream(spark: SparkSession, source: str, listing: DataFrame | Callable[[], DataFrame],
                           out_dir: str, checkpoint: str, prefix: str = SN.LANDING_PREFIX,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int | None = None) -> None:
     """Merge each batch of arriving landing files into the keyed catalog.
 
     ``listing`` gives each file's modification time (and size; empty files are

@@ -5,15 +5,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedspark.layout import M25
 from feedspark.operators import assemble as A
 from feedspark.operators import keyed as K
 from feedspark.operators import records as R
+from feedspark.plans import history as H
 from feedspark.plans import products as P
 from feedspark.plans import snapshots as SN
 from feedspark.sources.tables import feed_files, feed_lines, table
+from feedspark.streaming import alerts as AL
 from feedspark.streaming import feeds as FS
 from feedspark.streaming import requests as RS
 from feedspark.streaming import versions as V
@@ -181,3 +184,44 @@ def test_only_committed_versions_are_read(spark, tmp_out):
     V.commit(spark, root, 1)  # a retried batch commits again under the same id
     V.commit(spark, root, 2)
     assert V.last_committed(spark, root) == 2
+
+
+def made_up_feed(spark, files=5):
+    """Lines and listing of small made-up landing files, each with a header line, two products and their prices."""
+    name, lines = f"{SN.LANDING_PREFIX}2024-01-0%d/a.txt", []
+    for i in range(files):
+        keys = [f"{k:011d}" for k in (i, i + 1)]
+        text = ["header", *(f"{k} A1 ".ljust(100) for k in keys), *(f"{k} Q01".ljust(27) + f"{100000 + i:013d}20240101" for k in keys)]
+        lines += [(name % (i + 1), n, line) for n, line in enumerate(text, 1)]
+    listing = spark.createDataFrame([(name % (i + 1), 100, f"e{i}") for i in range(files)], "file_path string, size_bytes bigint, etag string")
+    listing = listing.withColumn("modified_at", F.to_timestamp(F.substring("file_path", len(SN.LANDING_PREFIX) + 1, 10)))
+    return spark.createDataFrame(lines, FS.LINE_SCHEMA), listing.select("file_path", "modified_at", "size_bytes", "etag")
+
+
+def batches(ckpt):
+    return [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()]
+
+
+@pytest.mark.parametrize("job", ["catalog_upsert"])
+def test_a_backlog_of_files_is_one_batch(spark, tmp_out, job):
+    lines, listing = made_up_feed(spark)
+    src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
+    arriving = listing if job == "latest_snapshot" else lines
+    for i, r in enumerate(listing.collect()):
+        rows = arriving.where(F.col("file_path") == r["file_path"])
+        if job == "text_feed_file":
+            rows.coalesce(1).sortWithinPartitions("line_no").select("line").write.text(f"{src}/{i}")
+        else:
+            arrive(rows, src, i)
+    if job == "latest_snapshot":
+        FS.latest_snapshot_stream(spark, f"{src}/*", lines, out, ckpt)
+        assert FS.latest_snapshot_rows(spark, out).count() == 2
+    elif job in ("catalog_upsert", "price_alert"):
+        run = FS.catalog_upsert_stream if job == "catalog_upsert" else AL.price_alert_stream
+        run(spark, f"{src}/*", listing, out, ckpt)
+        found = H.catalog_table(spark, out).read() if job == "catalog_upsert" else AL.price_alerts(AL.price_table(spark, out))
+        assert found.count() == (6 if job == "catalog_upsert" else 4)
+    else:
+        getattr(FS, f"{job}_stream")(spark, f"{src}/*/*.txt" if job == "text_feed_file" else f"{src}/*", out, ckpt)
+        assert spark.read.parquet(out).where("NDC IS NOT NULL").count() == (20 if job == "record_table" else 10)
+    assert len(batches(ckpt)) == 1
