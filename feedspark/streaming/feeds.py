@@ -88,7 +88,7 @@ def export_file_products(lines: DataFrame, out_dir: str) -> None:
     body = lines.where(F.col("line_no") != 1)
     products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
     marks = lines.select("file_path").distinct()
-    (products.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
+    (products.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("file_path")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(out_dir))
 
 
@@ -96,7 +96,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def text_feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int | None = None) -> None:
     """``feed_file_stream`` over raw feed text files landing under ``source`` (a path or glob).
 
     The stream only notices which files arrived: it selects their path, so file

@@ -202,7 +202,7 @@ def batches(ckpt):
     return [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()]
 
 
-@pytest.mark.parametrize("job", ["catalog_upsert"])
+@pytest.mark.parametrize("job", ["catalog_upsert", "text_feed_file"])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_out, job):
     lines, listing = made_up_feed(spark)
     src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
@@ -225,3 +225,10 @@ def test_a_backlog_of_files_is_one_batch(spark, tmp_out, job):
         getattr(FS, f"{job}_stream")(spark, f"{src}/*/*.txt" if job == "text_feed_file" else f"{src}/*", out, ckpt)
         assert spark.read.parquet(out).where("NDC IS NOT NULL").count() == (20 if job == "record_table" else 10)
     assert len(batches(ckpt)) == 1
+
+
+def test_an_exported_file_is_not_scattered(spark, tmp_out):
+    lines, _ = made_up_feed(spark)
+    FS.export_file_products(lines.repartition(8), tmp_out)
+    assert all(len([n for n in names if n.endswith(".parquet")]) <= 1 for _, _, names in os.walk(tmp_out))
+    assert FS.read_partitioned_output(spark, tmp_out).count() == 10
