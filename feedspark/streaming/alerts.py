@@ -71,7 +71,7 @@ def alert_changes(table: KeyedTable, after: int) -> DataFrame:
 
 
 def price_alert_stream(spark: SparkSession, source: str, listing: DataFrame | Callable[[], DataFrame], out_dir: str,
-                       checkpoint: str, prefix: str = LANDING_PREFIX, files_per_batch: int = 1) -> None:
+                       checkpoint: str, prefix: str = LANDING_PREFIX, files_per_batch: int | None = None) -> None:
     """Merge each batch of arriving landing files into the price table under ``out_dir``.
 
     ``listing`` gives the files' landing times, or is a function that returns the current listing for each batch.
