@@ -64,7 +64,7 @@ def record_table_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def feed_file_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                     prefix: str = SN.LANDING_PREFIX, files_per_batch: int = 1) -> None:
+                     prefix: str = SN.LANDING_PREFIX, files_per_batch: int | None = None) -> None:
     """Per arriving landing file: drop line 1, join records by key within the file
     anchored on A1, and write that file's rows to its own output partition."""
 
