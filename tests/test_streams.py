@@ -202,7 +202,7 @@ def batches(ckpt):
     return [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()]
 
 
-@pytest.mark.parametrize("job", ["catalog_upsert", "text_feed_file", "latest_snapshot", "price_alert", "feed_file"])
+@pytest.mark.parametrize("job", ["catalog_upsert", "text_feed_file", "latest_snapshot", "price_alert", "feed_file", "record_table"])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_out, job):
     lines, listing = made_up_feed(spark)
     src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
