@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the product API request log.
 
 The log arrives as Parquet files in ingestion order; a row may land hours after
-rows with a larger ``seq``.
+rows with a larger ``seq``. A batch takes every file that is waiting, unless ``files_per_batch`` limits it.
 
 - ``product_change_stream`` keeps the mergeable replay state (last whole-item
   write per key, last patch per key and attribute) as a stored table in key
@@ -21,6 +21,7 @@ from feedspark.operators import keyed as K
 from feedspark.session import materialize
 from feedspark.stored import DEFAULT_PARTS, KeyedTable
 from feedspark.streaming import versions as V
+from feedspark.streaming.feeds import arriving
 
 REQUEST_SCHEMA = ("seq bigint, received_at timestamp, ingested_at timestamp, httpMethod string, path string, "
                   "queryStringParameters map<string,string>, body string")
@@ -29,8 +30,8 @@ STATE_SCHEMA = (f"{K.KEY} string, attribute string, w struct<seq: bigint, op: st
                 "p struct<seq: bigint, value: variant>")
 
 
-def _request_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def _request_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    return arriving(spark, REQUEST_SCHEMA, files_per_batch).parquet(source)
 
 
 def store_table(spark: SparkSession, out_dir: str, parts: int = DEFAULT_PARTS) -> KeyedTable:
@@ -47,7 +48,7 @@ def _state_rows(state: tuple[DataFrame, DataFrame]) -> DataFrame:
 
 
 def product_change_stream(spark: SparkSession, items: DataFrame, source: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int = 1, parts: int = DEFAULT_PARTS) -> None:
+                          files_per_batch: int | None = None, parts: int = DEFAULT_PARTS) -> None:
     """Apply arriving requests to the stored state; the first batch also loads ``items``."""
     table = store_table(spark, out_dir, parts)
     no_files = spark.createDataFrame([], "file_path string")
@@ -72,7 +73,7 @@ def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def request_hourly_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                                 files_per_batch: int = 1) -> None:
+                                 files_per_batch: int | None = None) -> None:
     """Requests per UTC hour and route; each batch writes the full, updated counts."""
     s = _request_stream(spark, source, files_per_batch)
     counts = (s.groupBy(F.window("received_at", "1 hour").alias("w"),

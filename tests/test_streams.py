@@ -232,3 +232,14 @@ def test_an_exported_file_is_not_scattered(spark, tmp_out):
     FS.export_file_products(lines.repartition(8), tmp_out)
     assert all(len([n for n in names if n.endswith(".parquet")]) <= 1 for _, _, names in os.walk(tmp_out))
     assert FS.read_partitioned_output(spark, tmp_out).count() == 10
+
+
+def test_a_backlog_of_requests_is_one_batch(spark, tmp_out):
+    """Made-up patches of one item; the last one by ``seq`` counts."""
+    src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
+    items = spark.createDataFrame([("p", '{"productId":"p"}')], "productId string, item string")
+    for i, seq in enumerate([2, 3, 1]):
+        body = f'{{"productId":"p","updateKey":"n","updateValue":{seq}}}'
+        arrive(spark.createDataFrame([(seq, None, None, "PATCH", "/product", None, body)], RS.REQUEST_SCHEMA), src, i)
+    RS.product_change_stream(spark, items, f"{src}/*", out, ckpt)
+    assert [tuple(r) for r in RS.current_snapshot(spark, out).collect()] == [("p", "n", "3")] and len(batches(ckpt)) == 1
