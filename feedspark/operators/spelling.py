@@ -25,10 +25,12 @@ def shortened(name: Column, characters: int) -> Column:
 def similar_pairs(names: DataFrame, name: str, max_distance: int) -> DataFrame:
     """``name_a < name_b, distance`` of all different names at most ``max_distance`` edits apart.
 
-    An edit inserts, removes or replaces one character. Null names have no partners.
+    An edit inserts, removes or replaces one character. Null names have no partners. A name of n characters is listed
+    under about n^max_distance / 2 texts, which Spark's size estimates don't see: so the lists are joined by
+    sorting, as they could be far too large to send to every executor.
     """
     listed = names.where(F.col(name).isNotNull()).select(F.col(name).alias("name")).distinct().select(
         "name", F.explode(shortened(F.col("name"), max_distance)).alias("text")).select("name", F.xxhash64("text").alias("text"))
     a, b = listed.withColumnRenamed("name", "name_a"), listed.withColumnRenamed("name", "name_b")
-    met = a.join(b, "text").where("name_a < name_b").select("name_a", "name_b").distinct()
+    met = a.join(b.hint("merge"), "text").where("name_a < name_b").select("name_a", "name_b").distinct()
     return met.withColumn("distance", F.levenshtein("name_a", "name_b")).where(F.col("distance") <= max_distance)

@@ -146,3 +146,12 @@ def test_estimates_are_close(spark, root):
 def test_survey_preview_is_the_first_by_id(spark, root):
     ids = sorted(r[0] for r in survey.responses(spark, root).select("ResponseId").collect() if r[0] is not None)
     assert [r["ResponseId"] for r in survey.survey_preview(spark, root).collect()] == ids[:2]
+
+
+def test_lists_of_shortened_names_are_not_broadcast(spark):
+    """A few names make many texts, so the lists must not be sent whole to every executor."""
+    names = spark.createDataFrame([("abcde",), ("abcdx",), ("vwxyz",)], "name string")
+    pairs = similar_pairs(names, "name", 2)
+    assert [tuple(r) for r in pairs.collect()] == [("abcde", "abcdx", 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
