@@ -1,15 +1,14 @@
 """Quality rules: an isolation forest over rule statistics, calibrated on labelled rows.
 
 Every document gets statistics that quality rules read (words, symbols, repeated lines and
-windows, letter cases, word variety). An isolation forest splits a small random sample on
+windows, letter cases, word variety). An isolation forest splits the labelled documents on
 random values of random statistics; a document that few splits set apart is an anomaly.
-The path length below which documents are rejected comes from labelled rows: the value that
-best separates good from bad ones among those that reject at most ``max_good_rejected`` of
+The path length below which documents are rejected comes from the labels: the value that
+best separates good from bad documents among those that reject at most ``max_good_rejected`` of
 the good.
 
-The forest is fitted on a bounded sample (``trees * tree_rows`` rows); everything else,
-scoring included, covers every whole text. An empty or null text has no words and fails the
-base rule.
+Forest and threshold are fitted on every labelled document, and every whole text is scored.
+An empty or null text has no words and fails the base rule.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
+from feedspark.operators.numbering import totals_before
 from feedspark.session import materialize
 
 SYMBOLS = np.zeros(256, bool)
@@ -32,6 +32,7 @@ STATISTICS = ["symbol_rate", "dup_line_rate", "repeat_word_rate", "upper_rate",
               "distinct_rate"]
 #: Split by the forest. Repetition is left to the base rule: shared boilerplate makes good documents repeat too.
 FOREST = ["symbol_rate", "upper_rate", "word_length", "mark_rate"]
+TASK_ROWS = 20_000  # labelled rows per task while the forest grows
 SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
           + ", ".join(f"{s} double" for s in STATISTICS))
 
@@ -109,90 +110,126 @@ def rule_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, {SCHEMA}")
 
 
-def fit_forest(sample: np.ndarray, trees: int, tree_rows: int, seed: int) -> list[tuple[np.ndarray, ...]]:
-    """Isolation trees as arrays: split statistic (-1: leaf), split value, children, path length at a leaf."""
+Forest = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def leaves(split: np.ndarray, value: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The node of one tree at which each row ends."""
+    at = np.zeros(len(rows), np.int64)
+    while (inner := np.flatnonzero(split[at] >= 0)).size:
+        node = at[inner]
+        at[inner] = 2 * node + 1 + (rows[inner, split[node]] >= value[node])
+    return at
+
+
+def node_ranges(known: DataFrame, forest: Forest, level: int) -> DataFrame:
+    """Per node of a level that rows reach: its tree, its place, its good and bad rows, and each statistic's range."""
+    split, value, _ = forest
+    trees, first, width = len(split), 2**level - 1, 2**level
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((trees * width, 2), np.int64)
+        low, high = np.full((trees * width, len(FOREST)), np.inf), np.full((trees * width, len(FOREST)), -np.inf)
+        for batch in batches:
+            rows = np.column_stack([batch.column(s).to_numpy() for s in FOREST])
+            good = batch.column("quality").to_numpy() == 1
+            for tree in range(trees if len(rows) else 0):
+                at = leaves(split[tree], value[tree], rows) - first
+                order = np.argsort(at, kind="stable")
+                order = order[np.searchsorted(at[order], 0):]  # rows that ended at an earlier level are done
+                if not len(order):
+                    continue
+                starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+                slot = tree * width + at[order][starts]
+                counts[slot] += np.add.reduceat(np.column_stack([good, ~good])[order].astype(np.int64), starts)
+                low[slot] = np.minimum(low[slot], np.minimum.reduceat(rows[order], starts))
+                high[slot] = np.maximum(high[slot], np.maximum.reduceat(rows[order], starts))
+        slot = np.flatnonzero(counts.any(axis=1))
+        columns = [slot // width, slot % width + first, *counts[slot].T, *low[slot].T, *high[slot].T]
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+
+    ends = [f"{end}_{s}" for end in ("low", "high") for s in FOREST]
+    names = ["tree", "node", "good", "bad", *ends]
+    found = known.mapInArrow(run, ", ".join(f"{n} {'double' if n in ends else 'long'}" for n in names))
+    return found.groupBy("tree", "node").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), *[
+        (F.min if n.startswith("low") else F.max)(n).alias(n) for n in ends])
+
+
+def fit_forest(known: DataFrame, bad_weight: float, trees: int, depth: int, seed: int) -> Forest:
+    """Isolation trees over every row of ``known``: split statistic (-1: leaf), split value and path length by tree and node.
+
+    The children of node i are 2 i + 1 and 2 i + 2. All trees grow by one level at a time: Spark finds what each node
+    holds, and the split is drawn between the ends of a statistic there. So only the nodes reach the driver.
+    """
     random = np.random.default_rng(seed)
-    depth = int(np.ceil(np.log2(max(tree_rows, 2))))
-
-    def unresolved(n: int) -> float:  # mean further path of n rows that a leaf still holds
-        return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
-
-    forest = []
-    for _ in range(trees if len(sample) else 0):
-        rows = sample[random.choice(len(sample), min(tree_rows, len(sample)), replace=False)]
-        nodes: list[list[float]] = []
-
-        def grow(part: np.ndarray, level: int) -> int:
-            at = len(nodes)
-            nodes.append([-1, 0.0, 0, 0, level + unresolved(len(part))])
-            low, high = part.min(axis=0), part.max(axis=0)
-            open_ = np.flatnonzero(high > low)
-            if level < depth and len(part) > 1 and len(open_):
-                k = int(random.choice(open_))
-                value = random.uniform(low[k], high[k])
-                left = part[:, k] < value
-                if left.any() and not left.all():
-                    nodes[at][:4] = [k, value, grow(part[left], level + 1), grow(part[~left], level + 1)]
-            return at
-
-        grow(rows, 0)
-        table = np.array(nodes)
-        forest.append((table[:, 0].astype(int), table[:, 1], table[:, 2].astype(int), table[:, 3].astype(int), table[:, 4]))
+    shape = (trees, 2 ** (depth + 1) - 1)
+    split, value, length = forest = np.full(shape, -1, np.int8), np.zeros(shape), np.zeros(shape)
+    for level in range(depth + 1):
+        nodes = np.array(sorted(map(tuple, node_ranges(known, forest, level).collect())), float)
+        if not len(nodes):
+            break
+        tree, node = nodes[:, 0].astype(int), nodes[:, 1].astype(int)
+        rows = nodes[:, 2] + bad_weight * nodes[:, 3]
+        low, high = nodes[:, 4:4 + len(FOREST)], nodes[:, 4 + len(FOREST):]
+        more = np.maximum(rows, 2)  # mean further path of the rows that a leaf still holds
+        length[tree, node] = level + np.where(rows < 2, 0.0, 2 * (np.log(more - 1) + 0.5772156649) - 2 * (more - 1) / more)
+        if level < depth:
+            chosen = np.argmax(np.where(high > low, random.random(low.shape), -1.0), axis=1)
+            at = np.arange(len(nodes)), chosen
+            inner = (high[at] > low[at]) & (rows > 1)
+            split[tree[inner], node[inner]] = chosen[inner]
+            value[tree, node] = high[at] - random.random(len(nodes)) * (high[at] - low[at])  # above the low end
     return forest
 
 
-def path_lengths(forest: list[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray:
+def path_lengths(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """Mean path length of each row over the trees: short means easily set apart."""
     total = np.zeros(len(rows))
-    for split, value, left, right, length in forest:
-        at = np.zeros(len(rows), int)
-        while (inner := np.flatnonzero(split[at] >= 0)).size:
-            node = at[inner]
-            at[inner] = np.where(rows[inner, split[node]] < value[node], left[node], right[node])
-        total += length[at]
-    return total / max(len(forest), 1)
-
-
-def threshold(lengths: np.ndarray, good: np.ndarray, max_good_rejected: float) -> float:
-    """Reject below this path length: the best balance of good kept and bad rejected within the limit."""
-    if not good.any() or good.all():
+    for split, value, length in zip(*forest):
+        total += length[leaves(split, value, rows)]
+    return total / max(len(forest[0]), 1)
+
+
+def threshold(lengths: DataFrame, max_good_rejected: float) -> float:
+    """Reject below this ``path_length``: the best balance of good kept and bad rejected (``quality``) within the limit."""
+    good = (F.col("quality") == 1).cast("long")
+    counts = lengths.groupBy("path_length").agg(F.sum(good).alias("good"), F.sum(1 - good).alias("bad"))
+    all_good, all_bad = counts.agg(F.sum("good"), F.sum("bad")).first()
+    if not all_good or not all_bad:
         return 0.0
-    ranked_good, ranked_bad = np.sort(lengths[good]), np.sort(lengths[~good])
-    cuts = np.unique(lengths)
-    lost = np.searchsorted(ranked_good, cuts) / len(ranked_good)
-    found = np.searchsorted(ranked_bad, cuts) / len(ranked_bad)
-    value = np.where(lost <= max_good_rejected, found - lost, -1.0)
-    return float(cuts[int(np.argmax(value))])
+    below = totals_before(counts, "path_length", ["good", "bad"])
+    lost, found = F.col("good") / all_good, F.col("bad") / all_bad
+    return below.where(lost <= max_good_rejected).orderBy((found - lost).desc(), "path_length").first()["path_length"]
 
 
-def isolation_verdicts(docs: DataFrame, labels: DataFrame, trees: int = 100, tree_rows: int = 256,
-                       label_rows: int = 20_000, bad_share: float = 0.01, max_good_rejected: float = 0.005,
-                       seed: int = 7) -> DataFrame:
+def isolation_verdicts(docs: DataFrame, labels: DataFrame, trees: int = 100, depth: int = 8, bad_share: float = 0.01,
+                       max_good_rejected: float = 0.005, seed: int = 7) -> DataFrame:
     """``docs(doc_id, text)``, ``labels(doc_id, quality)`` -> statistics, path_length and kept for every document.
 
-    At most ``label_rows`` labelled rows fit the forest and calibrate the threshold; the sample
-    follows a hash of the id, so it does not depend on partitions. The forest sees the good rows
-    and bad ones up to ``bad_share``, so that bad documents are rare there and stand apart.
+    Every labelled row that passes the base rule fits the forest and calibrates the threshold. In the forest the
+    bad rows together weigh at most ``bad_share`` of the good ones, so that bad documents are rare there and stand apart.
     Without labels of both kinds the forest rejects nothing beyond the base rule.
     """
     stats = materialize(rule_statistics(docs))
     marked = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    known = materialize(stats.where("not base_failed").join(marked, "doc_id").select("doc_id", "quality", *FOREST))
-    pick = T.least_hashed(known, label_rows, seed).toPandas()
-    seen, good = pick[FOREST].to_numpy(float), pick["quality"].to_numpy() == 1
-    usual = np.concatenate([seen[good], seen[~good][: int(np.ceil(bad_share * good.sum()))]])
-    forest = fit_forest(usual, trees, tree_rows, seed)
-    cut = threshold(path_lengths(forest, seen), good, max_good_rejected)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = materialize(stats.where("not base_failed").join(marked, "doc_id").select("quality", *FOREST))
+    good, rows = known.agg(F.count_if(F.col("quality") == 1), F.count(F.lit(1))).first()
+    # Each task reports on all nodes, so tasks get enough rows to be worth that.
+    known = known.coalesce(rows // TASK_ROWS + 1)
+    weight = min(1.0, bad_share * good / max(rows - good, 1))
+    forest = fit_forest(known, weight, trees if good else 0, depth, seed)
+
+    def lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.column_stack([batch.column(s).to_numpy() for s in FOREST])
-            lengths = path_lengths(forest, rows)
-            kept = (lengths >= cut) & ~np.asarray(batch.column("base_failed").to_pylist(), bool)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lengths), pa.array(kept)],
-                                             names=[*batch.schema.names, "path_length", "kept"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(path_lengths(forest, rows))],
+                                             names=[*batch.schema.names, "path_length"])
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(lengths, ", ".join(f"{n} {t}" for n, t in [*rows.dtypes, ("path_length", "double")]))
 
-    return stats.mapInArrow(run, f"doc_id {dict(stats.dtypes)['doc_id']}, {SCHEMA}, path_length double, kept boolean")
+    cut = threshold(scored(known), max_good_rejected)
+    return scored(stats).withColumn("kept", ~F.col("base_failed") & (F.col("path_length") >= cut))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,28 @@ def test_odd_documents_are_rejected(spark):
     assert quality.isolation_verdicts(docs.limit(0), labels).count() == 0
 
 
+def test_every_label_counts(spark):
+    """The threshold is the best one over all 24,000 labelled texts; they are made up, with more capitals in the bad ones."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(24_000):
+        good = int(i % 6 > 0)
+        words = rnd.choices(PLAIN, k=11)
+        for k in range(rnd.choice([0, 0, 0, 1, 2]) if good else rnd.choice([1, 3, 5, 8])):
+            words[k] = words[k].upper()
+        rows.append((i, " ".join(words), good))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    got = quality.isolation_verdicts(table.select("doc_id", "text"), table.select("doc_id", "quality"), trees=20).join(
+        table.select("doc_id", "quality"), "doc_id").where("not base_failed").toPandas()
+    lengths, good = got.path_length.to_numpy(), got.quality.to_numpy() == 1
+    assert len(got) > 23_000
+    cuts = np.unique(lengths)
+    lost = np.searchsorted(np.sort(lengths[good]), cuts) / good.sum()
+    found = np.searchsorted(np.sort(lengths[~good]), cuts) / (~good).sum()
+    best = cuts[np.argmax(np.where(lost <= 0.005, found - lost, -1))]
+    assert best > cuts[0] and (got.kept.to_numpy() == (lengths >= best)).all()
+
+
 @pytest.fixture(scope="module")
 def long_texts():
     """Texts of 0.4 to 2.4 MB, longer together than what is worked on at once; two share a passage, two are near copies."""
