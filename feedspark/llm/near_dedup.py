@@ -15,9 +15,9 @@
    that met in a list may still be linked. They are told apart by what each adds to the list's
    first central member or lacks of it. If one of two linked members isn't linked to the central
    one, they must share such differences: more than about half of those that the nearer one has.
-   So members are listed under their first differences in a fixed order, added shingles first, and
+   So members are listed under their first differences, from the rarest to the most common, and
    those that meet there are compared. Members that differ in their own ways meet nobody, however
-   large the family of similar texts is.
+   large the family of similar texts is and whatever passage many of them add or lack.
 6. Connected components of both kinds of links are the groups of near duplicates.
 
 Inside these steps ``_id`` is a hash of a row's doc_id and text, so different texts stay apart even
@@ -154,7 +154,7 @@ def _verified(shingle: int, percent: int):
 
 
 def _differences(shingle: int, percent: int):
-    """The first differences of each member b from the central member a; see ``crossing_pairs``.
+    """How each member b differs from the central member a, added shingles first; see ``crossing_pairs``.
 
     Two sets are linked if ``(100 + percent) * differences <= (100 - percent) * (sum of their sizes)``. With this,
     and as x and y differ exactly where their differences from a differ, follows how many differences linked x and y must share.
@@ -165,8 +165,8 @@ def _differences(shingle: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _full_sets(shingle)
         for batch in batches:
-            found: dict[str, list] = {c: [] for c in ("key", "row", "n", "added", "lacking", "diff", "near", "early", "bits")}
-            for row, (centre, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b")))):
+            told, keys = [], [np.zeros(0, np.uint64)]
+            for centre, a, b in zip(*(batch.column(c).to_pylist() for c in ("a", "text_a", "text_b"))):
                 one, two = sets(a, b)
                 added, lacking = np.setdiff1d(two, one, True), np.setdiff1d(one, two, True)
                 n, diff = len(two), len(added) + len(lacking)
@@ -176,23 +176,15 @@ def _differences(shingle: int, percent: int):
                 early = min(listed, diff - (over * diff + under * (len(one) - n)) // (2 * over))
                 reach = under * (200 * n + percent * (len(one) + n)) >= percent * over * diff  # of partners that are near
                 size = listed if reach and not near else early
-                if size < 1:
-                    continue
-                at = np.arange(size)
-                keys = T.mix(np.concatenate([added ^ kinds[0], lacking ^ kinds[1]]) + T.mix(np.array([centre]).view(np.uint64)))
-                bits = np.bitwise_or.reduce(np.uint64(1) << (keys & np.uint64(63)))  # one bit or more for all differences
-                found["key"].append(keys[:size])
-                found["added"].append(np.maximum(len(added) - at - 1, 0))
-                found["lacking"].append(np.minimum(len(lacking), diff - at - 1))
-                found["early"].append(at < early)
-                for c, value in (("row", row), ("n", n), ("diff", diff), ("near", near), ("bits", bits.astype(np.int64))):
-                    found[c].append(np.full(size, value))
-            if found["key"]:
-                held = {c: np.concatenate(v) for c, v in found.items()}
-                which = pa.array(held.pop("row"))
-                held["key"] = held["key"].view(np.int64)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, held.values()), batch.column("b").take(which), batch.column("label").take(which)],
-                                                 names=[*held, "_id", "label"])
+                told.append((n, diff, len(added), near, early, size, diff if size > 0 else 0))
+                if size > 0:
+                    keys.append(T.mix(np.concatenate([added ^ kinds[0], lacking ^ kinds[1]]) + T.mix(np.array([centre]).view(np.uint64))))
+            *columns, held = zip(*told) if told else [()] * 7
+            offsets = pa.array(np.concatenate([[0], np.cumsum(held)]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("a", "b", "label")), *(pa.array(c, pa.bool_() if at == 3 else pa.int64()) for at, c in enumerate(columns)),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).view(np.int64)))],
+                names=["a", "_id", "label", "n", "diff", "added", "near", "early", "listed", "keys"])
 
     return run
 
@@ -230,19 +222,37 @@ def mixed_members(ranked: DataFrame, labels: DataFrame) -> DataFrame:
     return grouped.join(mixed, "key").where("a <> m._id").select("a", F.col("m._id").alias("b"), "label").distinct()
 
 
+def first_differences(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """key, _id, label, n, near, early, added, lacking, diff: the differences that ``mixed_members`` are listed under.
+
+    The order is from the rarest difference to the most common one. One that a single member has comes first and
+    can't be shared, so it takes up a place but no row. ``added`` and ``lacking`` count the differences that follow.
+    """
+    told = materialize(_with_texts(members, texts).mapInArrow(
+        _differences(shingle, percent), "a long, _id long, label long, n long, diff long, added long, near boolean, early long, listed long, keys array<long>")
+        .withColumn("row", F.xxhash64("a", "_id")))
+    each = (told.select("row", "added", F.posexplode("keys").alias("at", "key"))
+            .select("key", "row", (F.col("at") < F.col("added")).cast("int").alias("adds")))
+    shared = each.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    last_first = Window.partitionBy("row").orderBy(F.desc("holders"), "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = each.join(shared, "key").select("key", "row", F.count("*").over(last_first).alias("left"),
+                                             (F.sum("adds").over(last_first) - F.col("adds")).alias("more"))
+    at = F.col("diff") - F.col("left")
+    return (placed.join(told.drop("keys", "added"), "row").where(at < F.col("listed"))
+            .select("key", "_id", "label", "n", "near", (at < F.col("early")).alias("early"), F.col("more").alias("added"),
+                    (F.col("left") - 1 - F.col("more")).alias("lacking"), "diff"))
+
+
 def crossing_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of ``mixed_members`` from different groups that may be linked.
 
     For two linked members x and y, of which y isn't linked to the central one, the first difference that both have
-    is an early one of x and among those listed of y. From what follows it in both, and from the bits that only one of
-    them has, the join tells whether they can share enough.
+    is an early one of x and among those listed of y. From what follows it in both, the join tells whether they can
+    share enough.
     """
-    rows = materialize(_with_texts(members, texts).mapInArrow(
-        _differences(shingle, percent), "key long, n long, added long, lacking long, diff long, near boolean, early boolean, bits long, _id long, label long"))
+    rows = materialize(first_differences(members, texts, shingle, percent))
     far = rows.where("NOT near").select("key", *[F.col(c).alias(f"o_{c}") for c in rows.columns if c != "key"])
-    own = lambda bits, others: F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(F.col(others))))  # at least so many aren't shared
-    shared = F.least(1 + F.least("added", "o_added") + F.least("lacking", "o_lacking"),
-                     F.col("diff") - own("bits", "o_bits"), F.col("o_diff") - own("o_bits", "bits"))
+    shared = 1 + F.least("added", "o_added") + F.least("lacking", "o_lacking")
     possible = (100 + percent) * (F.col("diff") + F.col("o_diff") - 2 * shared) <= (100 - percent) * (F.col("n") + F.col("o_n"))
     return (rows.where("early").join(far, "key")
             .where((F.col("label") != F.col("o_label")) & (F.col("near") | F.col("o_early")) & possible & _compatible(percent, "n", "o_n"))

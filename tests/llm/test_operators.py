@@ -325,6 +325,19 @@ def test_near_duplicates_in_a_large_family(spark, shingle, percent):
     assert len({c for _, c in want.values()}) > 5 and got == want
 
 
+@pytest.mark.parametrize("shingle,percent", [(5, 80)])
+def test_a_passage_that_many_members_add_pairs_none_of_them(spark, shingle, percent):
+    """Made-up texts that all hold half of one text and the same passage, but are otherwise their own; the last two are alike."""
+    rnd = random.Random(5)
+    base, passage, *own = ([f"w{rnd.randrange(10**9)}" for _ in range(n)] for n in [120, 40] + [60] * 300)
+    texts = [base, *(base[:60] + passage + words for words in own)]
+    texts.append([*texts[-1][:-2], "other", "end"])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "_id long, text string")
+    members = spark.createDataFrame([(0, i, i) for i in range(1, len(texts))], "a long, b long, label long")
+    pairs = near_dedup.crossing_pairs(members, repeats.packed(rows), shingle, percent)
+    assert [tuple(r) for r in pairs.collect()] == [(300, 301)]
+
+
 def test_near_duplicates_keep_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 70, "x"), (2, "a b c d e f", 80, "y"), (3, None, 90, None)],
                                  "doc_id long, text string, _id long, label string")
