@@ -27,6 +27,7 @@ from feedspark.llm import text as T
 
 CUT_WINDOW = 8  # bytes that the rolling hash sees, a power of two
 CUT_EVERY = 128  # mean bytes between cuts
+AT_ONCE = 2_000  # words in one call of the tokenizer, which needs hundreds of bytes for each
 
 
 def load(path: str) -> tuple:
@@ -86,8 +87,7 @@ class Pieces:
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)  # sorted hashes
-        self.place = np.zeros(0, np.int64)  # of each in the arrays below
-        self.begins = np.zeros(0, np.int64)
+        self.begins = np.zeros(0, np.int64)  # of each one's ids
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -104,14 +104,12 @@ class Pieces:
         if new.any():
             lengths, flat = encode(first[new])
             self.encoded += len(lengths)
-            self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+            to = np.searchsorted(self.known, distinct[new])
+            self.known = np.insert(self.known, to, distinct[new])
+            self.begins = np.insert(self.begins, to, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, to, lengths)
             self.ids = np.concatenate([self.ids, flat])
-            place = np.concatenate([self.place, np.arange(len(self.lengths), len(self.lengths) + len(lengths))])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            known = np.concatenate([self.known, distinct[new]])
-            order = np.argsort(known)
-            self.known, self.place = known[order], place[order]
-        chosen = self.place[np.searchsorted(self.known, distinct)][which]
+        chosen = np.searchsorted(self.known, distinct)[which]
         return self.ids[_expand(self.lengths, self.begins, chosen)], np.append(0, np.cumsum(self.lengths[chosen]))
 
 
@@ -140,7 +138,9 @@ class Encoder:
         raw = data.tobytes()
 
         def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return self._encode_apart([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            parts = [self._encode_apart(texts[k: k + AT_ONCE]) for k in range(0, len(texts), AT_ONCE)]
+            return np.concatenate([n for n, _ in parts]), np.concatenate([ids for _, ids in parts])
 
         ids, begins = self.words.ids_of(T.word_hashes(data, starts, ends), encode)
         return np.diff(begins[rows]), ids

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedspark.llm import text as T
 
+SETTLED_BYTES = 8 << 20  # of texts whose copies are settled before the shuffle
 REGION = ["route", "key", "ctx", "proof", "_id", "_th", "start", "end", "at", "many", "done"]
 REGION_SCHEMA = "route long, key long, ctx long, proof int, _id long, _th long, start long, end long, at long, many boolean, done boolean"
 SPAN_SCHEMA = "key long, _id long, _th long, start long, end long, at long, open boolean"
@@ -77,7 +78,7 @@ def regions(docs: DataFrame, find: Callable, later_only: bool) -> DataFrame:
         for batch in batches:
             data, offsets = T.buffers(batch.column("text"))
             ids, hashes = (batch.column(c).to_numpy() for c in ("_id", "_th"))
-            for first, last in T.slices(offsets, 8 * T.SLICE_BYTES):
+            for first, last in T.slices(offsets, SETTLED_BYTES):
                 parts = []
                 for a, b in T.slices(offsets[first: last + 1] - offsets[first]):
                     a, b = a + first, b + first

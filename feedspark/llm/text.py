@@ -2,7 +2,8 @@
 
 A batch's strings are one byte buffer with offsets. Everything here works on that
 buffer with numpy, so the cost per word is a few array operations, and on slices of
-about a megabyte, so temporary arrays stay small whatever the batch size.
+a quarter of a megabyte, so temporary arrays stay small whatever the batch size. A Python worker
+keeps much of the memory that it once needed, so this also bounds what idle workers hold.
 
 Hashes are 64-bit polynomial hashes over prefix sums modulo 2**64: equal strings have
 equal hashes wherever they stand, on every executor and in every run.
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -162,6 +163,26 @@ def test_shared_passages_are_encoded_once(texts):
     assert added[0] > 50 and max(added[1:]) < 12
 
 
+def test_memory_does_not_follow_the_batch():
+    """Made-up texts of 4 MB in one batch: encoding them takes a few arrays of one slice at a time."""
+    rnd = random.Random(7)
+    words = ["".join(rnd.choices("abcdefgh", k=rnd.randint(2, 9))) for _ in range(5_000)]
+    rows = [" ".join(rnd.choices(words, k=300)).encode() for _ in range(2_000)]
+    data, offsets = np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)])
+    encoder = bpe.Encoder(bpe.word_vocabulary())
+    encoder.encode(data[: offsets[1]], offsets[:2])
+    tracemalloc.start()
+    try:
+        for a, b in T.slices(offsets):
+            ids, ends = encoder.encode(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
+            last = encoder.tokenizer.encode(rows[b - 1].decode(), add_special_tokens=False).ids
+            assert ids[ends[-2]: ends[-1]].tolist() == last
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25e6
+
+
 def test_unsuitable_vocabularies_are_refused(tmp_path):
     from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
