@@ -125,9 +125,12 @@ def symbol_regions(width: int):
     return find
 
 
-def earlier_spans(docs: DataFrame, width: int = 13) -> DataFrame:
-    """``docs(_id, _th, text)`` -> spans of words covered by windows that also start in a document of a lesser id."""
-    found = materialize(R.matches(R.regions(docs, symbol_regions(width), True), True))
+def earlier_spans(docs: DataFrame, width: int = 13, texts: DataFrame | None = None) -> DataFrame:
+    """``docs(_id, _th, text)`` -> spans of words covered by windows that also start in a document of a lesser id.
+
+    ``texts`` are the same documents, ``packed``, if the caller has them.
+    """
+    found = materialize(R.matches(R.regions(docs, symbol_regions(width), True), True), release=True)
 
     def cut(i: int, h: int, text: bytes, wanted: list[dict]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(text, np.uint8)
@@ -141,7 +144,7 @@ def earlier_spans(docs: DataFrame, width: int = 13) -> DataFrame:
         columns = [key, key, key, proof, np.full(n, i), np.full(n, h), at, at + width, np.zeros(n, np.int64), no, no]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=R.REGION)
 
-    windows = R.open_texts(docs, found, cut, R.REGION_SCHEMA)
+    windows = R.open_texts(docs if texts is None else texts, found, cut, R.REGION_SCHEMA)
     return found.where("not open").union(R.matches(windows, True).where("not open")).select("_id", "_th", "start", "end")
 
 
@@ -161,7 +164,8 @@ def without_earlier_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     not remove each other's words.
     """
     rows = docs.select("doc_id", *T.row_keys(), "text")
-    return R.without_spans(rows, earlier_spans(rows.select("_id", "_th", "text"), width), _keep)
+    texts = R.packed(rows)
+    return R.without_spans(texts, earlier_spans(rows, width, texts), _keep)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,20 +159,25 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def open_texts(docs: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    """Rows that ``cut(_id, _th, text, regions)`` makes of the documents with open regions; these have all other columns of ``spans``."""
+    """Rows that ``cut(_id, _th, text, regions)`` makes of the documents with open regions; these have all other columns of ``spans``.
+
+    If ``docs`` are the ``packed`` texts that ``without_spans`` gets, one shuffle serves both, as both join all rows and columns.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, h, text, wanted in zip(*(batch.column(c) for c in ("_id", "_th", "packed", "wanted"))):
-                yield from cut(i.as_py(), h.as_py(), T.unpack(text.as_py()), wanted.as_py())
+                if wanted.is_valid:
+                    yield from cut(i.as_py(), h.as_py(), T.unpack(text.as_py()), wanted.as_py())
 
     columns = [c for c in spans.columns if c not in ("_id", "_th", "open")]
     wanted = spans.where("open").groupBy("_id", "_th").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
-    return packed(docs).join(wanted, ["_id", "_th"]).mapInArrow(run, schema)
+    texts = docs if "packed" in docs.columns else packed(docs)
+    return texts.join(wanted, ["_id", "_th"], "left").mapInArrow(run, schema)
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, keep: Callable) -> DataFrame:
-    """``docs`` less its covered spans -> doc_id, n, n_removed, n_spans, kept (bytes), for every row.
+def without_spans(texts: DataFrame, spans: DataFrame, keep: Callable) -> DataFrame:
+    """``packed`` texts less their covered spans -> doc_id, n, n_removed, n_spans, kept (bytes), for every row.
 
     ``keep(text, starts, ends)`` gives the last four values.
     """
@@ -189,8 +194,8 @@ def without_spans(docs: DataFrame, spans: DataFrame, keep: Callable) -> DataFram
 
     covered = spans.groupBy("_id", "_th").agg(F.collect_list(F.struct("start", "end")).alias("s")).select(
         "_id", "_th", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
-    return packed(docs).join(covered, ["_id", "_th"], "left").select("doc_id", "_th", "packed", "starts", "ends").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, _th long, n long, n_removed long, n_spans long, kept binary")
+    return texts.join(covered, ["_id", "_th"], "left").select("doc_id", "_th", "packed", "starts", "ends").mapInArrow(
+        run, f"doc_id {dict(texts.dtypes)['doc_id']}, _th long, n long, n_removed long, n_spans long, kept binary")
 
 
 def covered_mask(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

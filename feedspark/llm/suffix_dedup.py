@@ -157,9 +157,12 @@ def surroundings(docs: DataFrame, found: DataFrame, length: int, common_from: in
     return R.open_texts(docs, marked, cut, "key long, _id long, _th long, anchor long, left binary, right binary")
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, common_from: int = 1_000) -> DataFrame:
-    """``docs(_id, _th, text)`` -> _id, _th, start, end of bytes covered by repeated strings."""
-    found = materialize(R.matches(R.regions(docs, anchor_regions(length), False), False))
+def repeated_spans(docs: DataFrame, length: int = 200, common_from: int = 1_000, texts: DataFrame | None = None) -> DataFrame:
+    """``docs(_id, _th, text)`` -> _id, _th, start, end of bytes covered by repeated strings.
+
+    ``texts`` are the same documents, ``packed``, if the caller has them.
+    """
+    found = materialize(R.matches(R.regions(docs, anchor_regions(length), False), False), release=True)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in R.whole_keys(batches):
@@ -176,7 +179,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, common_from: int = 1_000)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["_id", "_th", "start", "end"])
 
-    edges = surroundings(docs, found, length, common_from)
+    edges = surroundings(docs if texts is None else texts, found, length, common_from)
     detail = edges.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "_id long, _th long, start long, end long")
     return found.where("not open").select("_id", "_th", "start", "end").union(detail)
 
@@ -195,7 +198,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     A null text is empty. Repeated rows repeat each other, so long texts among them are removed.
     """
     rows = docs.select("doc_id", *T.row_keys(), "text")
-    return R.without_spans(rows, repeated_spans(rows.select("_id", "_th", "text"), length), _keep)
+    texts = R.packed(rows)
+    return R.without_spans(texts, repeated_spans(rows, length, texts=texts), _keep)
 
 
 def _keep_characters(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, bytes]:
@@ -208,7 +212,8 @@ def unrepeated_documents(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with their own columns, their texts without repeated strings; every row stays."""
     rest = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*rest).alias("doc_id"), *T.row_keys(), "text")
-    out = R.without_spans(rows, repeated_spans(rows.select("_id", "_th", "text"), length), _keep_characters)
+    texts = R.packed(rows)
+    out = R.without_spans(texts, repeated_spans(rows, length, texts=texts), _keep_characters)
     return out.select("doc_id.*", F.col("kept").cast("string").alias("text")).select(*docs.columns)
 
 

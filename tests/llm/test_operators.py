@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -87,6 +88,26 @@ def test_earlier_passages(docs, texts):
         assert got[i] == " ".join(x for p, x in enumerate(w) if p not in gone), i
 
 
+@pytest.mark.parametrize("remove", [suffix_dedup.without_repeats, recompression.without_earlier_passages])
+def test_texts_are_shuffled_once(docs, remove):
+    """Comparing passages and cutting them out read the same shuffled texts."""
+    out = remove(docs)
+    out.collect()
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("spans", [suffix_dedup.repeated_spans, recompression.earlier_spans])
+def test_shuffled_regions_do_not_stay_on_disk(spark, docs, spans):
+    """Once regions are compared, their shuffle files are gone, before texts are shuffled."""
+    files = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString(" ")))
+    before = files()
+    found = spans(docs.select(*T.row_keys(), "text"))
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before and found.count()
+
+
 def components_by_hand(texts, shingle, percent):
     """{row: (set size, least row of its component)} from all pairs of sets."""
     words = [WORD.findall((t or "").lower()) for t in texts]
