product_patches: request bodies are parsed once

Symptom: product_patches spent most of its CPU time parsing the JSON bodies of the request log.
Evidence: conditions on the parsed body were moved below the projection that parses it, so the plan of the log's changes parsed a body in 16 places.
Fix: the parsed body is a generated column, and conditions on it use the parsed value. All jobs over the request log share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 318 s, shuffle 0.31 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.16 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 138 -> 69 MB; at 6 GB of input CPU 3014 -> 575 s, shuffle 1.84 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.95 GB, longest task 51 -> 16 s, peak JVM execution memory of a task 214 -> 147 MB; with hot keys, at 1 GB of input CPU 607 -> 303 s, shuffle 0.31 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.16 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 138 -> 69 MB.

@@ -106,10 +106,14 @@ def route(method: Column, path: Column) -> Column:
 
 
 def classify(requests: DataFrame) -> DataFrame:
-    """Route, arguments and validity of every request (``seq`` kept)."""
+    """Route, arguments and validity of every request (``seq`` kept).
+
+    The parsed body is a generated column, so that filters on what it holds use the parsed value. Filters on a
+    projected column are moved below the projection, where each mention of the column would parse the text again.
+    """
     r = requests.withColumn("route", route(F.col("httpMethod"), F.col("path")))
     body_route = F.col("route").isin("put", "patch", "delete")
-    r = r.withColumn("_body", F.when(body_route, parse_item(F.col("body"))))
+    r = r.select("*", F.explode(F.array(F.when(body_route, parse_item(F.col("body"))))).alias("_body"))
     qp = F.try_element_at(F.col("queryStringParameters"), F.lit(KEY))
     pid = F.when(F.col("route") == "get", qp).when(body_route, string_member(F.col("_body"), KEY))
     r = r.withColumn(KEY, pid)

@@ -141,3 +141,26 @@ def test_golden_request_log(spark):
     got = {r["productId"]: {k: json.loads(v) for k, v in (r["attrs"] or {}).items()}
            for r in final.select("productId", F.transform_values("attrs", lambda k, v: F.to_json(v)).alias("attrs")).collect()}
     assert got == {"a": {"color": "red", "price": 7}, "b": {"color": "blue"}, "d": {"y": 2}, "e": {"y": 3}}
+
+
+REQUESTS = "seq bigint, httpMethod string, path string, queryStringParameters map<string,string>, body string"
+
+
+def test_request_bodies_are_parsed_once(spark):
+    """The plan holds one parse of the body, not one for each condition on what the body holds."""
+    reqs = spark.createDataFrame([], REQUESTS)
+    plan = K.changes(K.classify(reqs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_requests_with_missing_parts_keep_their_row(spark):
+    # Made-up requests: no method, no path, no body, an empty body, no id, and one sent twice.
+    put = '{"productId": "a", "x": 1}'
+    log = [(1, None, "/product", None, put), (2, "POST", None, None, put), (3, "POST", "/product", None, None),
+           (4, "PATCH", "/product", None, ""), (5, "DELETE", "/product", None, "{}"), (6, "GET", "/product", None, put),
+           (7, "POST", "/product", None, put), (7, "POST", "/product", None, put)]
+    got = K.classify(spark.createDataFrame(log, REQUESTS)).select("seq", "route", "productId", "body_ok", "valid").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, "not_found", None, None, False), (2, "not_found", None, None, False), (3, "put", None, False, False),
+        (4, "patch", None, False, False), (5, "delete", None, True, False), (6, "get", None, None, False),
+        (7, "put", "a", True, True), (7, "put", "a", True, True)]
