request_replay: each item's last write is computed once

Symptom: request_replay read, parsed and shuffled the stored items and the log's puts and deletes twice.
Evidence: the last whole write of each item was joined twice, once to drop older patches and once to build the item, and the plan computed it anew each time.
Fix: an item is joined once with the list of its last patches, and the older ones are dropped from that list. The list has one entry for each attribute ever patched, where before it had only those patched since the last write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 358 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 140 -> 70 MB; at 6 GB of input CPU 4114 -> 714 s, shuffle 2.68 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.45 GB, longest task 79 -> 12 s, peak JVM execution memory of a task 213 -> 178 MB; with hot keys, at 1 GB of input CPU 796 -> 374 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 140 -> 70 MB.

@@ -185,17 +185,19 @@ def merge_state(state: tuple[DataFrame, DataFrame], more: tuple[DataFrame, DataF
 
 
 def resolve(state: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The store a replay state stands for: ``productId, attrs`` of surviving items."""
+    """The store a replay state stands for: ``productId, attrs`` of surviving items.
+
+    An item meets a list of its patches, one for each attribute ever patched, and drops those before its
+    last whole write. So both parts of the state are computed once and the items are moved once.
+    """
     last_whole, last_patch = state
-    later = (last_patch.join(last_whole, KEY, "left")
-             .where(F.col("w").isNull() | (F.col("p.seq") > F.col("w.seq")))
-             .groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("attribute", "p.value"))).alias("pm")))
-    j = last_whole.join(later, KEY, "full")
+    patches = last_patch.groupBy(KEY).agg(F.collect_list(F.struct("p.seq", "attribute", "p.value")).alias("patches"))
+    later = F.filter("patches", lambda p: F.col("w").isNull() | (p["seq"] > F.col("w.seq")))
+    j = last_whole.join(patches, KEY, "full").select(KEY, "w", later.alias("later"))
     base = F.when(F.col("w.op") == "put", F.col("w.attrs")).otherwise(empty_attrs())
-    pm = F.coalesce(F.col("pm"), empty_attrs())
-    keep = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(pm), k))
-    alive = (F.col("w.op") == "put") | F.col("pm").isNotNull()
-    return j.where(alive).select(KEY, F.map_concat(keep, pm).alias("attrs"))
+    patched = F.map_from_entries(F.transform("later", lambda p: F.struct(p["attribute"], p["value"])))
+    alive = (F.col("w.op") == "put") | (F.size("later") > 0)
+    return j.where(alive).select(KEY, overlay(base, F.coalesce(patched, empty_attrs())).alias("attrs"))
 
 
 def replay(store: DataFrame, change_rows: DataFrame) -> DataFrame:

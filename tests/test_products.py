@@ -164,3 +164,19 @@ def test_requests_with_missing_parts_keep_their_row(spark):
         (1, "not_found", None, None, False), (2, "not_found", None, None, False), (3, "put", None, False, False),
         (4, "patch", None, False, False), (5, "delete", None, True, False), (6, "get", None, None, False),
         (7, "put", "a", True, True), (7, "put", "a", True, True)]
+
+
+def test_replay_with_unusual_items(spark):
+    """The last write of an item is computed once, and items without an id or attributes stay."""
+    items = [(None, '{"x": 1}'), ("a", '{"x": 1, "y": 2}'), ("b", None), ("c", "{}"), ("d", '{"x": 1}'), ("e", '{"x": 1}')]
+    store = K.store_from_items(spark.createDataFrame(items, "productId string, item string"))
+    steps = [("a", 1, "patch", "x", 5), ("a", 2, "patch", "x", None), ("b", 3, "patch", "x", 1), ("c", 4, "patch", "z", 3),
+             ("d", 5, "patch", "x", 9), ("d", 6, "delete", None, None), ("e", 7, "patch", "q", 1), ("e", 8, "delete", None, None),
+             ("e", 9, "patch", "r", 2), ("new", 10, "patch", "x", 1), ("gone", 11, "delete", None, None)]
+    changes = spark.createDataFrame(steps, "productId string, seq bigint, op string, pkey string, v int").selectExpr(
+        "productId", "seq", "op", "cast(null as map<string,variant>) AS attrs", "pkey",
+        "CASE WHEN op = 'patch' THEN parse_json(coalesce(string(v), 'null')) END AS pvalue")
+    final = K.replay(store, changes)
+    assert Counter(map(tuple, K.store_rows(final).collect())) == Counter([
+        (None, "x", "1"), ("a", "x", "null"), ("a", "y", "2"), ("b", None, None), ("c", "z", "3"), ("e", "r", "2"), ("new", "x", "1")])
+    assert final._jdf.queryExecution().optimizedPlan().toString().count(" max_by(") == 2
