@@ -36,6 +36,7 @@ from feedspark.operators import assemble as A
 from feedspark.operators import records as R
 from feedspark.plans import history as H
 from feedspark.plans import snapshots as SN
+from feedspark.session import materialize
 from feedspark.sources.text import read_text_lines
 from feedspark.streaming import versions as V
 
@@ -84,10 +85,12 @@ def export_file_products(lines: DataFrame, out_dir: str) -> None:
     Each file also gets one row with a null key, so that the earlier output of a file which
     no longer yields products is replaced too; ``read_partitioned_output`` leaves it out.
     Rows are gathered by file before they are written, so that many files at once don't each leave a
-    piece in every task's output."""
+    piece in every task's output. The files are listed once, with their sizes: small ones need no
+    search for hot keys, and the list also gives the rows with a null key."""
     body = lines.where(F.col("line_no") != 1)
-    products = A.wide_table(body, anchor="A1", by_file=True).select("file_path", *WIDE)
-    marks = lines.select("file_path").distinct()
+    files = materialize(lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines")))
+    products = A.wide_table(body, anchor="A1", by_file=True, file_sizes=files).select("file_path", *WIDE)
+    marks = files.select("file_path")
     (products.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("file_path")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_path").parquet(out_dir))
 

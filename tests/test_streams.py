@@ -234,6 +234,13 @@ def test_an_exported_file_is_not_scattered(spark, tmp_out):
     assert FS.read_partitioned_output(spark, tmp_out).count() == 10
 
 
+def test_small_files_are_exported_without_a_search_for_hot_keys(spark, tmp_out, monkeypatch):
+    searched, counts = [], A.type_counts
+    monkeypatch.setattr(A, "type_counts", lambda recs, *rest: searched.append(recs) or counts(recs, *rest))
+    FS.export_file_products(made_up_feed(spark)[0], tmp_out)
+    assert len(searched) == 1 and searched[0].isEmpty()
+
+
 def test_a_backlog_of_requests_is_one_batch(spark, tmp_out):
     """Made-up patches of one item; the last one by ``seq`` counts."""
     src, out, ckpt = (f"{tmp_out}/{n}" for n in ("src", "out", "ckpt"))
