request_replay: checking an item's text no longer makes a new name each time

Symptom: parsing an item with the check that its text is one whole JSON object took much longer than parsing the text alone.
Evidence: the check added a member named by the text's hash. The JSON parser keeps every name it meets, so each text grew its name table.
Fix: the added member has a fixed name and holds the hash as its value. What counts as an item is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 358 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 140 -> 70 MB; at 6 GB of input CPU 4114 -> 714 s, shuffle 2.68 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.45 GB, longest task 79 -> 12 s, peak JVM execution memory of a task 213 -> 178 MB; with hot keys, at 1 GB of input CPU 796 -> 374 s, shuffle 0.45 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 140 -> 70 MB.

@@ -38,12 +38,12 @@ def empty_attrs() -> Column:
 def parse_item(text: Column) -> Column:
     """JSON object text -> map<string, variant>; null unless the whole text is one JSON object.
 
-    The text becomes the first of two members, and the second is named by the text's own hash. Only
-    if the text is one whole value are these two found: text after the object ends the outer one
-    early, or adds members. Of members with equal names the last counts.
+    The text becomes the first of two members, and the second holds the text's own hash. Only if the text
+    is one whole value are these two found: text after the object ends the outer one early, or adds members.
+    Both have fixed names, because the parser keeps every name it meets. Of members with equal names the last counts.
     """
-    end = F.md5(text)
-    outer = F.from_json(F.concat(F.lit('{"x":'), text, F.lit(',"'), end, F.lit('":{}}')), f"map<string,{ATTRS}>",
+    seal = F.md5(text)
+    outer = F.from_json(F.concat(F.lit('{"item":'), text, F.lit(',"end":{"md5":"'), seal, F.lit('"}}')), f"map<string,{ATTRS}>",
                         {"allowSingleQuotes": "false"})
 
     def unique(item: Column) -> Column:
@@ -51,7 +51,12 @@ def parse_item(text: Column) -> Column:
         last = F.filter(F.map_entries(item), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
         return F.when(F.size(F.array_distinct(names)) == F.size(names), item).otherwise(F.map_from_entries(last))
 
-    whole = _once(outer, lambda m: F.when(F.map_keys(m) == F.array(F.lit("x"), end), F.get(F.map_values(m), F.lit(0))))
+    def sealed(members: Column) -> Column:
+        found = F.try_variant_get(F.try_element_at(F.get(F.map_values(members), F.lit(1)), F.lit("md5")), "$", "string")
+        both = F.map_keys(members) == F.array(F.lit("item"), F.lit("end"))
+        return F.when(both & (found == seal), F.get(F.map_values(members), F.lit(0)))
+
+    whole = _once(outer, sealed)
     return _once(whole, lambda item: F.when(item.isNotNull(), unique(item)))
 
 

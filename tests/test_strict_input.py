@@ -23,6 +23,12 @@ def test_only_one_whole_json_object_is_an_item(spark):
     assert all(got[i] is None for i in [*range(1, 10), *range(12, 20)])
 
 
+def test_text_cannot_pass_for_the_end_of_an_item(spark):
+    ends = ['"end":{}', '"end":{}}', '"end":{"md5":"x"}', '"end":{"md5":"x"}}', '"end":{"md5":"x"', '"end":{"md5":{}', '"end":5}', '"item":{"b":2}']
+    rows = spark.createDataFrame([('{"a": 1},' + e,) for e in ends], "b string")
+    assert rows.where(parse_item(F.col("b")).isNotNull()).isEmpty()
+
+
 def test_long_quoted_field(spark):
     line = 'x,"' + 'long ""field"", ' * 10_000 + '",y'
     fields = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0]
